@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Options that make a CSV extract round-trip: nulls and empty text stay
-# apart, timestamps keep microseconds, and embedded newlines stay quoted.
+# apart, timestamps keep microseconds, embedded newlines stay quoted, and
+# leading or trailing spaces of text are kept (the writer drops them by default).
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
@@ -17,6 +18,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
