@@ -16,11 +16,11 @@ HCP_BRANDS: tuple[str, ...] = ("yervoy", "cabometyx")
 
 # Characters treated as whitespace when trimming keys: ASCII whitespace, the
 # separators 0x1c-0x1f, and the Unicode space characters.
-_WS = (
-    r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_TRIM_PATTERN = rf"^[{_WS}]+|[{_WS}]+$"
 
 # `hcp` as a whole run of letters: bounded by non-letters or the string ends.
 _HCP_PATTERN = r"(^|[^a-z])hcp([^a-z]|$)"
@@ -32,18 +32,20 @@ def _col(c: Column | str) -> Column:
 
 def trim_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_url(c: Column | str) -> Column:
     """Clean URL key: lower-cased, schemes and ``www.`` deleted, one trailing
-    slash dropped, whitespace trimmed. Empty or null input gives null."""
+    slash dropped, whitespace trimmed. Empty or null input gives null.
+
+    One linear chain of string functions, so each step runs once per row.
+    """
     s = F.lower(_col(c))
     for prefix in ("http://", "https://", "www."):
         s = F.replace(s, F.lit(prefix), F.lit(""))
-    s = F.when(s.endswith("/"), s.substr(F.lit(1), F.length(s) - 1)).otherwise(s)
-    s = trim_whitespace(s)
-    return F.when(s != "", s)
+    s = F.regexp_replace(s, r"/\z", "")
+    return F.nullif(trim_whitespace(s), F.lit(""))
 
 
 def site_root(clean: Column | str, brands: Sequence[str] = HCP_BRANDS) -> Column:

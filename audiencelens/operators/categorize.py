@@ -67,7 +67,8 @@ def ambiguous_roots(url_categories: DataFrame, brands: Sequence[str] = HCP_BRAND
 
 
 def _candidates(url_categories: DataFrame, brands: Sequence[str]) -> DataFrame:
-    """One row per root with the array of its candidate taxonomy rows."""
+    """One row per root: the array of its candidate taxonomy rows, and the
+    arrays of their clean URLs and first path segments for fast tests."""
     cand = F.struct(
         F.col("url_category_id"),
         F.col("url").alias("category_url"),
@@ -80,6 +81,8 @@ def _candidates(url_categories: DataFrame, brands: Sequence[str]) -> DataFrame:
         .filter(F.col("stripped_url").isNotNull())
         .groupBy("stripped_url")
         .agg(F.sort_array(F.collect_list(cand)).alias("_cands"))
+        .withColumn("_cleans", F.col("_cands.c_clean"))
+        .withColumn("_segs", F.col("_cands.c_seg"))
     )
 
 
@@ -93,9 +96,13 @@ def categorize_events(
 ) -> DataFrame:
     """Attach taxonomy labels to each event (see module docstring).
 
-    ``ambiguous='first'`` keeps only the kept candidate with the lowest
-    ``url_category_id``, so each event yields exactly one row.
+    Whether any candidate matches is one ``array_contains`` test per event;
+    candidates are then exploded and filtered row by row, so matching stays
+    in generated code. ``ambiguous='first'`` keeps only the kept candidate
+    with the lowest ``url_category_id``, so each event yields exactly one row.
     """
+    if ambiguous not in ("all", "first"):
+        raise ValueError("ambiguous must be 'all' or 'first'")
     cands = _candidates(url_categories, brands)
     keyed = with_url_keys(events, "url", brands).withColumn(
         "_e_seg", first_segment("clean_url")
@@ -109,27 +116,26 @@ def categorize_events(
         spread = cands.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
         joined = salted.join(spread, on=["stripped_url", "_salt"], how="left").drop("_salt")
 
-    matches = F.filter(
-        "_cands",
-        lambda c: (c["c_clean"] == F.col("clean_url"))
-        | (
-            F.col("_e_seg").isNotNull()
-            & c["c_seg"].isNotNull()
-            & (c["c_seg"] == F.col("_e_seg"))
-        ),
+    e_clean, e_seg = F.col("clean_url"), F.col("_e_seg")
+    any_match = F.coalesce(F.array_contains("_cleans", e_clean), F.lit(False)) | (
+        e_seg.isNotNull() & F.coalesce(F.array_contains("_segs", e_seg), F.lit(False))
     )
-    kept = F.when(F.size(matches) > 0, matches).otherwise(F.col("_cands"))
-    if ambiguous == "first":
-        kept = F.when(F.size(kept) > 0, F.array(F.array_min(kept)))
-    elif ambiguous != "all":
-        raise ValueError("ambiguous must be 'all' or 'first'")
-    out = joined.select(
+    exploded = joined.select(
         *[F.col(c) for c in events.columns],
         "clean_url",
         "stripped_url",
-        F.explode_outer(kept).alias("_m"),
+        "_e_seg",
+        any_match.alias("_any"),
+        F.explode_outer("_cands").alias("_m"),
     )
-    return out.select(
+    m = F.col("_m")
+    is_match = (m["c_clean"] == e_clean) | (
+        e_seg.isNotNull() & m["c_seg"].isNotNull() & (m["c_seg"] == e_seg)
+    )
+    kept = exploded.filter(m.isNull() | ~F.col("_any") | is_match)
+    if ambiguous == "first":
+        kept = _first_candidate(kept, events.columns)
+    return kept.select(
         *events.columns,
         "clean_url",
         "stripped_url",
@@ -139,6 +145,15 @@ def categorize_events(
     )
 
 
+def _first_candidate(kept: DataFrame, event_columns) -> DataFrame:
+    """Keep one row per event: the kept candidate with the lowest id."""
+    first = F.min_by(F.col("_m"), F.col("_m.url_category_id"))
+    return (
+        kept.groupBy(*event_columns, "clean_url", "stripped_url")
+        .agg(first.alias("_m"))
+    )
+
+
 def category_match_rate(categorized: DataFrame) -> DataFrame:
     """Share of categorized rows that received a taxonomy row. One row."""
     return categorized.agg(

@@ -227,32 +227,67 @@ def urls_per_session(clean_events: DataFrame) -> DataFrame:
     )
 
 
+def visitor_day_bands(days: DataFrame, end: Column, months: Sequence[tuple[int, int]],
+                      cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER) -> DataFrame:
+    """Overall, quarterly and monthly frequency of each visitor from one
+    aggregation of the visitor-day table (conditional aggregates per quarter
+    and month), so the three products cost a single shuffle."""
+    quarters = L.quarter_labels(cuts, last)
+    multi_year = len({y for y, _ in months}) > 1
+    q = L.quarter("dt", cuts, last)
+    aggs = [F.min("dt").alias("first_dt"), F.count(F.lit(1)).alias("active_days")]
+    for label in quarters:
+        aggs.append(F.min(F.when(q == label, F.col("dt"))).alias(f"_first_{label}"))
+        aggs.append(F.count_if(q == label).alias(f"_days_{label}"))
+    names = month_column_names(months)
+    for (y, m), name in zip(months, names):
+        hit = (F.month("dt") == m) & ((F.year("dt") == y) if multi_year else F.lit(True))
+        aggs.append(F.count_if(hit).alias(f"_n_{name}"))
+    per = days.groupBy("dg_id").agg(*aggs)
+    rate, band = _rate_columns(F.col("first_dt"), F.col("active_days"), end)
+    cols = ["dg_id", rate.alias("sessions_per_month"), band.alias("frequency_category")]
+    for label in quarters:
+        _, qband = _rate_columns(F.col(f"_first_{label}"), F.col(f"_days_{label}"), end)
+        cols.append(F.when(F.col(f"_days_{label}") > 0, qband).alias(f"frequency_category_{label}"))
+    for name in names:
+        cols.append(L.frequency_band_count(F.col(f"_n_{name}")).alias(name))
+    return per.select(*cols)
+
+
+def session_depth(events: DataFrame) -> DataFrame:
+    """Per visitor with any clean event: ``has_event`` and the mean number
+    of distinct URLs over its sessions, from one (visitor, session)
+    aggregation; views without a session mark activity only."""
+    per_session = (
+        events.filter(F.col("dg_id").isNotNull())
+        .groupBy("dg_id", "session_id")
+        .agg(F.count_distinct("url").alias("_urls"))
+    )
+    return per_session.groupBy("dg_id").agg(
+        F.lit(1).alias("has_event"),
+        F.avg(F.when(F.col("session_id").isNotNull(), F.col("_urls"))).alias("urls_per_session"),
+    )
+
+
 def visitor_summary(cohort: DataFrame, clean_events: DataFrame, end: Column,
                     months: Sequence[tuple[int, int]], personas: DataFrame | None,
                     cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER) -> DataFrame:
     """One row per cohort visitor: attributes, activity, frequency overall,
     per quarter and per month, URLs per session and persona.
 
-    Events are restricted to the cohort before any aggregation; inactive
-    visitors keep null metrics.
+    Events are restricted to the cohort before any aggregation; the
+    frequency bands come from one aggregation of the visitor-day table and
+    activity and depth from one per-session aggregation. Inactive visitors
+    keep null metrics.
     """
     ids = cohort.select("dg_id")
     events = clean_events.join(bounded_broadcast(ids), on="dg_id", how="left_semi")
-    days = visitor_days(events)
-    freq = visit_frequency(days, end).select("dg_id", "sessions_per_month", "frequency_category")
-    quarters = frequency_by_quarter(days, end, cuts, last)
-    monthly = frequency_by_month(days, months)
-    upsess = urls_per_session(events).select("dg_id", "urls_per_session")
-    active = events.filter(F.col("dg_id").isNotNull()).select("dg_id").distinct().withColumn(
-        "has_event", F.lit(1)
-    )
+    bands = visitor_day_bands(visitor_days(events), end, months, cuts, last)
+    depth = session_depth(events)
     out = (
         cohort.select(*VISITOR_ATTRIBUTES)
-        .join(active, on="dg_id", how="left")
-        .join(freq, on="dg_id", how="left")
-        .join(upsess, on="dg_id", how="left")
-        .join(quarters, on="dg_id", how="left")
-        .join(monthly, on="dg_id", how="left")
+        .join(depth, on="dg_id", how="left")
+        .join(bands, on="dg_id", how="left")
     )
     persona_col = F.lit(None).cast("string")
     if personas is not None:

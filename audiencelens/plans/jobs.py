@@ -226,17 +226,20 @@ def urls_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_summary_extract(spark: SparkSession, tables_dir: str,
                             list_name: str | None = None) -> DataFrame:
     """The visitor summary of a cohort, written as CSV."""
-    return _export(spark, "visitor_summary", Workload(spark, tables_dir).visitor_summary(list_name))
+    w = Workload(spark, tables_dir).shared_clean_events()
+    return _export(spark, "visitor_summary", w.visitor_summary(list_name))
 
 
 def cohort_overview(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """One-row summary of a cohort's visitor summary."""
-    return cohorts.cohort_overview(Workload(spark, tables_dir).visitor_summary(list_name))
+    w = Workload(spark, tables_dir).shared_clean_events()
+    return cohorts.cohort_overview(w.visitor_summary(list_name))
 
 
 def specialty_frequency(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """Visit frequency per specialty with enough active visitors."""
-    return cohorts.specialty_frequency(Workload(spark, tables_dir).visitor_summary(list_name, False))
+    w = Workload(spark, tables_dir).shared_clean_events()
+    return cohorts.specialty_frequency(w.visitor_summary(list_name, False))
 
 
 def favorite_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +250,7 @@ def favorite_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_interest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency, depth and favorites per active visitor, as CSV."""
-    w = Workload(spark, tables_dir)
+    w = Workload(spark, tables_dir).shared_clean_events()
     rows = cohorts.visitor_interest(
         w.visit_frequency, w.urls_per_session, cohorts.favorite_category(w.categorized, w.visitors),
         w.visitors,
@@ -263,7 +266,8 @@ def cohort_event_extract(spark: SparkSession, tables_dir: str, list_name: str |
 
 def target_list_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reach, activity and persona split of each target list."""
-    w = Workload(spark, tables_dir)
+    w = Workload(spark, tables_dir).shared_clean_events()
+    w.__dict__["sessions"] = w.materialized(w.sessions)
     return cohorts.target_list_engagement(w.tables.target_npis, w.visitors, w.activity, w.sessions, w.personas)
 
 
@@ -291,7 +295,8 @@ def site_auth_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def auth_share_rollup(spark: SparkSession, tables_dir: str, firm: str | None = None) -> DataFrame:
     """Monthly share rolled up by firm, by disease category and by site."""
-    monthly = Workload(spark, tables_dir).monthly_share
+    w = Workload(spark, tables_dir)
+    monthly = w.materialized(w.monthly_share)
     parts = [share.auth_share_rollup(monthly, d, firm if d == "url" else None)
              for d in ("pharma_firm", "disease_category", "url")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -305,7 +310,7 @@ def overall_auth_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def disease_auth_monthly_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly share per disease category and per disease; one CSV per kind."""
     w = Workload(spark, tables_dir)
-    rows = share.disease_auth_monthly(w.monthly_share, w.bridges)
+    rows = share.disease_auth_monthly(w.materialized(w.monthly_share), w.bridges)
     folder = new_run_folder(spark, "extracts")
     export_extract(rows.filter(F.col("kind") == "disease_category"), f"{folder}/disease_category")
     export_extract(rows.filter(F.col("kind") == "disease"), f"{folder}/disease")
@@ -318,13 +323,14 @@ def disease_auth_monthly_extract(spark: SparkSession, tables_dir: str) -> DataFr
 
 def peer_benchmark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pharma site, its share beside its category's and diseases', as CSV."""
-    return _export(spark, "peer_benchmark", share.peer_benchmark(Workload(spark, tables_dir).site_share))
+    w = Workload(spark, tables_dir)
+    return _export(spark, "peer_benchmark", share.peer_benchmark(w.materialized(w.site_share)))
 
 
 def peer_benchmark_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pharma site, its monthly series stacked with its peers' series."""
     w = Workload(spark, tables_dir)
-    return share.peer_benchmark_monthly(w.monthly_share, w.bridges)
+    return share.peer_benchmark_monthly(w.materialized(w.monthly_share), w.bridges)
 
 
 def leave_one_out_peers(spark: SparkSession, tables_dir: str) -> DataFrame:

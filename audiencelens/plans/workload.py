@@ -122,6 +122,30 @@ class Workload:
     def cohort(self, list_name: str | None = None) -> DataFrame:
         return cohorts.cohort_visitors(self.flagged_visitors, self.tables.target_npis, list_name)
 
+    def shared_clean_events(self) -> "Workload":
+        """Compute the clean events once, narrowed to the columns the
+        visitor jobs read, and cut their lineage with a reliable checkpoint.
+
+        Jobs with many branches over the events (frequencies, depth, sessions
+        and personas) would otherwise repeat the dedupe shuffle in each
+        branch, since column pruning makes the branches' plans differ and
+        Spark cannot reuse their exchanges.
+        """
+        from audiencelens.runtime import storage_root
+
+        storage_root(self.spark)
+        narrow = self.clean_events.select("event_id", "dg_id", "session_id", "timestamp", "url")
+        self.__dict__["clean_events"] = narrow.checkpoint(eager=True)
+        return self
+
+    def materialized(self, df: DataFrame) -> DataFrame:
+        """A small intermediate read by several branches of one job, computed
+        once and checkpointed (reliably, in the storage root)."""
+        from audiencelens.runtime import storage_root
+
+        storage_root(self.spark)
+        return df.checkpoint(eager=True)
+
     def visitor_summary(self, list_name: str | None = None, with_personas: bool = True) -> DataFrame:
         return cohorts.visitor_summary(
             self.cohort(list_name),
