@@ -38,13 +38,41 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+_SIZE_CHECKS: dict = {}
+
+
+def _input_signature(df: DataFrame):
+    """Plan hash plus path, length and modification time of every input
+    file; None when the plan reads no files (then nothing is remembered)."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stats.append((f, int(st.getLen()), int(st.getModificationTime())))
+    return df.semanticHash(), tuple(stats)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
+    the answer is no. The answer is remembered for the same plan over the
+    same unchanged input files.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    sig = _input_signature(df)
+    key = None if sig is None else (sig, max_rows)
+    if key is not None and key in _SIZE_CHECKS:
+        return _SIZE_CHECKS[key]
+    ok = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _SIZE_CHECKS[key] = ok
+    return ok
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
