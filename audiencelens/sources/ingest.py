@@ -36,11 +36,13 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,
     raw = spark.read.option("header", True).option("multiLine", True).option(
         "escape", '"'
     ).csv(path)
+    trimmed = [name.strip() for name in raw.columns]
     renamed = []
-    for i, name in enumerate(raw.columns):
-        clean = name.strip()
+    for i, clean in enumerate(trimmed):
         if i == 0 and (clean == "" or clean.startswith("Unnamed") or clean.startswith("_c0")):
-            clean = index_column
+            # A written row index stands in for the id only when no header
+            # names the id column itself.
+            clean = index_column if index_column not in trimmed[1:] else "_row_index"
         renamed.append(clean)
     raw = raw.toDF(*renamed)
     defaults = defaults or {}
