@@ -447,4 +447,316 @@ FROM (
         FROM url_categories WHERE disease IS NOT NULL))
 WHERE piece <> ''
 """
+
+    months = [(m, n) for m, n in enumerate(
+        ["february", "march", "april", "may", "june", "july", "august", "september"], start=2)]
+
+    def _count_band(n: str) -> str:
+        return (f"CASE WHEN {n} < 1 THEN 'Less than 1 visit a month' WHEN {n} <= 10 "
+                f"THEN '1-10 times per month' ELSE 'More than 10x per month' END")
+
+    month_cols = ", ".join(
+        f"{_count_band(f'count(*) FILTER (WHERE month(dt) = {m})')} AS frequency_category_{n}"
+        for m, n in months)
+    quarter_bands = ", ".join(
+        f"max(CASE WHEN quarter = '{x}' THEN band END) AS frequency_category_{x}" for x in ("q1", "q2", "q3"))
+    q["frequency_by_month"] = _with(DAYS, f"SELECT dg_id, {month_cols} FROM days GROUP BY dg_id")
+
+    summary = PERSONAS + FLAGGED + f""",
+cohort AS (SELECT * FROM flagged WHERE exclude = 0),
+cev AS (SELECT * FROM clean WHERE dg_id IN (SELECT dg_id FROM cohort)),
+cdays AS (SELECT DISTINCT dg_id, CAST(timestamp AS DATE) AS dt FROM cev WHERE timestamp IS NOT NULL),
+end_date AS (SELECT max(CAST(timestamp AS DATE)) AS e FROM clean),
+freq AS (
+  SELECT dg_id, 30.0 * count(*) / {span.replace('first_dt', 'min(dt)')} AS sessions_per_month,
+         {_band('30 * count(*)', span.replace('first_dt', 'min(dt)'))} AS frequency_category,
+         {month_cols}
+  FROM cdays GROUP BY dg_id
+),
+qf AS (
+  SELECT dg_id, {quarter_bands}
+  FROM (SELECT dg_id, quarter, {_band('30 * active_days', span)} AS band
+        FROM (SELECT dg_id, {_quarter('dt')} AS quarter, min(dt) AS first_dt, count(*) AS active_days
+              FROM cdays GROUP BY 1, 2))
+  GROUP BY dg_id
+),
+ups AS (
+  SELECT dg_id, avg(n) AS urls_per_session
+  FROM (SELECT dg_id, session_id, count(DISTINCT url) AS n FROM cev
+        WHERE session_id IS NOT NULL GROUP BY dg_id, session_id)
+  GROUP BY dg_id
+),
+summary AS (
+  SELECT c.dg_id, c.identity_type, c.professional_designation, c.npi_number, c.primary_specialty,
+         c.primary_specialty_group, c.birth_year, c.grad_year, c.gender,
+         CASE WHEN c.dg_id IN (SELECT dg_id FROM cev) THEN 1 ELSE 0 END AS has_event,
+         f.sessions_per_month, u.urls_per_session, f.frequency_category,
+         qf.frequency_category_q1, qf.frequency_category_q2, qf.frequency_category_q3,
+         {", ".join(f"f.frequency_category_{n}" for _, n in months)},
+         p.persona
+  FROM cohort c LEFT JOIN freq f ON f.dg_id = c.dg_id LEFT JOIN qf ON qf.dg_id = c.dg_id
+  LEFT JOIN ups u ON u.dg_id = c.dg_id LEFT JOIN personas p ON p.dg_id = c.dg_id
+)"""
+    q["visitor_summary_extract"] = _with(summary, "SELECT * FROM summary")
+    q["cohort_overview"] = _with(summary, """
+SELECT count(*) AS submitted, count(*) FILTER (WHERE has_event = 1) AS active,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE has_event = 1) / count(*) END AS pct_active,
+       count(*) FILTER (WHERE frequency_category = 'Less than 1 visit a month') AS less_than_monthly,
+       count(*) FILTER (WHERE frequency_category = '1-10 times per month') AS monthly_1_10,
+       count(*) FILTER (WHERE frequency_category = 'More than 10x per month') AS more_than_10,
+       CASE WHEN count(*) FILTER (WHERE has_event = 1) > 0 THEN 100.0 *
+            count(*) FILTER (WHERE has_event = 1 AND urls_per_session > 1)
+            / count(*) FILTER (WHERE has_event = 1) END AS pct_over_one_page,
+       avg(urls_per_session) FILTER (WHERE has_event = 1) AS mean_pages
+FROM summary""")
+    q["specialty_frequency"] = _with(summary, """
+, per AS (
+  SELECT primary_specialty, count(*) AS active, avg(sessions_per_month) AS mean_sessions_per_month
+  FROM summary WHERE has_event = 1 AND primary_specialty IS NOT NULL
+  GROUP BY primary_specialty HAVING count(*) >= 10
+)
+SELECT primary_specialty, active, mean_sessions_per_month,
+       CAST(row_number() OVER (ORDER BY active DESC, primary_specialty) AS INTEGER) AS rank_by_active,
+       CASE WHEN row_number() OVER (ORDER BY mean_sessions_per_month, primary_specialty) = 1
+            THEN 1 ELSE 0 END AS least_active,
+       CASE WHEN row_number() OVER (ORDER BY mean_sessions_per_month DESC, primary_specialty) = 1
+            THEN 1 ELSE 0 END AS most_active
+FROM per""")
+
+    q["favorite_category"] = _with(CATEGORIZED, """
+, per AS (
+  SELECT dg_id, kind, label, count(DISTINCT session_id) AS sessions FROM (
+    SELECT dg_id, session_id, 'site_category' AS kind, site_category AS label FROM categorized
+    UNION ALL SELECT dg_id, session_id, 'disease_category', disease_category FROM categorized)
+  WHERE label IS NOT NULL AND session_id IS NOT NULL AND dg_id IN (SELECT dg_id FROM visitors)
+  GROUP BY dg_id, kind, label
+)
+SELECT dg_id, kind, label, sessions FROM per
+QUALIFY row_number() OVER (PARTITION BY dg_id, kind ORDER BY sessions DESC, label) = 1""")
+
+    q["content_breakdown"] = _with(SESSIONS, f"""
+, rows AS (
+  SELECT c.session_id, {_use_case('c.site_category')} AS use_case, c.site_category, c.site_sub_category,
+         c.disease_category, v.primary_specialty
+  FROM categorized c JOIN visitors v ON v.dg_id = c.dg_id WHERE c.session_id IS NOT NULL
+)
+SELECT breakdown, label1, label2, count(DISTINCT session_id) AS sessions FROM (
+  SELECT 'category_sub' AS breakdown, coalesce(site_category, '') AS label1,
+         coalesce(site_sub_category, '') AS label2, session_id FROM rows
+  UNION ALL SELECT 'category_disease', coalesce(site_category, ''), coalesce(disease_category, ''), session_id FROM rows
+  UNION ALL SELECT 'use_case', use_case, '', session_id FROM rows
+  UNION ALL SELECT 'pharma_disease', coalesce(disease_category, ''), '', session_id FROM rows
+    WHERE site_category = 'Pharma'
+  UNION ALL SELECT 'pharma_specialty_disease', coalesce(primary_specialty, ''), coalesce(disease_category, ''),
+         session_id FROM rows WHERE site_category = 'Pharma')
+GROUP BY breakdown, label1, label2""")
+
+    reach = CATEGORIZED + """,
+pv AS (
+  SELECT DISTINCT category_url, pharma_firm, dg_id, month(timestamp) AS month FROM categorized
+  WHERE site_category = 'Pharma' AND timestamp IS NOT NULL AND dg_id IS NOT NULL
+),
+pvn AS (SELECT pv.*, v.npi_number, v.primary_specialty_group FROM pv JOIN visitors v ON v.dg_id = pv.dg_id
+        WHERE v.npi_number IS NOT NULL),
+uni AS (
+  SELECT practitioner_type, primary_specialty_group, sum(tagged_individuals) AS tagged_individuals,
+         sum(total_universe) AS total_universe
+  FROM specialty_universe WHERE practitioner_type IS NOT NULL AND primary_specialty_group IS NOT NULL
+  GROUP BY 1, 2
+)"""
+    q["reach_by_site_extract"] = _with(reach, """
+, npis AS (SELECT category_url, primary_specialty_group, month, count(DISTINCT npi_number) AS npis
+           FROM pvn GROUP BY 1, 2, 3)
+SELECT t.url_category_id, n.primary_specialty_group, u.practitioner_type, n.month, t.url, t.site_category,
+       t.pharma_firm, n.npis, u.tagged_individuals, u.total_universe,
+       CASE WHEN u.total_universe <> 0 THEN n.npis / u.total_universe END AS pct_universe,
+       CASE WHEN u.tagged_individuals <> 0 THEN n.npis / u.tagged_individuals END AS pct_tagged
+FROM npis n JOIN url_categories t ON t.url = n.category_url
+JOIN uni u ON u.primary_specialty_group = n.primary_specialty_group""")
+    q["reach_by_firm_extract"] = _with(reach, """
+, npis AS (SELECT pharma_firm, primary_specialty_group, month, count(DISTINCT npi_number) AS npis
+           FROM pvn WHERE pharma_firm IS NOT NULL GROUP BY 1, 2, 3)
+SELECT n.pharma_firm, n.primary_specialty_group, u.practitioner_type, n.month, n.npis,
+       u.tagged_individuals, u.total_universe,
+       CASE WHEN u.total_universe <> 0 THEN n.npis / u.total_universe END AS pct_universe,
+       CASE WHEN u.tagged_individuals <> 0 THEN n.npis / u.tagged_individuals END AS pct_tagged
+FROM npis n JOIN uni u ON u.primary_specialty_group = n.primary_specialty_group""")
+
+    bridges = q["explode_diseases"].strip()
+    q["disease_auth_monthly_extract"] = _with(PHARMA_DAILY, f"""
+, bridges AS ({bridges}),
+j AS (SELECT b.kind, b.label, m.* FROM monthly m JOIN bridges b ON b.url_category_id = m.url_category_id)
+SELECT s.kind, s.label, s.month, s.authorized_visits, s.identified_visits, s.unk_sessions, s.total_visits,
+       CASE WHEN s.total_visits <> 0 THEN s.authorized_visits / s.total_visits END AS pct_authorized,
+       n.num_sites
+FROM (SELECT kind, label, month, sum(authorized_visits) AS authorized_visits,
+             sum(identified_visits) AS identified_visits, sum(unk_sessions) AS unk_sessions,
+             sum(total_visits) AS total_visits FROM j GROUP BY 1, 2, 3) s
+JOIN (SELECT kind, label, count(DISTINCT url_category_id) AS num_sites FROM j GROUP BY 1, 2) n
+  ON n.kind = s.kind AND n.label = s.label""")
+
+    q["peer_benchmark_report"] = _with(SITE_SHARE, f"""
+, cats AS (
+  SELECT disease_category, count(*) AS n, sum(authorized_visits) AS a, sum(total_visits) AS t
+  FROM site_share GROUP BY disease_category HAVING count(*) >= 3
+),
+terms AS (
+  SELECT DISTINCT s.pharma_id, s.url, {_trim('p')} AS term
+  FROM site_share s JOIN cats c ON c.disease_category = s.disease_category,
+       unnest(string_split(lower(s.disease), ',')) AS x(p)
+),
+term_stats AS (
+  SELECT term, count(*) AS n, sum(p.authorized_visits) AS a, sum(p.total_visits) AS t
+  FROM (SELECT DISTINCT term FROM terms WHERE term <> '') d
+  JOIN site_share p ON contains(lower(p.disease), d.term)
+  GROUP BY term HAVING count(*) >= 3
+)
+SELECT pharma_id, url, 'main pharma site' AS level, url AS name,
+       round(100.0 * authorized_visits / total_visits, 2) AS pct_authorized, NULL::BIGINT AS number_of_sites
+FROM site_share
+UNION ALL
+SELECT s.pharma_id, s.url, 'disease category', s.disease_category,
+       CASE WHEN c.t <> 0 THEN round(100.0 * c.a / c.t, 2) END, c.n
+FROM site_share s JOIN cats c ON c.disease_category = s.disease_category
+UNION ALL
+SELECT t.pharma_id, t.url, 'disease', t.term, CASE WHEN s.t <> 0 THEN round(100.0 * s.a / s.t, 2) END, s.n
+FROM terms t JOIN term_stats s ON s.term = t.term""")
+
+    q["firm_sessions_quarterly"] = _with(CATEGORIZED, f"""
+, credits AS (
+  SELECT pharma_firm, {_quarter('CAST(timestamp AS DATE)')} AS quarter FROM categorized
+  WHERE pharma_firm IS NOT NULL AND session_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_id, url_category_id NULLS LAST) = 1
+),
+per AS (
+  SELECT pharma_firm, count(*) FILTER (WHERE quarter = 'q1') AS q1_session_count,
+         count(*) FILTER (WHERE quarter = 'q2') AS q2_session_count,
+         count(*) FILTER (WHERE quarter = 'q3') AS q3_session_count
+  FROM credits WHERE quarter IS NOT NULL GROUP BY pharma_firm
+)
+SELECT * FROM per
+UNION ALL SELECT NULL, sum(q1_session_count), sum(q2_session_count), sum(q3_session_count) FROM per""")
+
+    q["activity_rate"] = _with(CLEAN, """
+, act AS (
+  SELECT v.professional_designation, v.grad_year,
+         CASE WHEN v.dg_id IN (SELECT dg_id FROM clean WHERE dg_id IS NOT NULL) THEN 1 ELSE 0 END AS has_event
+  FROM visitors v
+)
+SELECT 'designation' AS dimension, professional_designation AS value, sum(has_event) AS active,
+       count(*) AS visitors, sum(has_event) / count(*) AS rate
+FROM act GROUP BY professional_designation
+UNION ALL
+SELECT 'grad_year', CAST(grad_year AS VARCHAR), sum(has_event), count(*), sum(has_event) / count(*)
+FROM act WHERE grad_year > 1950 GROUP BY grad_year""")
+
+    q["device_trend"] = _with(CLEAN, """
+, per AS (
+  SELECT d.mobile, month(c.timestamp) AS period, c.dg_id, count(DISTINCT c.session_id) AS n
+  FROM clean c JOIN (SELECT DISTINCT * FROM devices) d ON d.machine_fingerprint = c.machine_fingerprint
+  WHERE c.timestamp IS NOT NULL AND c.dg_id IS NOT NULL AND d.mobile IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT mobile, period, count(*) AS visitors, avg(n) AS mean_sessions FROM per GROUP BY mobile, period""")
+
+    late = """
+ids AS (SELECT event_id, max(timestamp) AS ts FROM web_events GROUP BY event_id),
+runmax AS (SELECT event_id, max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max FROM ids)"""
+    q["event_validation_report"] = _with(late, """
+SELECT check_name, n_rows FROM (
+  SELECT 'repeated_event_id' AS check_name, count(*) - count(DISTINCT event_id) AS n_rows FROM web_events
+  UNION ALL SELECT 'null_dg_id', count(*) FILTER (WHERE dg_id IS NULL) FROM web_events
+  UNION ALL SELECT 'unlisted_dg_id', count(*) FILTER (WHERE dg_id IS NOT NULL AND dg_id NOT IN (SELECT dg_id FROM visitors)) FROM web_events
+  UNION ALL SELECT 'null_session_id', count(*) FILTER (WHERE session_id IS NULL) FROM web_events
+  UNION ALL SELECT 'null_timestamp', count(*) FILTER (WHERE timestamp IS NULL) FROM web_events
+  UNION ALL SELECT 'late', count(*) FROM web_events w JOIN runmax r ON r.event_id = w.event_id WHERE w.timestamp < r.before_max
+  UNION ALL SELECT 'null_url', count(*) FILTER (WHERE url IS NULL) FROM web_events
+  UNION ALL SELECT 'empty_url', count(*) FILTER (WHERE url IS NOT NULL AND """ + _clean("url") + """ IS NULL) FROM web_events
+  UNION ALL SELECT 'null_fingerprint', count(*) FILTER (WHERE machine_fingerprint IS NULL) FROM web_events
+  UNION ALL SELECT 'unknown_fingerprint', count(*) FILTER (WHERE machine_fingerprint IS NOT NULL AND machine_fingerprint NOT IN (SELECT machine_fingerprint FROM devices)) FROM web_events
+  UNION ALL SELECT 'bot_rows', count(*) FILTER (WHERE dg_id IN (SELECT dg_id FROM visitors WHERE suspected_bot = 'Y')) FROM web_events
+)""")
+
+    q["mix_by_specialty_group"] = _with(PERSONAS, """
+, groups(primary_specialty, clinical_group) AS (VALUES
+  ('Internal Medicine (IM)', 'pcp'), ('Family Medicine (FM)', 'pcp'), ('Family Medicine', 'pcp'),
+  ('Pediatrics (PD)', 'pcp'), ('Obstetrics & Gynecology (OBG)', 'pcp'), ('Emergency Medicine (EM)', 'pcp'),
+  ('General Practice (GP)', 'pcp'), ('Hematology/Oncology (HO)', 'oncology'), ('Medical Oncology (ON)', 'oncology'),
+  ('Psychiatry (P)', 'specialist'), ('Cardiovascular Disease (CD)', 'specialist'), ('Dermatology (D)', 'specialist'),
+  ('Endocrinology, Diabetes, Metabolism (END)', 'specialist'), ('Neurology (N)', 'specialist'),
+  ('Anesthesiology (AN)', 'specialist'), ('General Surgery (GS)', 'specialist'))
+SELECT m.dg_id, v.primary_specialty, g.clinical_group, m.pharma_pct, m.pubs_pct, m.social_pct
+FROM mix3 m JOIN visitors v ON v.dg_id = m.dg_id JOIN groups g ON g.primary_specialty = v.primary_specialty""")
+
+    q["use_case_vectors"] = _with(SESSIONS, """
+SELECT dg_id, count(*) FILTER (WHERE use_case = 'other') AS other,
+       count(*) FILTER (WHERE use_case = 'pharma_device') AS pharma_device,
+       count(*) FILTER (WHERE use_case = 'professional_social_media') AS professional_social_media,
+       count(*) FILTER (WHERE use_case = 'publications_ed_tools') AS publications_ed_tools
+FROM sessions GROUP BY dg_id HAVING count(*) >= 5""")
+
+    q["rotate_mix"] = _with(PERSONAS, """
+SELECT dg_id, -sqrt(2) / 2 * (pharma_pct - pubs_pct) AS pharma_pct_rot,
+       -sqrt(2) / 2 * cos(atan(sqrt(2))) * (pharma_pct + pubs_pct) + social_pct * sin(atan(sqrt(2))) + 0.408248
+         AS pubs_pct_rot,
+       sqrt(2) / 2 * sin(atan(sqrt(2))) * (pharma_pct + pubs_pct) + social_pct * cos(atan(sqrt(2))) - 0.57735
+         AS social_pct_rot
+FROM mix3""")
+
+    q["describe_column"] = _with(PERSONAS, """
+SELECT count(total_sessions) AS n, avg(total_sessions) AS mean, stddev_samp(total_sessions) AS std,
+       CAST(min(total_sessions) AS DOUBLE) AS min_value,
+       quantile_cont(total_sessions, 0.25) AS p25, quantile_cont(total_sessions, 0.5) AS p50,
+       quantile_cont(total_sessions, 0.75) AS p75, CAST(max(total_sessions) AS DOUBLE) AS max_value
+FROM personas""")
+
+    q["histogram"] = _with(PERSONAS, """
+, b AS (SELECT CAST(min(total_sessions) AS DOUBLE) AS lo, CAST(max(total_sessions) AS DOUBLE) AS hi FROM personas),
+binned AS (
+  SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(CAST(floor((total_sessions - b.lo) / ((b.hi - b.lo) / 10.0)) AS INTEGER), 9) END AS bin
+  FROM personas, b
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * (b.hi - b.lo) / 10.0 AS lower,
+       b.lo + (g.bin + 1) * (b.hi - b.lo) / 10.0 AS upper, coalesce(c.n, 0) AS n_rows
+FROM range(10) g(bin) CROSS JOIN b LEFT JOIN (SELECT bin, count(*) AS n FROM binned GROUP BY bin) c ON c.bin = g.bin""")
+
+    q["firm_audience_personas"] = _with(PERSONAS, """
+, aud AS (
+  SELECT DISTINCT c.pharma_firm, c.dg_id, p.persona FROM categorized c JOIN personas p ON p.dg_id = c.dg_id
+  WHERE c.site_category = 'Pharma' AND c.pharma_firm IS NOT NULL
+)
+SELECT pharma_firm, persona, count(*) AS visitors,
+       count(*) / sum(count(*)) OVER (PARTITION BY pharma_firm) AS share
+FROM aud GROUP BY pharma_firm, persona""")
+
+    q["session_extract"] = _with(PERSONAS, f"""
+SELECT s.session_id, s.timestamp, s.dg_id, v.npi_number, v.primary_specialty, v.primary_specialty_group,
+       s.site_category, s.site_sub_category, s.disease_category, s.disease, s.pharma_firm, s.use_case,
+       s.page_views, p.persona
+FROM sessions s JOIN personas p ON p.dg_id = s.dg_id JOIN visitors v ON v.dg_id = s.dg_id""")
+
+    q["cohort_event_extract"] = _with(CATEGORIZED + FLAGGED, """
+SELECT c.event_id, c.url_category_id, c.dg_id, c.session_id, c.timestamp, c.url, f.npi_number,
+       f.primary_specialty, f.professional_designation, c.site_category, c.site_sub_category,
+       c.disease_category, c.disease, c.pharma_firm,
+       CASE WHEN f.identity_type = 'AUT' THEN 1 ELSE 0 END AS authorized
+FROM categorized c JOIN flagged f ON f.dg_id = c.dg_id WHERE f.exclude = 0""")
+
+    # Stored tables and streams end equal to the batch products over the same rows.
+    q["event_ingest"] = "SELECT DISTINCT * FROM web_events\n"
+    q["visitor_upsert"] = "SELECT * FROM visitors\n"
+    q["categorized_events_upsert"] = q["categorize_events"]
+    q["stream_categorize_events"] = q["categorize_events"]
+    q["stream_firm_sessions_daily"] = q["firm_sessions_daily"]
+    q["stream_pharma_daily_activity"] = _with(PHARMA_DAILY, """
+SELECT url_category_id, dt, authorized_visits, identified_visits FROM pharma_daily""")
+    q["stream_session_rollup"] = _with(CLEAN, """
+, firsts AS (
+  SELECT session_id, dg_id FROM clean WHERE session_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_id) = 1
+)
+SELECT c.session_id, any_value(f.dg_id) AS dg_id, min(c.event_id) AS first_event_id,
+       min(c.timestamp) AS first_ts, max(c.timestamp) AS last_ts, count(*) AS page_views,
+       count(DISTINCT c.url) AS distinct_urls
+FROM clean c JOIN firsts f ON f.session_id = c.session_id GROUP BY c.session_id""")
     return {k: v.strip() + "\n" for k, v in q.items()}

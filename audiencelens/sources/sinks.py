@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "quoteAll": "false",
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -34,9 +33,22 @@ def write_extract(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).csv(path)
 
 
+# Placeholder the reader gives a quoted empty field, so that empty text and
+# null (an unquoted empty field) stay apart; it is mapped back to "".
+_EMPTY_TEXT = "\u0001"
+
+
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV extract written by :func:`write_extract` with its schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    from pyspark.sql import functions as F
+
+    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT).schema(schema).csv(path)
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def export_extract(df: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with reference SQL returns the same rows as DuckDB over the same
+tables, on a regular scale and on a small copy with nulls, repeated rows and
+repeated keys."""
 
 import math
 import os
@@ -17,11 +19,16 @@ def _job(name):
     return getattr(jobs, name, None) or getattr(stored, name)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
@@ -38,8 +45,8 @@ def _rows(records):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, duck, sf001, name):
-    got_df = _job(name)(spark, sf001)
+def test_matches_reference_sql(spark, duck, folder, name):
+    got_df = _job(name)(spark, folder)
     got = got_df.collect()
     want = duck.execute(SQL[name]).fetchall()
     want_cols = [d[0] for d in duck.description]
