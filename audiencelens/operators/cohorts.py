@@ -68,10 +68,14 @@ def select_cohort(flagged_visitors: DataFrame, target_npis: DataFrame, clean_eve
 def sample_cohort(visitors: DataFrame, n: int, seed: int = 0, filter: str | None = None) -> DataFrame:
     """Exactly ``min(n, eligible)`` random visitors with an NPI.
 
-    Each eligible visitor gets a pseudo-random rank from a hash of its key and
+    Each eligible visitor gets a pseudo-random key from a hash of its id and
     the seed, so the sample is uniform, reproducible and independent of
-    partitioning; the top ``n`` by rank is a distributed top-k.
+    partitioning. Keys are ranked by one distributed sort and the first
+    ``n`` kept, so no task or driver buffer holds ``n`` rows, however large
+    ``n`` is.
     """
+    from audiencelens.runtime import rank_within
+
     from audiencelens.operators.cleaning import flag_excluded_visitors
 
     rows = flag_excluded_visitors(visitors).filter(F.col("npi_number").isNotNull())
@@ -81,13 +85,12 @@ def sample_cohort(visitors: DataFrame, n: int, seed: int = 0, filter: str | None
         rows = rows.filter(F.col("primary_specialty").contains("Onc"))
     elif filter is not None:
         raise ValueError("filter must be None, 'physician' or 'oncology'")
-    rank = F.md5(F.concat_ws("|", F.col("dg_id"), F.lit(str(seed))))
-    return (
-        rows.select("dg_id", "npi_number", "professional_designation", "primary_specialty",
-                    rank.alias("_rank"))
-        .orderBy("_rank", "dg_id")
-        .limit(n)
-        .drop("_rank")
+    key = F.md5(F.concat_ws("|", F.col("dg_id"), F.lit(str(seed))))
+    keyed = rows.select("dg_id", "npi_number", "professional_designation", "primary_specialty",
+                        key.alias("_key"))
+    ranked = rank_within(keyed, [], [F.col("_key"), F.col("dg_id")], "_rank")
+    return ranked.filter(F.col("_rank") <= n).select(
+        "dg_id", "npi_number", "professional_designation", "primary_specialty"
     )
 
 

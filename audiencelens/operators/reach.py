@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencelens.runtime import bounded_broadcast
+from audiencelens.runtime import bounded_broadcast, join_null_safe
 
 PHARMA = "Pharma"
 
@@ -126,11 +126,11 @@ def approx_reach_by_site(categorized: DataFrame, visitors: DataFrame, url_catego
     est = rows.groupBy(*keys).agg(F.approx_count_distinct("npi_number", rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select(*keys)
     exact = (
-        rows.join(small, on=keys, how="left_semi")
+        join_null_safe(rows, small, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.count_distinct("npi_number").alias("_exact"))
     )
-    counts = est.join(exact, on=keys, how="left").select(
+    counts = join_null_safe(est, exact, keys, "left").select(
         *keys, F.coalesce(F.col("_exact"), F.col("_est")).alias("approx_npis")
     )
     tax = bounded_broadcast(

@@ -128,3 +128,19 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, name: st
     else:
         numbered = numbered.withColumn("_first", F.lit(0).cast("long"))
     return numbered.withColumn(name, F.col("_ord") - F.col("_first") + 1).drop("_ord", "_first")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null; the result keeps the left
+    side's key columns."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = eq if cond is None else cond & eq
+    out = left.join(renamed, on=cond, how=how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])
