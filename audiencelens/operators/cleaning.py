@@ -80,7 +80,7 @@ def event_validation_report(
         "dg_id",
         F.lit(1).alias("_listed"),
         F.when(F.col("suspected_bot") == "Y", 1).alias("_bot"),
-    ).dropDuplicates(["dg_id"])
+    )
     d = devices.select("machine_fingerprint", F.lit(1).alias("_device")).dropDuplicates(
         ["machine_fingerprint"]
     )

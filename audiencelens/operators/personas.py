@@ -47,7 +47,7 @@ def use_case_mix(sessions: DataFrame) -> DataFrame:
 
 def assign_personas(mix: DataFrame, visitors: DataFrame) -> DataFrame:
     """Ternary coordinates and persona of each visitor of a use-case mix."""
-    spec = visitors.select("dg_id", "primary_specialty").dropDuplicates(["dg_id"])
+    spec = visitors.select("dg_id", "primary_specialty")
     return mix.join(spec, on="dg_id", how="left").select(
         "dg_id",
         "primary_specialty",
@@ -98,7 +98,7 @@ def mix_by_specialty_group(mix: DataFrame, visitors: DataFrame,
     groups = spark.createDataFrame(
         sorted(mapping.items()), "primary_specialty string, clinical_group string"
     )
-    spec = visitors.select("dg_id", "primary_specialty").dropDuplicates(["dg_id"])
+    spec = visitors.select("dg_id", "primary_specialty")
     return (
         mix.join(spec, on="dg_id", how="inner")
         .join(F.broadcast(groups), on="primary_specialty", how="inner")

@@ -51,7 +51,7 @@ def _pharma_visits(categorized: DataFrame, monthly: bool) -> DataFrame:
 
 
 def _with_npis(visits: DataFrame, visitors: DataFrame) -> DataFrame:
-    people = visitors.select("dg_id", "npi_number", "primary_specialty_group").dropDuplicates(["dg_id"])
+    people = visitors.select("dg_id", "npi_number", "primary_specialty_group")
     return visits.join(people, on="dg_id", how="inner")
 
 

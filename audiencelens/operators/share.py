@@ -42,9 +42,7 @@ def pharma_daily_activity(categorized: DataFrame, visitors: DataFrame,
         .groupBy("dg_id", "session_id", "category_url")
         .agg(F.min_by(F.to_date("timestamp"), F.col("event_id")).alias("dt"))
     )
-    ident = visitors.select(
-        "dg_id", (F.col("identity_type") == AUTHENTICATED).alias("_aut")
-    ).dropDuplicates(["dg_id"])
+    ident = visitors.select("dg_id", (F.col("identity_type") == AUTHENTICATED).alias("_aut"))
     per_site = (
         firsts.join(ident, on="dg_id", how="inner")
         .groupBy("category_url", "dt")
@@ -148,9 +146,7 @@ def site_auth_share(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
             F.max("pharma_firm").alias("pharma_firm"),
         )
     )
-    ident = visitors.select(
-        "dg_id", (F.col("identity_type") == AUTHENTICATED).alias("_aut")
-    ).dropDuplicates(["dg_id"])
+    ident = visitors.select("dg_id", (F.col("identity_type") == AUTHENTICATED).alias("_aut"))
     per_site = (
         per_pair.join(ident, on="dg_id", how="inner")
         .groupBy(F.col("category_url").alias("url"))

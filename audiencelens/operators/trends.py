@@ -153,7 +153,7 @@ def content_breakdown(tagged: DataFrame, visitors: DataFrame) -> DataFrame:
     Each row is exploded into its five (breakdown, label1, label2) keys and
     counted with one distinct aggregation; null labels become empty text.
     """
-    spec = visitors.select("dg_id", "primary_specialty").dropDuplicates(["dg_id"])
+    spec = visitors.select("dg_id", "primary_specialty")
     rows = tagged.filter(F.col("session_id").isNotNull()).join(spec, on="dg_id", how="inner")
     def e(c):
         return F.coalesce(F.col(c), F.lit(""))

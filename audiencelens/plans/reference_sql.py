@@ -742,6 +742,89 @@ SELECT c.event_id, c.url_category_id, c.dg_id, c.session_id, c.timestamp, c.url,
        CASE WHEN f.identity_type = 'AUT' THEN 1 ELSE 0 END AS authorized
 FROM categorized c JOIN flagged f ON f.dg_id = c.dg_id WHERE f.exclude = 0""")
 
+    q["peer_benchmark_monthly_report"] = _with(PHARMA_DAILY, f"""
+, bridges AS ({bridges}),
+pm AS (SELECT * FROM monthly WHERE site_category = 'Pharma'),
+sizes AS (SELECT kind, label, count(*) AS num_sites FROM bridges GROUP BY kind, label HAVING count(*) >= 4),
+bearing AS (SELECT DISTINCT b.url_category_id, b.kind, b.label FROM bridges b
+            JOIN sizes z ON z.kind = b.kind AND z.label = b.label),
+pooled AS (SELECT b.kind, b.label, p.month, sum(p.authorized_visits) AS a, sum(p.total_visits) AS t
+           FROM pm p JOIN bearing b ON b.url_category_id = p.url_category_id GROUP BY 1, 2, 3),
+sites AS (SELECT DISTINCT url_category_id, url, pharma_firm FROM pm)
+SELECT url_category_id, 'site' AS level, NULL::VARCHAR AS label, month, url AS pharma_site, pharma_firm,
+       authorized_visits, total_visits, pct_authorized, NULL::BIGINT AS num_sites
+FROM pm
+UNION ALL
+SELECT s.url_category_id, b.kind, b.label, po.month, s.url, s.pharma_firm, po.a, po.t,
+       CASE WHEN po.t <> 0 THEN po.a / po.t END, z.num_sites
+FROM sites s JOIN bearing b ON b.url_category_id = s.url_category_id
+JOIN pooled po ON po.kind = b.kind AND po.label = b.label
+JOIN sizes z ON z.kind = b.kind AND z.label = b.label""")
+
+    q["target_list_engagement"] = _with(PERSONAS, """
+, lists AS (SELECT DISTINCT list_name, npi_number FROM target_npis WHERE npi_number IS NOT NULL),
+names AS (SELECT DISTINCT list_name FROM target_npis),
+listed AS (SELECT list_name, count(*) AS listed_npis FROM lists GROUP BY list_name),
+matched AS (SELECT DISTINCT l.list_name, v.dg_id FROM lists l JOIN visitors v ON v.npi_number = l.npi_number),
+per_visitor AS (SELECT dg_id, count(*) AS n, count(*) FILTER (WHERE use_case = 'pharma_device') AS np
+                FROM sessions GROUP BY dg_id),
+agg AS (
+  SELECT m.list_name, count(*) AS matched_visitors,
+         count(*) FILTER (WHERE m.dg_id IN (SELECT dg_id FROM clean WHERE dg_id IS NOT NULL)) AS active_visitors,
+         coalesce(sum(pv.n), 0) AS sessions, coalesce(sum(pv.np), 0) AS pharma_sessions,
+         count(*) FILTER (WHERE p.persona = 'unicorn') AS unicorn,
+         count(*) FILTER (WHERE p.persona = 'bookworm') AS bookworm,
+         count(*) FILTER (WHERE p.persona = 'butterfly') AS butterfly,
+         count(*) FILTER (WHERE p.persona = 'cat?') AS cat
+  FROM matched m LEFT JOIN per_visitor pv ON pv.dg_id = m.dg_id LEFT JOIN personas p ON p.dg_id = m.dg_id
+  GROUP BY m.list_name
+)
+SELECT n.list_name, coalesce(l.listed_npis, 0) AS listed_npis, coalesce(a.matched_visitors, 0) AS matched_visitors,
+       coalesce(a.active_visitors, 0) AS active_visitors,
+       CASE WHEN coalesce(a.matched_visitors, 0) > 0 THEN a.active_visitors / a.matched_visitors END AS pct_active,
+       coalesce(a.sessions, 0) AS sessions, coalesce(a.pharma_sessions, 0) AS pharma_sessions,
+       coalesce(a.unicorn, 0) AS unicorn, coalesce(a.bookworm, 0) AS bookworm,
+       coalesce(a.butterfly, 0) AS butterfly, coalesce(a.cat, 0) AS cat
+FROM names n LEFT JOIN listed l ON l.list_name = n.list_name LEFT JOIN agg a ON a.list_name = n.list_name""")
+
+    q["visitor_interest_extract"] = _with(CATEGORIZED + DAYS.replace(CLEAN, "", 1), f"""
+, freq AS (
+  SELECT dg_id, 30.0 * active_days / {span} AS sessions_per_month,
+         {_band('30 * active_days', span)} AS frequency_category
+  FROM (SELECT dg_id, min(dt) AS first_dt, count(*) AS active_days FROM days GROUP BY dg_id)
+),
+ups AS (
+  SELECT dg_id, avg(n) AS urls_per_session
+  FROM (SELECT dg_id, session_id, count(DISTINCT url) AS n FROM clean
+        WHERE session_id IS NOT NULL AND dg_id IN (SELECT dg_id FROM visitors) GROUP BY dg_id, session_id)
+  GROUP BY dg_id
+),
+fav AS (
+  SELECT dg_id, kind, label FROM (
+    SELECT dg_id, kind, label, count(DISTINCT session_id) AS sessions FROM (
+      SELECT dg_id, session_id, 'site_category' AS kind, site_category AS label FROM categorized
+      UNION ALL SELECT dg_id, session_id, 'disease_category', disease_category FROM categorized)
+    WHERE label IS NOT NULL AND session_id IS NOT NULL AND dg_id IN (SELECT dg_id FROM visitors)
+    GROUP BY dg_id, kind, label)
+  QUALIFY row_number() OVER (PARTITION BY dg_id, kind ORDER BY sessions DESC, label) = 1
+)
+SELECT f.dg_id, v.npi_number, v.primary_specialty, f.sessions_per_month, f.frequency_category,
+       u.urls_per_session, s.label AS favorite_site_category, d.label AS favorite_disease_category
+FROM freq f JOIN ups u ON u.dg_id = f.dg_id
+JOIN fav s ON s.dg_id = f.dg_id AND s.kind = 'site_category'
+JOIN fav d ON d.dg_id = f.dg_id AND d.kind = 'disease_category'
+JOIN visitors v ON v.dg_id = f.dg_id""")
+
+    q["describe_dates"] = _with(CLEAN, """
+SELECT min(CAST(timestamp AS DATE)) AS first_dt, max(CAST(timestamp AS DATE)) AS last_dt,
+       CAST(min(CAST(timestamp AS DATE)) + INTERVAL 90 DAY AS DATE) AS dt_90
+FROM clean""")
+
+    q["lookup_rows"] = _with(CATEGORIZED, f"""
+, top AS (SELECT dg_id FROM clean WHERE dg_id IS NOT NULL GROUP BY dg_id ORDER BY count(*) DESC, dg_id LIMIT 1)
+SELECT event_id, dg_id, session_id, timestamp, url, site_category, {_use_case('site_category')} AS use_case
+FROM categorized WHERE dg_id = (SELECT dg_id FROM top)""")
+
     # Stored tables and streams end equal to the batch products over the same rows.
     q["event_ingest"] = "SELECT DISTINCT * FROM web_events\n"
     q["visitor_upsert"] = "SELECT * FROM visitors\n"

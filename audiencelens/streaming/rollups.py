@@ -170,9 +170,7 @@ def stream_pharma_daily_activity(spark: SparkSession, events_path: str, visitors
         .groupBy("dg_id", "session_id", "category_url")
         .agg(F.min_by(F.to_date("timestamp"), F.col("event_id")).alias("dt"))
     )
-    ident = visitors.select("dg_id", (F.col("identity_type") == "AUT").alias("_aut")).dropDuplicates(
-        ["dg_id"]
-    )
+    ident = visitors.select("dg_id", (F.col("identity_type") == "AUT").alias("_aut"))
     tax = url_categories.select("url_category_id", F.col("url").alias("category_url"))
 
     def counts(table: DataFrame) -> DataFrame:
