@@ -59,7 +59,8 @@ def site_root(clean: Column | str, brands: Sequence[str] = HCP_BRANDS) -> Column
     hcp_root = F.concat(before_dot, F.lit("/hcp"))
     for brand in reversed(list(brands)):
         hcp_root = F.when(s.contains(brand), F.lit(f"{brand}/hcp")).otherwise(hcp_root)
-    root = F.when(s.rlike(_HCP_PATTERN), hcp_root).otherwise(before_dot)
+    # A plain substring test first, so the regex runs only on URLs with "hcp".
+    root = F.when(s.contains("hcp") & s.rlike(_HCP_PATTERN), hcp_root).otherwise(before_dot)
     return trim_whitespace(root)
 
 

@@ -24,12 +24,11 @@ def drop_bot_events(web_events: DataFrame, visitors: DataFrame) -> DataFrame:
     """Clean events: one row per ``event_id``, without the views of bots.
 
     Repeated deliveries of a view are exact copies, so keeping any one of them
-    is exact. Rows are hash-partitioned on ``event_id``, a key that cannot be
-    skewed, and deduplicated after the shuffle: copies are rare, so a
-    map-side partial dedupe would sort every row to drop almost none.
-    Events of visitors missing from ``visitors`` stay.
+    is exact. The dedupe is an aggregation on ``event_id`` combined map-side,
+    so even a view delivered a huge number of times reaches the shuffle as
+    one row per task. Events of visitors missing from ``visitors`` stay.
     """
-    events = web_events.repartition("event_id").dropDuplicates(["event_id"])
+    events = web_events.dropDuplicates(["event_id"])
     bots = bounded_broadcast(bot_ids(visitors))
     return events.join(bots, on="dg_id", how="left_anti").select(web_events.columns)
 

@@ -85,13 +85,21 @@ def dense_ordinal(df: DataFrame, order_cols: list, name: str) -> DataFrame:
 
     The sorted rows are checkpointed once, so their partition layout is
     fixed; each row's number is its partition's offset (a running count over
-    one row per partition) plus its position inside the partition. No single
-    task ever holds more than one sorted partition.
+    one row per partition) plus its position inside the partition. A unique
+    tiebreaker ends the sort key, so a value shared by a large share of the
+    rows is still split across range partitions; no single task ever holds
+    more than one sorted partition.
     """
     from pyspark.sql.window import Window
 
     storage_root(df.sparkSession)
-    marked = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    tiebreak = F.monotonically_increasing_id().alias("_tie")
+    marked = (
+        df.select("*", tiebreak)
+        .orderBy(*order_cols, F.col("_tie"))
+        .drop("_tie")
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
     marked = marked.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = marked.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
