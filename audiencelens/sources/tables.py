@@ -59,3 +59,52 @@ class Tables:
     @property
     def target_npis(self) -> DataFrame:
         return self._read("target_npis")
+
+
+def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devices_path: str,
+                    taxonomy_path: str) -> dict[str, DataFrame]:
+    """Load raw CSV extracts into the four typed input tables.
+
+    Headers are trimmed; an unnamed first column (a written row index) names
+    the visitor and event ids; events without ids are numbered in file order;
+    a missing ``suspected_bot`` column means ``N``; taxonomy rows, whose
+    disease fields may hold quoted newlines, are numbered in file order.
+    Several event extracts are appended, repeats kept (cleaning removes
+    them); rows with an unparseable timestamp are left out (the event ingest
+    job quarantines them with the reason).
+    """
+    from pyspark.sql import functions as F
+
+    from audiencelens.runtime import dense_ordinal
+    from audiencelens.sources.ingest import _read_visitor_extract, _typed_events, read_csv_extract
+
+    paths = [events_paths] if isinstance(events_paths, str) else list(events_paths)
+    text = None
+    for i, p in enumerate(paths):
+        part = read_csv_extract(spark, p, schemas.WEB_EVENTS, "event_id").select(
+            "*", F.lit(i).alias("_extract"), F.monotonically_increasing_id().alias("_file_order")
+        )
+        text = part if text is None else text.unionByName(part)
+    if text.filter(F.col("event_id").isNotNull()).limit(1).count() == 0:
+        # No extract carries ids: number the appended rows in extract, then file, order.
+        text = dense_ordinal(text, [F.col("_extract"), F.col("_file_order")], "_ordinal").withColumn(
+            "event_id", F.col("_ordinal").cast("string")
+        )
+    events = _typed_events(text.drop("_extract", "_file_order", "_ordinal")).filter(
+        F.col("_reason").isNull()
+    ).select(*schemas.EVENT_COLUMNS)
+    visitors = _read_visitor_extract(spark, visitors_path)
+    devices = read_csv_extract(spark, devices_path, schemas.DEVICES, "_row_index")
+    tax_text = read_csv_extract(spark, taxonomy_path, schemas.URL_CATEGORIES, "_row_index")
+    numbered = dense_ordinal(
+        tax_text.withColumn("_file_order", F.monotonically_increasing_id()), [F.col("_file_order")],
+        "_ordinal",
+    )
+    taxonomy = numbered.select(
+        *[
+            F.coalesce(F.col("url_category_id").try_cast("long"), F.col("_ordinal")).alias(c)
+            if c == "url_category_id" else F.col(c)
+            for c in schemas.TAXONOMY_COLUMNS
+        ]
+    )
+    return {"visitors": visitors, "web_events": events, "devices": devices, "url_categories": taxonomy}
