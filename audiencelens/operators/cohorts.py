@@ -94,6 +94,24 @@ def sample_cohort(visitors: DataFrame, n: int, seed: int = 0, filter: str | None
     )
 
 
+def sample_event_visitors(clean_events: DataFrame, visitors: DataFrame, n: int,
+                          seed: int = 0) -> DataFrame:
+    """Visitors behind ``n`` page views drawn at random (reproducibly, by a
+    seeded hash of the event id), with their NPI; a visitor behind several
+    drawn views appears once."""
+    from audiencelens.runtime import rank_within
+
+    key = F.md5(F.concat_ws("|", F.col("event_id").cast("string"), F.lit(str(seed))))
+    drawn = rank_within(
+        clean_events.select("event_id", "dg_id", key.alias("_key")), [],
+        [F.col("_key"), F.col("event_id")], "_rank",
+    ).filter(F.col("_rank") <= n)
+    ids = drawn.filter(F.col("dg_id").isNotNull()).select("dg_id").distinct()
+    return visitors.join(ids, on="dg_id", how="left_semi").filter(
+        F.col("npi_number").isNotNull()
+    ).select("dg_id", "npi_number", "professional_designation", "primary_specialty")
+
+
 def flag_activity(visitors: DataFrame, clean_events: DataFrame) -> DataFrame:
     """``has_event`` 1 for visitors with any clean event, else 0."""
     active = clean_events.filter(F.col("dg_id").isNotNull()).select("dg_id").distinct()

@@ -9,13 +9,15 @@ from the saved progress without losing or repeating events:
   exactly once; a stateful dedupe on ``event_id`` drops repeats;
 * session, firm and site rollups keep the first row per key (by event id) as
   streaming aggregates in update mode, so late events, even days late, still
-  change the result; no watermark drops them. Each micro-batch merges the
-  changed keys into a stored key table and rebuilds the small count table,
-  committed atomically and skipped if the batch was already committed.
+  change the result; no watermark drops them. Each micro-batch appends its
+  changed keys to a log, committed once per batch id; the stored result is
+  each key's latest value, and the small count tables are aggregated from it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from audiencelens.operators.categorize import categorize_events
 from audiencelens.operators.cleaning import bot_ids
 from audiencelens.operators.sessions import first_row_order
 from audiencelens.runtime import bounded_broadcast
-from audiencelens.sources.store import VersionedTable, _fs
+from audiencelens.sources.store import _fs, list_names, path_exists, read_text, write_text
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -75,31 +77,49 @@ def stream_categorize_events(spark: SparkSession, events_path: str, visitors: Da
 
 
 class _KeyedRollup:
-    """foreachBatch sink that merges changed keys into a stored key table and
-    rebuilds the count table from it, one atomic commit per micro-batch."""
+    """foreachBatch sink keeping the latest value of each key.
+
+    A micro-batch appends only its changed keys, so its cost follows the
+    batch, not the table. Each batch id commits once through a marker naming
+    the folder it wrote; a replayed batch is skipped, and an attempt stopped
+    before its marker is never read. Readers take each key's value from its
+    latest batch with one aggregation (combined map-side).
+    """
 
     def __init__(self, spark, root, keys, counts_fn):
+        self.spark = spark
+        self.root = root.rstrip("/")
         self.keys = keys
         self.counts_fn = counts_fn
-        self.state = VersionedTable(spark, f"{root}/keys")
-        self.counts = VersionedTable(spark, f"{root}/counts")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_batches/{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.counts.metadata().get("batch_id", -1)
-        if batch_id <= done:
+        if path_exists(self.spark, self._marker(batch_id)):
             return
-        current = self.state.read()
-        merged = batch if current is None else current.join(
-            batch.select(*self.keys), on=self.keys, how="left_anti"
-        ).unionByName(batch)
-        version = self.state.commit(merged, {"batch_id": batch_id})
-        table = self.state.read(version)
-        self.counts.commit(self.counts_fn(table), {"batch_id": batch_id, "keys_version": version})
-
+        path = f"{self.root}/log/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(path)
+        write_text(self.spark, self._marker(batch_id), path)
+
+    def latest(self) -> DataFrame | None:
+        names = [n for n in list_names(self.spark, f"{self.root}/_batches") if not n.startswith(".")]
+        if not names:
+            return None
+        paths = [read_text(self.spark, f"{self.root}/_batches/{n}").strip() for n in names]
+        log = self.spark.read.parquet(*paths)
+        values = [c for c in log.columns if c not in self.keys and c != "_batch"]
+        return (
+            log.groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+            .select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        )
 
-def _finish(spark: SparkSession, sink: _KeyedRollup, empty_schema) -> DataFrame:
-    out = sink.counts.read()
-    return out if out is not None else spark.createDataFrame([], empty_schema)
+    def result(self, empty_schema: str) -> DataFrame:
+        table = self.latest()
+        if table is None:
+            return self.spark.createDataFrame([], empty_schema)
+        return self.counts_fn(table)
 
 
 def stream_session_rollup(spark: SparkSession, events_path: str, visitors: DataFrame, root: str,
@@ -123,8 +143,8 @@ def stream_session_rollup(spark: SparkSession, events_path: str, visitors: DataF
     )
     sink = _KeyedRollup(spark, root, ["session_id"], lambda t: t)
     _run(sessions.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
-    out = _finish(spark, sink, "session_id string, dg_id string, first_event_id bigint, "
-                  "first_ts timestamp_ntz, last_ts timestamp_ntz, page_views bigint, distinct_urls bigint")
+    out = sink.result("session_id string, dg_id string, first_event_id bigint, "
+                      "first_ts timestamp_ntz, last_ts timestamp_ntz, page_views bigint, distinct_urls bigint")
     return out.select("session_id", "dg_id", "first_event_id", "first_ts", "last_ts",
                       "page_views", "distinct_urls")
 
@@ -152,7 +172,7 @@ def stream_firm_sessions_daily(spark: SparkSession, events_path: str, visitors:
 
     sink = _KeyedRollup(spark, root, ["session_id"], counts)
     _run(credits.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
-    return _finish(spark, sink, "pharma_firm string, dt date, sessions bigint")
+    return sink.result("pharma_firm string, dt date, sessions bigint")
 
 
 def stream_pharma_daily_activity(spark: SparkSession, events_path: str, visitors: DataFrame,
@@ -189,5 +209,5 @@ def stream_pharma_daily_activity(spark: SparkSession, events_path: str, visitors
     )
     sink = _KeyedRollup(spark, root, ["_key"], counts)
     _run(keyed.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
-    return _finish(spark, sink, "url_category_id bigint, dt date, authorized_visits bigint, "
-                   "identified_visits bigint")
+    return sink.result("url_category_id bigint, dt date, authorized_visits bigint, "
+                       "identified_visits bigint")

@@ -130,3 +130,14 @@ def test_reach_universe_join_repeats_per_type(spark):
         "total_universe bigint")
     cov = {r.practitioner_type: r.coverage for r in reach.universe_coverage(universe).collect()}
     assert cov == {"Physician": 0.1, "NP": 0.1}
+
+
+def test_sample_event_visitors(spark, sf001):
+    clean = jobs.drop_bot_events(spark, sf001)
+    visitors = jobs.flag_excluded_visitors(spark, sf001).drop("exclude")
+    a = {r.dg_id for r in cohorts.sample_event_visitors(clean, visitors, 200, seed=3).collect()}
+    b = {r.dg_id for r in cohorts.sample_event_visitors(clean.repartition(5), visitors, 200, seed=3).collect()}
+    assert a == b and 0 < len(a) <= 200
+    every = cohorts.sample_event_visitors(clean, visitors, 10 ** 9, seed=3)
+    listed = clean.join(visitors.filter(F.col("npi_number").isNotNull()), "dg_id", "left_semi")
+    assert every.count() == listed.select("dg_id").distinct().count()
