@@ -145,6 +145,11 @@ def engagement_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return personas.engagement_segments(Workload(spark, tables_dir).sessions)
 
 
+def engagement_segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of visitors in each breadth and depth segment (one row)."""
+    return personas.segment_shares(personas.engagement_segments(Workload(spark, tables_dir).sessions))
+
+
 def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session table with visitor attributes and persona, as CSV."""
     w = Workload(spark, tables_dir)

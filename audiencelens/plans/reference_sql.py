@@ -825,6 +825,16 @@ FROM clean""")
 SELECT event_id, dg_id, session_id, timestamp, url, site_category, {_use_case('site_category')} AS use_case
 FROM categorized WHERE dg_id = (SELECT dg_id FROM top)""")
 
+    q["engagement_segment_shares"] = _with(SESSIONS, """
+, seg AS (
+  SELECT dg_id, CASE WHEN count(DISTINCT use_case) > 1 THEN 1 ELSE 0 END AS multi_use,
+         CASE WHEN count(*) >= 5 THEN 1 ELSE 0 END AS heavy, CASE WHEN count(*) <= 3 THEN 1 ELSE 0 END AS light
+  FROM sessions GROUP BY dg_id
+)
+SELECT count(*) AS visitors, avg(multi_use) AS multi_use_share, avg(1 - multi_use) AS single_use_share,
+       avg(heavy) AS heavy_share, avg(light) AS light_share
+FROM seg""")
+
     # Stored tables and streams end equal to the batch products over the same rows.
     q["event_ingest"] = "SELECT DISTINCT * FROM web_events\n"
     q["visitor_upsert"] = "SELECT * FROM visitors\n"
