@@ -33,6 +33,18 @@ def drop_bot_events(web_events: DataFrame, visitors: DataFrame) -> DataFrame:
     return events.join(bots, on="dg_id", how="left_anti").select(web_events.columns)
 
 
+def drop_bot_views(web_events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Page views without those of bots, repeated deliveries kept.
+
+    Products that count distinct things or pick a first row by event id give
+    the same result on repeated exact copies, so they read this table and
+    skip the dedupe shuffle; only products that count rows need
+    :func:`drop_bot_events`.
+    """
+    bots = bounded_broadcast(bot_ids(visitors))
+    return web_events.join(bots, on="dg_id", how="left_anti").select(web_events.columns)
+
+
 def flag_excluded_visitors(visitors: DataFrame) -> DataFrame:
     """Add ``exclude``: 1 for suspected bots and for every row whose NPI is
     held by two or more visitor rows (bot rows count); nothing is removed."""

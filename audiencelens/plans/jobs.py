@@ -142,12 +142,12 @@ def mix_by_specialty_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def engagement_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breadth and depth segments per visitor."""
-    return personas.engagement_segments(Workload(spark, tables_dir).sessions)
+    return personas.engagement_segments(Workload(spark, tables_dir).session_firsts)
 
 
 def engagement_segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of visitors in each breadth and depth segment (one row)."""
-    return personas.segment_shares(personas.engagement_segments(Workload(spark, tables_dir).sessions))
+    return personas.segment_shares(personas.engagement_segments(Workload(spark, tables_dir).session_firsts))
 
 
 def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,23 +168,23 @@ def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def use_case_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per heavy visitor, session counts per use-case label."""
-    return clustering.use_case_vectors(Workload(spark, tables_dir).sessions)
+    return clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts)
 
 
 def cluster_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three k-means behavior clusters of heavy visitors."""
-    return clustering.cluster_visitors(clustering.use_case_vectors(Workload(spark, tables_dir).sessions))
+    return clustering.cluster_visitors(clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts))
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, mean sessions and example members per behavior cluster."""
-    vectors = clustering.use_case_vectors(Workload(spark, tables_dir).sessions)
+    vectors = clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts)
     return clustering.cluster_profile(clustering.cluster_visitors(vectors))
 
 
 def project_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First two principal components of the heavy visitors' count vectors."""
-    return clustering.project_pca(clustering.use_case_vectors(Workload(spark, tables_dir).sessions))
+    return clustering.project_pca(clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts))
 
 
 # Cohorts and visitor benchmarks --------------------------------------------
@@ -231,33 +231,33 @@ def urls_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_summary_extract(spark: SparkSession, tables_dir: str,
                             list_name: str | None = None) -> DataFrame:
     """The visitor summary of a cohort, written as CSV."""
-    w = Workload(spark, tables_dir).shared_clean_events()
+    w = Workload(spark, tables_dir)
     return _export(spark, "visitor_summary", w.visitor_summary(list_name))
 
 
 def cohort_overview(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """One-row summary of a cohort's visitor summary."""
-    w = Workload(spark, tables_dir).shared_clean_events()
+    w = Workload(spark, tables_dir)
     return cohorts.cohort_overview(w.visitor_summary(list_name))
 
 
 def specialty_frequency(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """Visit frequency per specialty with enough active visitors."""
-    w = Workload(spark, tables_dir).shared_clean_events()
+    w = Workload(spark, tables_dir)
     return cohorts.specialty_frequency(w.visitor_summary(list_name, False))
 
 
 def favorite_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Favorite site category and disease category of each visitor."""
     w = Workload(spark, tables_dir)
-    return cohorts.favorite_category(w.categorized, w.visitors)
+    return cohorts.favorite_category(w.categorized_views, w.visitors)
 
 
 def visitor_interest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency, depth and favorites per active visitor, as CSV."""
-    w = Workload(spark, tables_dir).shared_clean_events()
+    w = Workload(spark, tables_dir)
     rows = cohorts.visitor_interest(
-        w.visit_frequency, w.urls_per_session, cohorts.favorite_category(w.categorized, w.visitors),
+        w.visit_frequency, w.urls_per_session, cohorts.favorite_category(w.categorized_views, w.visitors),
         w.visitors,
     )
     return _export(spark, "visitor_interest", rows)
@@ -271,9 +271,9 @@ def cohort_event_extract(spark: SparkSession, tables_dir: str, list_name: str |
 
 def target_list_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reach, activity and persona split of each target list."""
-    w = Workload(spark, tables_dir).shared_clean_events()
-    w.__dict__["sessions"] = w.materialized(w.sessions)
-    return cohorts.target_list_engagement(w.tables.target_npis, w.visitors, w.activity, w.sessions, w.personas)
+    w = Workload(spark, tables_dir)
+    return cohorts.target_list_engagement(w.tables.target_npis, w.visitors, w.activity, w.session_firsts,
+                                          w.personas)
 
 
 # Authenticated share, peers and reach --------------------------------------
@@ -346,44 +346,44 @@ def leave_one_out_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reach_by_site_extract(spark: SparkSession, tables_dir: str, monthly: bool = True) -> DataFrame:
     """Distinct practitioners per pharma site, group and month, as CSV."""
     w = Workload(spark, tables_dir)
-    rows = reach.reach_by_site(w.categorized, w.visitors, w.tables.url_categories, w.universe, monthly)
+    rows = reach.reach_by_site(w.categorized_views, w.visitors, w.tables.url_categories, w.universe, monthly)
     return _export(spark, "reach_by_site", rows)
 
 
 def reach_by_firm_extract(spark: SparkSession, tables_dir: str, monthly: bool = True) -> DataFrame:
     """Distinct practitioners per pharma firm, group and month, as CSV."""
     w = Workload(spark, tables_dir)
-    return _export(spark, "reach_by_firm", reach.reach_by_firm(w.categorized, w.visitors, w.universe, monthly))
+    return _export(spark, "reach_by_firm", reach.reach_by_firm(w.categorized_views, w.visitors, w.universe, monthly))
 
 
 def approx_reach_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct practitioners per pharma site, group and month."""
     w = Workload(spark, tables_dir)
-    return reach.approx_reach_by_site(w.categorized, w.visitors, w.tables.url_categories)
+    return reach.approx_reach_by_site(w.categorized_views, w.visitors, w.tables.url_categories)
 
 
 def firm_audience_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persona mix of each pharma firm's identified audience."""
     w = Workload(spark, tables_dir)
-    return reach.firm_audience_personas(w.categorized, w.personas)
+    return reach.firm_audience_personas(w.categorized_views, w.personas)
 
 
 # Trends and profiling ------------------------------------------------------
 
 def firm_sessions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions credited to each pharma firm per day."""
-    return trends.firm_sessions_daily(Workload(spark, tables_dir).categorized)
+    return trends.firm_sessions_daily(Workload(spark, tables_dir).categorized_views)
 
 
 def firm_sessions_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions credited to each pharma firm per custom quarter."""
     w = Workload(spark, tables_dir)
-    return trends.firm_sessions_quarterly(w.categorized, w.cuts, w.last_quarter)
+    return trends.firm_sessions_quarterly(w.categorized_views, w.cuts, w.last_quarter)
 
 
 def sessions_by_time_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sessions per hour of day and per weekday."""
-    return trends.sessions_by_time_slot(Workload(spark, tables_dir).clean_events)
+    return trends.sessions_by_time_slot(Workload(spark, tables_dir).clean_views)
 
 
 def platform_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,29 +395,29 @@ def platform_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_trend(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
     """Mobile against desktop activity per month (or ISO week)."""
     w = Workload(spark, tables_dir)
-    return trends.device_trend(w.clean_events, w.tables.devices, grain)
+    return trends.device_trend(w.clean_views, w.tables.devices, grain)
 
 
 def top_hosts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The hosts with the most distinct sessions."""
-    return trends.top_hosts(Workload(spark, tables_dir).clean_events, k)
+    return trends.top_hosts(Workload(spark, tables_dir).clean_views, k)
 
 
 def approx_top_hosts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The hosts with the most sessions by approximate distinct counts."""
-    return trends.approx_top_hosts(Workload(spark, tables_dir).clean_events, k)
+    return trends.approx_top_hosts(Workload(spark, tables_dir).clean_views, k)
 
 
 def sessions_per_visitor_by_specialty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors, sessions and their ratio per specialty."""
     w = Workload(spark, tables_dir)
-    return trends.sessions_per_visitor_by_specialty(w.clean_events, w.visitors)
+    return trends.sessions_per_visitor_by_specialty(w.clean_views, w.visitors)
 
 
 def content_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sessions by content labels, five breakdowns stacked."""
     w = Workload(spark, tables_dir)
-    return trends.content_breakdown(w.tagged, w.visitors)
+    return trends.content_breakdown(sessions.tag_use_cases(w.categorized_views), w.visitors)
 
 
 def specialty_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,14 @@
 
 Jobs ask a :class:`Workload` for clean events, categorized events, sessions,
 personas and the other intermediate products; each is a lazy DataFrame, so a
-job only computes what its final plan needs, and products used twice within
-one plan share their exchanges.
+job only computes what its final plan needs.
+
+Two views of the page views exist. ``clean_events`` holds one row per event
+id and feeds products that count rows (page views, session sizes, events per
+visitor). ``clean_views`` keeps repeated deliveries, which are exact copies,
+and feeds products that count distinct things or pick a first row by event
+id: their results are the same, and they skip the dedupe shuffle of the fact
+table, the most expensive step of a job.
 """
 
 from __future__ import annotations
@@ -41,10 +47,19 @@ class Workload:
     def clean_events(self) -> DataFrame:
         return cleaning.drop_bot_events(self.tables.web_events, self.visitors)
 
+    @cached_property
+    def clean_views(self) -> DataFrame:
+        return cleaning.drop_bot_views(self.tables.web_events, self.visitors)
+
     @cached_property
     def categorized(self) -> DataFrame:
         return cat.categorize_events(self.clean_events, self.tables.url_categories)
 
+    @cached_property
+    def categorized_views(self) -> DataFrame:
+        """Categorized views with repeated deliveries kept (see module doc)."""
+        return cat.categorize_events(self.clean_views, self.tables.url_categories)
+
     @cached_property
     def tagged(self) -> DataFrame:
         return sessions.tag_use_cases(self.categorized)
@@ -53,9 +68,18 @@ class Workload:
     def sessions(self) -> DataFrame:
         return sessions.aggregate_sessions(self.tagged, self.visitors, self.cuts, self.last_quarter)
 
+    @cached_property
+    def session_firsts(self) -> DataFrame:
+        """Sessions with their first row's labels, from the views with copies
+        kept: right for everything but the page count."""
+        tagged = sessions.tag_use_cases(self.categorized_views)
+        return sessions.aggregate_sessions(tagged, self.visitors, self.cuts, self.last_quarter).drop(
+            "page_views"
+        )
+
     @cached_property
     def use_case_mix(self) -> DataFrame:
-        return personas.use_case_mix(self.sessions)
+        return personas.use_case_mix(self.session_firsts)
 
     @cached_property
     def personas(self) -> DataFrame:
@@ -70,14 +94,14 @@ class Workload:
         return cohorts.data_months(self.tables.web_events, self.visitors)
 
     @cached_property
-    def listed_clean_events(self) -> DataFrame:
-        """Clean events of visitors that have a visitors row."""
+    def listed_clean_views(self) -> DataFrame:
+        """Clean views of visitors that have a visitors row."""
         ids = self.visitors.select("dg_id")
-        return self.clean_events.join(ids, on="dg_id", how="left_semi")
+        return self.clean_views.join(ids, on="dg_id", how="left_semi")
 
     @cached_property
     def visitor_days(self) -> DataFrame:
-        return cohorts.visitor_days(self.listed_clean_events)
+        return cohorts.visitor_days(self.listed_clean_views)
 
     @cached_property
     def visit_frequency(self) -> DataFrame:
@@ -85,11 +109,11 @@ class Workload:
 
     @cached_property
     def urls_per_session(self) -> DataFrame:
-        return cohorts.urls_per_session(self.listed_clean_events)
+        return cohorts.urls_per_session(self.listed_clean_views)
 
     @cached_property
     def activity(self) -> DataFrame:
-        return cohorts.flag_activity(self.visitors, self.clean_events)
+        return cohorts.flag_activity(self.visitors, self.clean_views)
 
     @cached_property
     def anonymous_daily(self) -> DataFrame:
@@ -97,7 +121,7 @@ class Workload:
 
     @cached_property
     def pharma_daily(self) -> DataFrame:
-        return share.pharma_daily_activity(self.categorized, self.visitors, self.tables.url_categories)
+        return share.pharma_daily_activity(self.categorized_views, self.visitors, self.tables.url_categories)
 
     @cached_property
     def daily_share(self) -> DataFrame:
@@ -122,22 +146,6 @@ class Workload:
     def cohort(self, list_name: str | None = None) -> DataFrame:
         return cohorts.cohort_visitors(self.flagged_visitors, self.tables.target_npis, list_name)
 
-    def shared_clean_events(self) -> "Workload":
-        """Compute the clean events once, narrowed to the columns the
-        visitor jobs read, and cut their lineage with a reliable checkpoint.
-
-        Jobs with many branches over the events (frequencies, depth, sessions
-        and personas) would otherwise repeat the dedupe shuffle in each
-        branch, since column pruning makes the branches' plans differ and
-        Spark cannot reuse their exchanges.
-        """
-        from audiencelens.runtime import storage_root
-
-        storage_root(self.spark)
-        narrow = self.clean_events.select("event_id", "dg_id", "session_id", "timestamp", "url")
-        self.__dict__["clean_events"] = narrow.checkpoint(eager=True)
-        return self
-
     def materialized(self, df: DataFrame) -> DataFrame:
         """A small intermediate read by several branches of one job, computed
         once and checkpointed (reliably, in the storage root)."""
@@ -149,7 +157,7 @@ class Workload:
     def visitor_summary(self, list_name: str | None = None, with_personas: bool = True) -> DataFrame:
         return cohorts.visitor_summary(
             self.cohort(list_name),
-            self.clean_events,
+            self.clean_views,
             self.end_date,
             self.months,
             self.personas if with_personas else None,
