@@ -55,10 +55,26 @@ class Workload:
     def categorized(self) -> DataFrame:
         return cat.categorize_events(self.clean_events, self.tables.url_categories)
 
+    @cached_property
+    def narrow_scan(self) -> bool:
+        """True when the page-view files have fewer input splits than the
+        session has cores (a few large files or row groups)."""
+        from audiencelens.sources.tables import input_splits
+
+        return input_splits(self.tables.web_events) < self.spark.sparkContext.defaultParallelism
+
     @cached_property
     def categorized_views(self) -> DataFrame:
-        """Categorized views with repeated deliveries kept (see module doc)."""
-        return cat.categorize_events(self.clean_views, self.tables.url_categories)
+        """Categorized views with repeated deliveries kept (see module doc).
+
+        Matching is the heaviest per-row work of the jobs; when the scan has
+        fewer splits than cores, one round-robin repartition before it lets
+        every core take part (a large input has many splits and skips it).
+        """
+        views = self.clean_views
+        if self.narrow_scan:
+            views = views.repartition(self.spark.sparkContext.defaultParallelism)
+        return cat.categorize_events(views, self.tables.url_categories)
 
     @cached_property
     def tagged(self) -> DataFrame:

@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_splits(df: DataFrame) -> int:
+    """Number of input splits of a plain file scan (file listing only)."""
+    return df.rdd.getNumPartitions()
+
+
 class Tables:
     """Lazy access to the input tables of one folder.
 
