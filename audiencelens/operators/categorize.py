@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions.urls import HCP_BRANDS, first_segment, with_url_keys
-from audiencelens.runtime import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from audiencelens.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast
 
 LABEL_COLUMNS = (
     "site_category",
@@ -162,6 +162,22 @@ def category_match_rate(categorized: DataFrame) -> DataFrame:
     ).withColumn("match_rate", F.try_divide(F.col("matched"), F.col("all_rows")).cast("double"))
 
 
+def exact_url_match_rate(events: DataFrame, url_categories: DataFrame) -> DataFrame:
+    """Share of page views whose raw URL equals a taxonomy URL with only
+    ``http://`` removed: the coverage of an exact join, to compare with the
+    approximate match. One row."""
+    keys = (
+        url_categories.select(F.replace(F.col("url"), F.lit("http://"), F.lit("")).alias("url"))
+        .filter(F.col("url").isNotNull())
+        .distinct()
+        .withColumn("_hit", F.lit(1))
+    )
+    joined = events.select("url").join(bounded_broadcast(keys), on="url", how="left")
+    return joined.agg(
+        F.count(F.lit(1)).alias("all_rows"), F.count("_hit").alias("matched")
+    ).withColumn("match_rate", F.try_divide(F.col("matched").cast("double"), F.col("all_rows")))
+
+
 def normalize_urls(
     web_events: DataFrame, url_categories: DataFrame, brands: Sequence[str] = HCP_BRANDS
 ) -> DataFrame:

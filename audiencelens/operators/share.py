@@ -172,6 +172,26 @@ def site_auth_share(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
     )
 
 
+def site_auth_share_by_root(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
+    """All-time authenticated share of identified pharma page views per site
+    root, pooling the taxonomy rows that share a root."""
+    per_pair = (
+        categorized.filter((F.col("site_category") == PHARMA) & F.col("dg_id").isNotNull())
+        .groupBy("stripped_url", "dg_id")
+        .agg(F.count(F.lit(1)).alias("_views"))
+    )
+    ident = visitors.select("dg_id", (F.col("identity_type") == AUTHENTICATED).alias("_aut"))
+    return (
+        per_pair.join(ident, on="dg_id", how="inner")
+        .groupBy("stripped_url")
+        .agg(
+            F.sum(F.when(F.col("_aut"), F.col("_views")).otherwise(0)).cast("long").alias("authorized_visits"),
+            F.sum("_views").alias("total_visits"),
+        )
+        .withColumn("pct_authorized", _ratio(F.col("authorized_visits"), F.col("total_visits")))
+    )
+
+
 def _global_order(col: str):
     from pyspark.sql.window import Window
 

@@ -91,6 +91,12 @@ def category_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.category_match_rate(Workload(spark, tables_dir).categorized)
 
 
+def exact_url_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of an exact URL join of clean page views to the taxonomy."""
+    w = Workload(spark, tables_dir)
+    return cat.exact_url_match_rate(w.clean_events, w.tables.url_categories)
+
+
 def explode_diseases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bridges from taxonomy rows to their disease categories and diseases."""
     return Workload(spark, tables_dir).bridges
@@ -298,6 +304,12 @@ def site_auth_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workload(spark, tables_dir).site_share
 
 
+def site_auth_share_by_root(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time authenticated share of pharma page views per site root."""
+    w = Workload(spark, tables_dir)
+    return share.site_auth_share_by_root(w.categorized, w.visitors)
+
+
 def auth_share_rollup(spark: SparkSession, tables_dir: str, firm: str | None = None) -> DataFrame:
     """Monthly share rolled up by firm, by disease category and by site."""
     w = Workload(spark, tables_dir)

@@ -835,6 +835,17 @@ SELECT count(*) AS visitors, avg(multi_use) AS multi_use_share, avg(1 - multi_us
        avg(heavy) AS heavy_share, avg(light) AS light_share
 FROM seg""")
 
+    q["exact_url_match_rate"] = _with(CLEAN, """
+, keys AS (SELECT DISTINCT replace(url, 'http://', '') AS url FROM url_categories WHERE url IS NOT NULL)
+SELECT count(*) AS all_rows, count(k.url) AS matched,
+       CASE WHEN count(*) > 0 THEN count(k.url) / count(*) END AS match_rate
+FROM clean c LEFT JOIN keys k ON k.url = c.url""")
+    q["site_auth_share_by_root"] = _with(CATEGORIZED, """
+SELECT c.stripped_url, count(*) FILTER (WHERE v.identity_type = 'AUT') AS authorized_visits,
+       count(*) AS total_visits, count(*) FILTER (WHERE v.identity_type = 'AUT') / count(*) AS pct_authorized
+FROM categorized c JOIN visitors v ON v.dg_id = c.dg_id
+WHERE c.site_category = 'Pharma' GROUP BY c.stripped_url""")
+
     # Stored tables and streams end equal to the batch products over the same rows.
     q["event_ingest"] = "SELECT DISTINCT * FROM web_events\n"
     q["visitor_upsert"] = "SELECT * FROM visitors\n"

@@ -218,3 +218,22 @@ def test_peer_benchmark(spark):
     assert loo["s1"] == (2, 8, 30)
     two = _sites(spark, [("s1", "Oncology", "cancer", 1, 10), ("s2", "Oncology", "Lung Cancer", 2, 10)])
     assert {r.level for r in share.peer_benchmark(two).collect()} == {"main pharma site"}
+
+
+def test_exact_url_match_rate(spark, taxonomy):
+    ev = _events(spark, [dict(event_id=1, url="www.solo.com"), dict(event_id=2, url="solo.com/"),
+                         dict(event_id=3, url="www.multi.com/a"), dict(event_id=4, url=None)])
+    r = cat.exact_url_match_rate(ev, taxonomy).first()
+    assert (r.all_rows, r.matched) == (4, 3) and r.match_rate == 0.75
+
+
+def test_site_share_by_root(spark):
+    tax = _taxonomy(spark, [dict(url_category_id=0, url="drug.com/hcp", site_category="Pharma"),
+                            dict(url_category_id=1, url="drug.com/pro", site_category="Pharma")])
+    visitors = _visitors(spark, [dict(dg_id="a", identity_type="AUT"), dict(dg_id="b", identity_type="aut")])
+    ev = _events(spark, [dict(event_id=1, dg_id="a", url="drug.com/hcp/x"),
+                         dict(event_id=2, dg_id="b", url="drug.com/pro"),
+                         dict(event_id=3, dg_id="zz", url="drug.com/pro")])
+    rows = share.site_auth_share_by_root(cat.categorize_events(ev, tax), visitors).collect()
+    got = sorted((r.stripped_url, r.authorized_visits, r.total_visits) for r in rows)
+    assert got == [("drug", 0, 1), ("drug/hcp", 1, 1)]
