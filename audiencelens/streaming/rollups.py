@@ -82,31 +82,47 @@ class _KeyedRollup:
     A micro-batch appends only its changed keys, so its cost follows the
     batch, not the table. Each batch id commits once through a marker naming
     the folder it wrote; a replayed batch is skipped, and an attempt stopped
-    before its marker is never read. Readers take each key's value from its
-    latest batch with one aggregation (combined map-side).
+    before its marker is never read. Every ``compact_every`` batches the
+    latest values are written as a new base snapshot, so readers take the
+    newest base plus the batches after it and aggregate each key's value
+    from its latest batch (combined map-side).
     """
 
-    def __init__(self, spark, root, keys, counts_fn):
+    def __init__(self, spark, root, keys, counts_fn, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.counts_fn = counts_fn
+        self.compact_every = compact_every
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/{batch_id:012d}"
 
+    def _committed(self, folder: str) -> dict[int, str]:
+        names = [n for n in list_names(self.spark, f"{self.root}/{folder}") if not n.startswith(".")]
+        return {int(n): read_text(self.spark, f"{self.root}/{folder}/{n}").strip() for n in names}
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if path_exists(self.spark, self._marker(batch_id)):
             return
         path = f"{self.root}/log/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(path)
         write_text(self.spark, self._marker(batch_id), path)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self._compact(batch_id)
+
+    def _compact(self, batch_id: int) -> None:
+        base = f"{self.root}/base/upto-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        self.latest().withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(base)
+        write_text(self.spark, f"{self.root}/_bases/{batch_id:012d}", base)
 
     def latest(self) -> DataFrame | None:
-        names = [n for n in list_names(self.spark, f"{self.root}/_batches") if not n.startswith(".")]
-        if not names:
+        batches = self._committed("_batches")
+        if not batches:
             return None
-        paths = [read_text(self.spark, f"{self.root}/_batches/{n}").strip() for n in names]
+        bases = self._committed("_bases")
+        upto = max(bases) if bases else -1
+        paths = ([bases[upto]] if bases else []) + [p for b, p in sorted(batches.items()) if b > upto]
         log = self.spark.read.parquet(*paths)
         values = [c for c in log.columns if c not in self.keys and c != "_batch"]
         return (

@@ -194,3 +194,14 @@ def test_stream_pharma_daily_restart(spark, tables, event_parts, tmp_path):
 
 def test_schemas_are_declared():
     assert [f.name for f in schemas.WEB_EVENTS.fields] == schemas.EVENT_COLUMNS
+
+
+def test_key_log_compaction(spark, tmp_path):
+    from audiencelens.streaming.rollups import _KeyedRollup
+
+    sink = _KeyedRollup(spark, str(tmp_path / "keys"), ["k"], lambda t: t, compact_every=2)
+    for b, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]):
+        sink(spark.createDataFrame(rows, "k string, v bigint"), b)
+    sink(spark.createDataFrame([("a", 99)], "k string, v bigint"), 3)  # a replay changes nothing
+    got = sorted(tuple(r) for r in sink.result("k string, v bigint").collect())
+    assert got == [("a", 5), ("b", 4), ("c", 3)]
