@@ -3,7 +3,6 @@ same files, whose row order pyarrow preserves."""
 
 import os
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
