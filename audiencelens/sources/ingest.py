@@ -104,7 +104,8 @@ def _read_event_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 class EventStore:
-    """The stored events table: one row per event id, partitioned by extract."""
+    """The stored events table: one row per event id, stored per extract and,
+    within it, per date of the view."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -121,11 +122,19 @@ class EventStore:
         return [n for n in list_names(self.spark, f"{self.root}/_loaded") if not n.startswith(".")]
 
     def read(self, extract_ids: Sequence[str] | None = None) -> DataFrame:
+        """The stored events (of the given extracts); date filters on
+        ``timestamp`` can prune the date folders through ``dt``."""
         ids = self.loaded() if extract_ids is None else list(extract_ids)
         if not ids:
             return self.spark.createDataFrame([], schemas.WEB_EVENTS)
         paths = [self._data(x) for x in ids]
-        return self.spark.read.schema(schemas.WEB_EVENTS).parquet(*paths)
+        dated = T.StructType(list(schemas.WEB_EVENTS.fields) + [T.StructField("dt", T.DateType())])
+        rows = self.spark.read.schema(dated)
+        out = None
+        for p in paths:
+            part = rows.option("basePath", p).parquet(p)
+            out = part if out is None else out.unionByName(part)
+        return out.select(*schemas.EVENT_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
         path = f"{self.root}/quarantine"
@@ -156,7 +165,8 @@ class EventStore:
             # the marker is ever read, so a stopped attempt leaves no trace.
             attempt = uuid.uuid4().hex[:12]
             data = f"{self.root}/data/extract={xid}/attempt={attempt}"
-            fresh.write.parquet(data)
+            # Stored by date, so jobs reading a date range prune the rest.
+            fresh.withColumn("dt", F.to_date("timestamp")).write.partitionBy("dt").parquet(data)
             bad.write.parquet(f"{self.root}/quarantine/extract={xid}-{attempt}")
             write_text(self.spark, self._marker(xid), f"{data}\n{path}")
             done.add(xid)
