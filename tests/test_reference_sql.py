@@ -59,3 +59,14 @@ def test_matches_reference_sql(spark, duck, folder, name):
                 assert x == pytest.approx(y, rel=1e-9, abs=1e-12), (name, a, b)
             else:
                 assert x == y, (name, a, b)
+
+
+def test_visitor_summary_for_a_target_list(spark, duck, folder):
+    cohort = "cohort AS (SELECT * FROM flagged WHERE exclude = 0)"
+    listed = ("cohort AS (SELECT * FROM flagged WHERE npi_number IN (SELECT npi_number FROM target_npis "
+              "WHERE list_name = 'oncology_targets' AND npi_number IS NOT NULL))")
+    sql = SQL["visitor_summary_extract"]
+    assert cohort in sql
+    want = duck.execute(sql.replace(cohort, listed)).fetchall()
+    got = jobs.visitor_summary_extract(spark, folder, list_name="oncology_targets").collect()
+    assert _rows(got) == _rows(want)
