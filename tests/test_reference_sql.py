@@ -70,3 +70,15 @@ def test_visitor_summary_for_a_target_list(spark, duck, folder):
     want = duck.execute(sql.replace(cohort, listed)).fetchall()
     got = jobs.visitor_summary_extract(spark, folder, list_name="oncology_targets").collect()
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("name", ["select_cohort", "cohort_event_extract"])
+def test_list_cohorts(spark, duck, folder, name):
+    default = "WHERE f.exclude = 0"
+    listed = ("WHERE f.npi_number IN (SELECT npi_number FROM target_npis "
+              "WHERE list_name = 'cardio_q3' AND npi_number IS NOT NULL)")
+    sql = SQL[name]
+    assert default in sql
+    want = duck.execute(sql.replace(default, listed)).fetchall()
+    got = _job(name)(spark, folder, list_name="cardio_q3").collect()
+    assert _rows(got) == _rows(want)
