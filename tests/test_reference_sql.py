@@ -82,3 +82,14 @@ def test_list_cohorts(spark, duck, folder, name):
     want = duck.execute(sql.replace(default, listed)).fetchall()
     got = _job(name)(spark, folder, list_name="cardio_q3").collect()
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("name", ["reach_by_site_extract", "reach_by_firm_extract"])
+def test_all_time_reach(spark, duck, folder, name):
+    monthly = "month(timestamp) AS month"
+    sql = SQL[name]
+    assert monthly in sql
+    want = duck.execute(sql.replace(monthly, "NULL::INTEGER AS month")).fetchall()
+    got = _job(name)(spark, folder, monthly=False).collect()
+    assert all(r.month is None for r in got)
+    assert _rows(got) == _rows(want)
