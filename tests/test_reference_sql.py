@@ -93,3 +93,11 @@ def test_all_time_reach(spark, duck, folder, name):
     got = _job(name)(spark, folder, monthly=False).collect()
     assert all(r.month is None for r in got)
     assert _rows(got) == _rows(want)
+
+
+def test_weekly_device_trend(spark, duck, folder):
+    sql = SQL["device_trend"]
+    assert "month(c.timestamp) AS period" in sql
+    want = duck.execute(sql.replace("month(c.timestamp) AS period", "weekofyear(c.timestamp) AS period")).fetchall()
+    got = _job("device_trend")(spark, folder, grain="week").collect()
+    assert _rows(got) == _rows(want)
