@@ -237,3 +237,18 @@ def test_site_share_by_root(spark):
     rows = share.site_auth_share_by_root(cat.categorize_events(ev, tax), visitors).collect()
     got = sorted((r.stripped_url, r.authorized_visits, r.total_visits) for r in rows)
     assert got == [("drug", 0, 1), ("drug/hcp", 1, 1)]
+
+
+def test_monthly_share_by_year(spark):
+    tax = _taxonomy(spark, [dict(url_category_id=5, url="drug.com", site_category="Pharma")])
+    daily = spark.createDataFrame(
+        [(5, dt.date(2017, 3, 1), "drug.com", "drug", "", "", "", "", 1, 2, 2, 4, 0.25),
+         (5, dt.date(2018, 3, 1), "drug.com", "drug", "", "", "", "", 3, 3, 1, 4, 0.75)],
+        "url_category_id bigint, dt date, url string, stripped_url string, site_sub_category string, "
+        "disease_category string, disease string, pharma_firm string, authorized_visits bigint, "
+        "identified_visits bigint, unk_sessions bigint, total_visits bigint, pct_authorized double",
+    )
+    merged = share.monthly_auth_share(daily, tax).collect()
+    assert [(r.month, r.authorized_visits, r.total_visits) for r in merged] == [(3, 4, 8)]
+    split = sorted((r.year, r.authorized_visits) for r in share.monthly_auth_share(daily, tax, by_year=True).collect())
+    assert split == [(2017, 1), (2018, 3)]
