@@ -252,3 +252,16 @@ def test_monthly_share_by_year(spark):
     assert [(r.month, r.authorized_visits, r.total_visits) for r in merged] == [(3, 4, 8)]
     split = sorted((r.year, r.authorized_visits) for r in share.monthly_auth_share(daily, tax, by_year=True).collect())
     assert split == [(2017, 1), (2018, 3)]
+
+
+def test_peer_benchmark_scope(spark):
+    sites = _sites(spark, [
+        ("s1", "Onc", "cancer", 1, 10), ("s2", "Onc", "lung cancer", 1, 10), ("s3", "Onc", "x", 1, 10),
+        ("t1", "Derm", "skin cancer", 5, 10), ("t2", "Derm", "y", 5, 10), ("t3", "Derm", "z", 5, 10),
+    ])
+    every = {(r.url, r.name): r.number_of_sites for r in share.peer_benchmark(sites).collect()
+             if r.level == "disease"}
+    within = {(r.url, r.name): r.number_of_sites
+              for r in share.peer_benchmark(sites, scope="category").collect() if r.level == "disease"}
+    assert every[("s1", "cancer")] == 3
+    assert ("s1", "cancer") not in within
