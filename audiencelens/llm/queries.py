@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import packing, token_files
+from audiencelens.llm import decontamination, licenses, neighbors, packing, personal_data, quality, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,47 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = token_files.write_token_files(table(spark, folder, "documents"))
     found = token_files.read_token_files(spark, path)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has personal data, and of which kinds."""
+    spans = F.col("found")
+    of = lambda *kinds: F.filter(spans, lambda s: s.kind.isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    base = of(*personal_data.BASE_KINDS)
+    return (
+        table(spark, folder, "documents")
+        .select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+        .select("doc_id", *counts, F.sha2(personal_data.listed(base), 256).alias("base_sha256"),
+                personal_data.listed(spans).alias("spans"))
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors to every hundredth embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbors.nearest_neighbors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality, learning from two thirds of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    trees = quality.fit_quality(docs, labels.where(_remainder(3) != 1))
+    scored = docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), quality.quality_score(F.col("text"), trees).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents repeat, and where."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    found = decontamination.benchmark_overlaps(F.col("text"), benchmark)
+    return docs.select("doc_id", found.alias("found")).where(F.size("found") > 0).select("doc_id", F.inline("found"))
