@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-
-from audiencelens.llm.words import mixed, slices, text_bytes, words
+from audiencelens.llm.words import mixed, place_factors, slices, text_bytes, words
 from audiencelens.runtime import dense_ordinal
 
 # 1: the word counts; 0: it may differ.
@@ -35,8 +34,9 @@ def _seeds(hashes: np.ndarray, first: np.ndarray, mask: str) -> tuple[np.ndarray
     room = np.repeat(first[1:], np.diff(first)) - np.arange(len(hashes))
     at = np.flatnonzero(room >= SPAN)
     out = np.full(len(at), int(mask, 2), np.uint64)
+    factors = place_factors(SPAN)
     for k in (k for k, use in enumerate(mask) if use == "1"):
-        out += hashes[at + k] * np.uint64((2 * k + 3) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+        out += hashes[at + k] * factors[k]
     return mixed(out), at
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import decontamination, licenses, neighbors, packing, personal_data, quality, token_files
+from audiencelens.llm import decontamination, licenses, neighbors, packing, personal_data, quality, similar, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     found = decontamination.benchmark_overlaps(F.col("text"), benchmark)
     return docs.select("doc_id", found.alias("found")).where(F.size("found") > 0).select("doc_id", F.inline("found"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85% of their four-word shingles."""
+    return similar.similar_groups(table(spark, folder, "documents"), size=4, percent=85)

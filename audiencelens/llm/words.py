@@ -28,6 +28,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def place_factors(count: int) -> np.ndarray:
+    """Odd factors by which hashes of words in a row are weighted by place."""
+    return mixed(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def _byte_values() -> np.ndarray:
     values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_POWER))
     values[65:91] = values[97:123]
@@ -115,8 +120,9 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(found.first)
     out = np.zeros(len(found.hash), np.uint64)
     padded = np.concatenate([found.hash, np.zeros(size, np.uint64)])
+    factors = place_factors(size)
     for k in range(size):
-        out += padded[k : k + len(out)] * np.uint64((2 * k + 3) * _POWER & 0xFFFFFFFFFFFFFFFF)
+        out += padded[k : k + len(out)] * factors[k]
     keep = np.ones(len(out), bool)
     tails = np.minimum(counts, size - 1)
     last = found.first[1:]
@@ -125,8 +131,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < size))
     for t in short:
         a, b = found.first[t], found.first[t + 1]
-        scale = (2 * np.arange(b - a, dtype=np.uint64) + np.uint64(3)) * np.uint64(_POWER)
-        out[a] = (found.hash[a:b] * scale).sum(dtype=np.uint64) + np.uint64(b - a)
+        out[a] = (found.hash[a:b] * factors[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
         keep[a] = True
     kept = np.concatenate([[0], np.cumsum(keep)])
     return mixed(out[keep]), kept[found.first]
