@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import decontamination, licenses, neighbors, packing, personal_data, quality, similar, token_files
+from audiencelens.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    neighbors,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    similar,
+    token_files,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +85,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85% of their four-word shingles."""
     return similar.similar_groups(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 100 bytes or more that occur earlier in the corpus."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a language model of four fifths of them."""
+    docs = table(spark, folder, "documents")
+    scored = language_model.score_texts(docs, docs.where(_remainder(5) != 1))
+    return scored.select("doc_id", (_remainder(5) == 1).alias("held_out"), *scored.columns[1:])

@@ -43,7 +43,7 @@ _BYTES = _byte_values()
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the multiplier and of its inverse, kept between calls."""
     if len(_powers["up"]) <= n:
         size = max(n + 1, 1 << 16)
@@ -107,7 +107,7 @@ def words(data: np.ndarray, offsets: np.ndarray, end_marks: bool = False) -> Wor
         begins[marks] = True
         ends[marks - 1] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _power_tables(n)
+    up, down = power_tables(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTES[data] * up[:n], out=sums[1:])
     hashes = mixed((sums[end] - sums[start]) * down[start])
