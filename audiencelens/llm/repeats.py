@@ -21,7 +21,7 @@ from audiencelens.llm.words import mixed, power_tables, slices, text_bytes
 
 LENGTH = 100
 GRAM = 32
-BUCKET_BYTES = 1 << 19
+BUCKET_BYTES = 1 << 20
 SUFFIX_BATCH = 1 << 16
 
 _ANCHOR = np.dtype([("gram", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("windows", "<i2")])
@@ -75,7 +75,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _dealt(batches: Iterator[pa.RecordBatch], buckets: int):
     for batch in batches:
-        for part in slices(batch, "text", 16 << 20):
+        for part in slices(batch, "text"):
             found, text = anchors(*text_bytes(part["text"]))
             found["doc"] = part["doc_id"].to_numpy()[text]
             bucket = (found["gram"] % np.uint64(buckets)).astype(np.int64)
