@@ -160,8 +160,10 @@ def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session table with visitor attributes and persona, as CSV."""
     w = Workload(spark, tables_dir)
     attrs = w.visitors.select("dg_id", "npi_number", "primary_specialty", "primary_specialty_group")
+    built = w.materialized(w.sessions)
+    persona = personas.assign_personas(personas.use_case_mix(built), w.visitors).select("dg_id", "persona")
     rows = (
-        w.sessions.join(w.personas.select("dg_id", "persona"), on="dg_id", how="inner")
+        built.join(persona, on="dg_id", how="inner")
         .join(attrs, on="dg_id", how="inner")
         .select(
             "session_id", "timestamp", "dg_id", "npi_number", "primary_specialty",
@@ -244,7 +246,7 @@ def visitor_summary_extract(spark: SparkSession, tables_dir: str,
 def cohort_overview(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """One-row summary of a cohort's visitor summary."""
     w = Workload(spark, tables_dir)
-    return cohorts.cohort_overview(w.visitor_summary(list_name))
+    return cohorts.cohort_overview(w.visitor_summary(list_name, with_personas=False))
 
 
 def specialty_frequency(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
@@ -272,7 +274,8 @@ def visitor_interest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_event_extract(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """Categorized page views of a cohort with visitor attributes, as CSV."""
     w = Workload(spark, tables_dir)
-    return _export(spark, "cohort_events", cohorts.cohort_event_extract(w.categorized, w.cohort(list_name)))
+    cohort = w.cohort(list_name)
+    return _export(spark, "cohort_events", cohorts.cohort_event_extract(w.events_of(cohort), cohort))
 
 
 def target_list_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,7 +477,7 @@ def describe_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last date of the clean events and the date 90 days in."""
-    return profiling.date_range(Workload(spark, tables_dir).clean_events)
+    return profiling.date_range(Workload(spark, tables_dir).clean_views)
 
 
 def approx_describe_column(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,4 +495,6 @@ def lookup_rows(spark: SparkSession, tables_dir: str, dg_id: str | None = None)
             .orderBy(F.desc("n"), "dg_id").limit(1).first()
         )
         dg_id = top.dg_id if top else ""
-    return profiling.lookup_rows(w.tagged, dg_id)
+    # Filtered first: the scan then reads one visitor's views.
+    clean = cleaning.drop_bot_events(w.tables.web_events.filter(F.col("dg_id") == dg_id), w.visitors)
+    return profiling.lookup_rows(sessions.tag_use_cases(cat.categorize_events(clean, w.tables.url_categories)), dg_id)

@@ -462,8 +462,11 @@ WHERE piece <> ''
         f"max(CASE WHEN quarter = '{x}' THEN band END) AS frequency_category_{x}" for x in ("q1", "q2", "q3"))
     q["frequency_by_month"] = _with(DAYS, f"SELECT dg_id, {month_cols} FROM days GROUP BY dg_id")
 
-    summary = PERSONAS + FLAGGED + f""",
-cohort AS (SELECT * FROM flagged WHERE exclude = 0),
+    # Personas come from the cohort's own sessions.
+    own_personas = PERSONAS.removeprefix(CATEGORIZED).replace(
+        "FROM categorized WHERE", "FROM categorized WHERE dg_id IN (SELECT dg_id FROM cohort) AND")
+    summary = CATEGORIZED + FLAGGED + """,
+cohort AS (SELECT * FROM flagged WHERE exclude = 0)""" + own_personas + f""",
 cev AS (SELECT * FROM clean WHERE dg_id IN (SELECT dg_id FROM cohort)),
 cdays AS (SELECT DISTINCT dg_id, CAST(timestamp AS DATE) AS dt FROM cev WHERE timestamp IS NOT NULL),
 end_date AS (SELECT max(CAST(timestamp AS DATE)) AS e FROM clean),

@@ -27,8 +27,12 @@ from audiencelens.streaming import rollups
 
 
 def table_fingerprint(df: DataFrame) -> str:
-    """Order-independent content hash of a table (row count and hash sum)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Order-independent content hash of a table (row count and hash sum).
+
+    The hash passes over nulls, so each column's null flag goes with it; else a
+    value moved to an empty column beside it would go unseen.
+    """
+    h = F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).first()
     return f"{row.n}:{row.s}"
 

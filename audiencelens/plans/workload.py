@@ -22,6 +22,7 @@ from audiencelens.functions import labels as L
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import cleaning, cohorts, personas, sessions, share
 from audiencelens.operators.reach import specialty_universe_load
+from audiencelens.runtime import bounded_broadcast
 from audiencelens.sources.anonymous import anonymous_daily
 from audiencelens.sources.tables import Tables
 from audiencelens.sources.taxonomy import explode_diseases
@@ -55,26 +56,10 @@ class Workload:
     def categorized(self) -> DataFrame:
         return cat.categorize_events(self.clean_events, self.tables.url_categories)
 
-    @cached_property
-    def narrow_scan(self) -> bool:
-        """True when the page-view files have fewer input splits than the
-        session has cores (a few large files or row groups)."""
-        from audiencelens.sources.tables import input_splits
-
-        return input_splits(self.tables.web_events) < self.spark.sparkContext.defaultParallelism
-
     @cached_property
     def categorized_views(self) -> DataFrame:
-        """Categorized views with repeated deliveries kept (see module doc).
-
-        Matching is the heaviest per-row work of the jobs; when the scan has
-        fewer splits than cores, one round-robin repartition before it lets
-        every core take part (a large input has many splits and skips it).
-        """
-        views = self.clean_views
-        if self.narrow_scan:
-            views = views.repartition(self.spark.sparkContext.defaultParallelism)
-        return cat.categorize_events(views, self.tables.url_categories)
+        """Categorized views with repeated deliveries kept (see module doc)."""
+        return cat.categorize_events(self.clean_views, self.tables.url_categories)
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -170,13 +155,29 @@ class Workload:
         storage_root(self.spark)
         return df.checkpoint(eager=True)
 
+    def events_of(self, ids: DataFrame) -> DataFrame:
+        """Clean categorized events of the given visitors, who are picked out
+        before repeats are removed and URLs are matched."""
+        own = self.tables.web_events.join(bounded_broadcast(ids.select("dg_id")), on="dg_id", how="left_semi")
+        clean = cleaning.drop_bot_events(own.select(*self.tables.web_events.columns), self.visitors)
+        return cat.categorize_events(clean, self.tables.url_categories)
+
+    def personas_of(self, cohort: DataFrame) -> DataFrame:
+        """Personas from the cohort's own sessions: views of a shared session by
+        someone else don't count."""
+        own = self.clean_views.join(bounded_broadcast(cohort.select("dg_id")), on="dg_id", how="left_semi")
+        tagged = sessions.tag_use_cases(cat.categorize_events(own.select(*self.clean_views.columns), self.tables.url_categories))
+        firsts = sessions.aggregate_sessions(tagged, self.visitors, self.cuts, self.last_quarter)
+        return personas.assign_personas(personas.use_case_mix(firsts), self.visitors)
+
     def visitor_summary(self, list_name: str | None = None, with_personas: bool = True) -> DataFrame:
+        cohort = self.cohort(list_name)
         return cohorts.visitor_summary(
-            self.cohort(list_name),
+            cohort,
             self.clean_views,
             self.end_date,
             self.months,
-            self.personas if with_personas else None,
+            self.personas_of(cohort) if with_personas else None,
             self.cuts,
             self.last_quarter,
         )

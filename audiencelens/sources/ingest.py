@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 
 from audiencelens import schemas
 from audiencelens.runtime import dense_ordinal
-from audiencelens.sources.store import VersionedTable, list_names, path_exists, read_text, write_text
+from audiencelens.sources.store import VersionedTable, list_names, read_text, write_text
+
+
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def extract_id(path: str) -> str:
@@ -58,12 +61,8 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,
 def _typed_events(text: DataFrame) -> DataFrame:
     """Cast text columns of an event extract; record why a row fails."""
     ts_text = F.col("timestamp")
-    ts = F.coalesce(
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
+    # Cast without a time zone, so no session zone moves or drops a time.
+    ts = F.when(ts_text.rlike(TIMESTAMP_TEXT), ts_text.try_cast("timestamp_ntz"))
     eid = F.col("event_id").try_cast("long")
     reason = F.when(eid.isNull(), F.lit("null_event_id")).when(
         ts_text.isNotNull() & ts.isNull(), F.lit("unparseable_timestamp")
@@ -72,7 +71,7 @@ def _typed_events(text: DataFrame) -> DataFrame:
         eid.alias("event_id"),
         "dg_id",
         "session_id",
-        ts.cast("timestamp_ntz").alias("timestamp"),
+        ts.alias("timestamp"),
         "url",
         "host",
         "fragment",
@@ -82,15 +81,16 @@ def _typed_events(text: DataFrame) -> DataFrame:
     )
 
 
-def _read_event_extract(spark: SparkSession, path: str) -> DataFrame:
+def _read_event_extract(spark: SparkSession, path: str, first_id: Callable[[], int]) -> DataFrame:
     if path.endswith(".csv") or path.endswith(".csv.gz"):
-        text = read_csv_extract(spark, path, schemas.WEB_EVENTS, "event_id")
+        # A written row index isn't an event id: it starts anew in each extract.
+        text = read_csv_extract(spark, path, schemas.WEB_EVENTS, "_row_index")
         if text.filter(F.col("event_id").isNotNull()).limit(1).count() == 0:
-            # Extract without ids: number rows in file order.
+            # Extract without ids: number rows in file order, after all stored ids.
             text = dense_ordinal(
                 text.withColumn("_file_order", F.monotonically_increasing_id()),
                 ["_file_order"], "_ordinal",
-            ).withColumn("event_id", F.col("_ordinal").cast("string")).drop(
+            ).withColumn("event_id", (F.col("_ordinal") + first_id()).cast("string")).drop(
                 "_ordinal", "_file_order"
             )
         return _typed_events(text)
@@ -121,24 +121,31 @@ class EventStore:
     def loaded(self) -> list[str]:
         return [n for n in list_names(self.spark, f"{self.root}/_loaded") if not n.startswith(".")]
 
-    def read(self, extract_ids: Sequence[str] | None = None) -> DataFrame:
-        """The stored events (of the given extracts); date filters on
-        ``timestamp`` can prune the date folders through ``dt``."""
+    def read(self, extract_ids: Sequence[str] | None = None, first_date: str | None = None,
+             last_date: str | None = None) -> DataFrame:
+        """The stored events (of the given extracts), in one scan. With a first
+        or last date, only the folders of those dates are read."""
         ids = self.loaded() if extract_ids is None else list(extract_ids)
         if not ids:
             return self.spark.createDataFrame([], schemas.WEB_EVENTS)
         paths = [self._data(x) for x in ids]
         dated = T.StructType(list(schemas.WEB_EVENTS.fields) + [T.StructField("dt", T.DateType())])
-        rows = self.spark.read.schema(dated)
-        out = None
-        for p in paths:
-            part = rows.option("basePath", p).parquet(p)
-            out = part if out is None else out.unionByName(part)
+        out = self.spark.read.schema(dated).option("basePath", f"{self.root}/data").parquet(*paths)
+        if first_date is not None:
+            out = out.filter(F.col("dt") >= F.lit(first_date).cast("date"))
+        if last_date is not None:
+            out = out.filter(F.col("dt") <= F.lit(last_date).cast("date"))
         return out.select(*schemas.EVENT_COLUMNS)
 
+    def _next_id(self) -> int:
+        """The number after the largest stored event id."""
+        largest = self.read().agg(F.max("event_id")).first()[0]
+        return 0 if largest is None else largest + 1
+
     def quarantine(self) -> DataFrame | None:
-        path = f"{self.root}/quarantine"
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        """Rows that the loaded extracts had but the table doesn't take."""
+        markers = [read_text(self.spark, self._marker(x)).splitlines() for x in self.loaded()]
+        return self.spark.read.parquet(*[m[2] for m in markers]) if markers else None
 
     def ingest(self, extracts: Sequence[str]) -> list[str]:
         """Load each extract not yet loaded; return the ids loaded now."""
@@ -148,7 +155,7 @@ class EventStore:
             xid = extract_id(path)
             if xid in done:
                 continue
-            rows = _read_event_extract(self.spark, path)
+            rows = _read_event_extract(self.spark, path, self._next_id)
             good = rows.filter(F.col("_reason").isNull()).select(*schemas.EVENT_COLUMNS)
             bad = rows.filter(F.col("_reason").isNotNull()).select(
                 F.col("_raw_event_id").alias("event_id"),
@@ -166,9 +173,12 @@ class EventStore:
             attempt = uuid.uuid4().hex[:12]
             data = f"{self.root}/data/extract={xid}/attempt={attempt}"
             # Stored by date, so jobs reading a date range prune the rest.
-            fresh.withColumn("dt", F.to_date("timestamp")).write.partitionBy("dt").parquet(data)
-            bad.write.parquet(f"{self.root}/quarantine/extract={xid}-{attempt}")
-            write_text(self.spark, self._marker(xid), f"{data}\n{path}")
+            # Rebalanced first, so a date is a few large files, not one per task.
+            dated = fresh.withColumn("dt", F.to_date("timestamp")).hint("rebalance", "dt")
+            dated.write.partitionBy("dt").parquet(data)
+            refused = f"{self.root}/quarantine/extract={xid}-{attempt}"
+            bad.write.parquet(refused)
+            write_text(self.spark, self._marker(xid), f"{data}\n{path}\n{refused}")
             done.add(xid)
             new.append(xid)
         return new
@@ -184,9 +194,17 @@ def ingest_events(spark: SparkSession, store_root: str, extracts: Sequence[str])
 def _read_visitor_extract(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv") or path.endswith(".csv.gz"):
         text = read_csv_extract(spark, path, schemas.VISITORS, "visitor_id", {"suspected_bot": "N"})
-        return text.select(
-            *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.VISITORS.fields]
-        )
+        typed, unread = [], []
+        for f in schemas.VISITORS.fields:
+            raw = F.col(f.name)
+            if f.dataType != T.StringType():
+                # Whole-number columns with gaps are often written as 1960.0.
+                raw = F.regexp_replace(F.trim(raw), r"\.0+$", "")
+            value = raw.try_cast(f.dataType)
+            typed.append(value.alias(f.name))
+            unread.append(F.when(F.col(f.name).isNotNull() & (raw != "") & value.isNull(),
+                                 F.concat(F.lit(f"unparseable_{f.name}: "), F.col(f.name))))
+        return text.select(*typed, F.coalesce(*unread).alias("_unread"))
     df = spark.read.parquet(path)
     cols = []
     for f in schemas.VISITORS.fields:
@@ -197,15 +215,16 @@ def _read_visitor_extract(spark: SparkSession, path: str) -> DataFrame:
             cols.append(F.lit("N").alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, F.lit(None).cast("string").alias("_unread"))
 
 
 def upsert_visitors(spark: SparkSession, store_root: str, extracts: Sequence[str]) -> DataFrame:
     """Merge visitor extracts, in delivery order, into the stored visitors.
 
     For a key in several extracts the whole row of the latest one wins; keys
-    absent from a later extract stay. Rows without a key, or whose key is
-    listed twice within one extract, go to quarantine. Each snapshot records
+    absent from a later extract stay. Rows without a key, whose key is listed
+    twice within one extract, or with a number that can't be read, go to
+    quarantine. Each snapshot records
     the extracts it absorbed, so a rerun applies nothing twice.
     """
     table = VersionedTable(spark, f"{store_root.rstrip('/')}/visitors")
@@ -221,7 +240,7 @@ def upsert_visitors(spark: SparkSession, store_root: str, extracts: Sequence[str
         marked = rows.join(counts, on="dg_id", how="left")
         reason = F.when(F.col("dg_id").isNull(), F.lit("null_dg_id")).when(
             F.col("_n") > 1, F.lit("repeated_dg_id")
-        )
+        ).otherwise(F.col("_unread"))
         marked = marked.withColumn("reason", reason)
         good = marked.filter(F.col("reason").isNull()).select(*schemas.VISITOR_COLUMNS)
         bad = marked.filter(F.col("reason").isNotNull()).select(*schemas.VISITOR_COLUMNS, "reason")

@@ -8,14 +8,13 @@ from audiencelens import schemas
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def input_splits(df: DataFrame) -> int:
-    """Number of input splits of a plain file scan (file listing only)."""
-    return df.rdd.getNumPartitions()
+    """Read one Parquet table ``<tables_dir>/<name>.parquet`` with its declared
+    schema. A file that lacks a declared column raises ValueError."""
+    schema, path = schemas.TABLES[name], f"{tables_dir.rstrip('/')}/{name}.parquet"
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:
@@ -51,7 +50,8 @@ class Tables:
 
     @property
     def taxonomy_revision(self) -> DataFrame:
-        return self._read("taxonomy_revision")
+        """A revision as received: its columns go by position, not by name."""
+        return self.spark.read.parquet(f"{self.tables_dir.rstrip('/')}/taxonomy_revision.parquet")
 
     @property
     def unknown_traffic(self) -> DataFrame:
@@ -71,7 +71,7 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
     """Load raw CSV extracts into the four typed input tables.
 
     Headers are trimmed; an unnamed first column (a written row index) names
-    the visitor and event ids; events without ids are numbered in file order;
+    the visitor ids; events without ids are numbered in file order;
     a missing ``suspected_bot`` column means ``N``; taxonomy rows, whose
     disease fields may hold quoted newlines, are numbered in file order.
     Several event extracts are appended, repeats kept (cleaning removes
@@ -86,7 +86,7 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
     paths = [events_paths] if isinstance(events_paths, str) else list(events_paths)
     text = None
     for i, p in enumerate(paths):
-        part = read_csv_extract(spark, p, schemas.WEB_EVENTS, "event_id").select(
+        part = read_csv_extract(spark, p, schemas.WEB_EVENTS, "_row_index").select(
             "*", F.lit(i).alias("_extract"), F.monotonically_increasing_id().alias("_file_order")
         )
         text = part if text is None else text.unionByName(part)
@@ -98,7 +98,7 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
     events = _typed_events(text.drop("_extract", "_file_order", "_ordinal")).filter(
         F.col("_reason").isNull()
     ).select(*schemas.EVENT_COLUMNS)
-    visitors = _read_visitor_extract(spark, visitors_path)
+    visitors = _read_visitor_extract(spark, visitors_path).drop("_unread")
     devices = read_csv_extract(spark, devices_path, schemas.DEVICES, "_row_index")
     tax_text = read_csv_extract(spark, taxonomy_path, schemas.URL_CATEGORIES, "_row_index")
     numbered = dense_ordinal(

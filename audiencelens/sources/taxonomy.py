@@ -33,15 +33,18 @@ def explode_diseases(url_categories: DataFrame) -> DataFrame:
 def taxonomy_refresh(revision: DataFrame, url_categories: DataFrame) -> DataFrame:
     """The new taxonomy from a revision file.
 
-    Columns are taken by position (the trailing comments column is dropped),
+    Columns are taken by position (the trailing comments column is dropped); a
+    revision of fewer than seven columns raises ValueError. In it,
     rows without a site are dropped, and each site's firm is carried over
     from old rows with exactly the same url (k old rows give k new rows).
     Rows are numbered from 0 in revision order, repeats kept in sequence.
     """
     names = ["dt_first_view", "url", "site_category", "site_sub_category",
              "disease_category", "disease", "sub_disease"]
+    if len(revision.columns) < len(names):
+        raise ValueError(f"a taxonomy revision has 7 columns or more, not {len(revision.columns)}")
     renamed = revision.select(
-        *[F.col(f"`{c}`").alias(n) for c, n in zip(revision.columns[:7], names)],
+        *[F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(revision.columns[:7], names)],
         F.monotonically_increasing_id().alias("_rev_order"),
     ).filter(F.col("url").isNotNull())
     firms = url_categories.select(

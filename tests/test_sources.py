@@ -1,9 +1,10 @@
 """Loading raw CSV extracts (all files here are made up for the test)."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from audiencelens.operators.reach import specialty_universe_load
-from audiencelens.sources.tables import load_csv_tables
+from audiencelens.sources.tables import load_csv_tables, read_table
 from audiencelens.sources.universe import read_universe_report
 
 
@@ -50,3 +51,9 @@ def test_universe_report(spark, tmp_path):
            for r in specialty_universe_load(rows).collect()}
     assert got == {("Physician", "Oncology"): (15, 120), ("NP", "Primary Care"): (1, None)}
     assert rows.filter(F.col("practitioner_type") == "Practitioner Type").count() == 0
+
+
+def test_missing_column_raises(spark, tmp_path):
+    spark.range(1).selectExpr("id AS event_id").write.parquet(str(tmp_path / "web_events.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read_table(spark, str(tmp_path), "web_events")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from audiencelens import schemas
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import cleaning, share, trends
-from audiencelens.plans.stored import upsert_categorized_events
-from audiencelens.sources.ingest import ingest_events, upsert_visitors
+from audiencelens.plans.stored import table_fingerprint, upsert_categorized_events
+from audiencelens.sources.ingest import EventStore, ingest_events, upsert_visitors
+from audiencelens.schemas import TABLES
 from audiencelens.sources.tables import Tables
+from audiencelens.sources.taxonomy import taxonomy_refresh
 from audiencelens.streaming import rollups
 
 
@@ -74,6 +76,56 @@ def test_csv_event_extract_with_padded_header_and_bad_rows(spark, tmp_path):
     assert [r.reason for r in q.collect()] == ["unparseable_timestamp"]
 
 
+def test_extracts_without_ids_are_all_kept(spark, tmp_path):
+    # Made-up extracts: no event ids, the second one with a written row index.
+    head = "dg_id,session_id,timestamp,url,host,fragment,machine_fingerprint\n"
+    (tmp_path / "a.csv").write_text(head + "a,s,2017-03-01 10:00:00,x.com,x.com,,f\na,s,2017-03-01 10:01:00,x.com,x.com,,f\n")
+    (tmp_path / "b.csv").write_text("," + head + "".join(f"{i},b,t,2017-03-0{i + 2} 10:00:00,y.com,y.com,,f\n" for i in range(3)))
+    store, paths = str(tmp_path / "events"), [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    for _ in range(2):
+        got = ingest_events(spark, store, paths)
+        assert sorted((r.event_id, r.dg_id) for r in got.collect()) == [(0, "a"), (1, "a"), (2, "b"), (3, "b"), (4, "b")]
+    events = EventStore(spark, store)
+    assert events.quarantine().count() == 0
+    assert events.read(first_date="2017-03-02", last_date="2017-03-03").count() == 2
+
+
+def test_timestamps_do_not_depend_on_the_session_zone(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("event_id,dg_id,timestamp\n1,a,2017-03-12 02:30:00\n2,a,2017-03-12T02:30:00.5\n3,a,noon\n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = ingest_events(spark, str(tmp_path / "events"), [str(tmp_path / "a.csv")])
+        assert sorted(r[0] for r in got.select(F.col("timestamp").cast("string")).collect()) == [
+            "2017-03-12 02:30:00", "2017-03-12 02:30:00.5"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_written_with_a_decimal_point(spark, tmp_path):
+    # Made-up visitors; the second one's NPI is no number.
+    (tmp_path / "v.csv").write_text(",dg_id,npi_number,birth_year\n0,a,1538163264.0,1960.0\n1,b,12x,\n2,c,,\n")
+    store = str(tmp_path / "visitors")
+    got = {r.dg_id: (r.npi_number, r.birth_year) for r in upsert_visitors(spark, store, [str(tmp_path / "v.csv")]).collect()}
+    assert got == {"a": (1538163264, 1960), "c": (None, None)}
+    assert [r.reason for r in spark.read.parquet(store + "/quarantine").collect()] == ["unparseable_npi_number: 12x"]
+
+
+def test_fingerprint_sees_a_value_move_to_the_next_column(spark):
+    a, b = (spark.createDataFrame([row], "x string, y string") for row in (("v", None), (None, "v")))
+    assert table_fingerprint(a) != table_fingerprint(b)
+
+
+def test_revision_columns_go_by_position(spark):
+    old = spark.createDataFrame([], TABLES["url_categories"])
+    row = ("2017-01-01", "x.com", "Pharma", None, None, None, None, "note")
+    columns = ["seen", "page", "kind", "sub", "area", "disease", "detail", "notes"]
+    new = taxonomy_refresh(spark.createDataFrame([row], ", ".join(f"{c} string" for c in columns)), old)
+    assert [(r.url, r.site_category) for r in new.collect()] == [("x.com", "Pharma")]
+    with pytest.raises(ValueError, match="7 columns"):
+        taxonomy_refresh(spark.createDataFrame([("x.com",)], "site string"), old)
+
+
 def test_visitor_upsert(spark, tables, tmp_path):
     store = str(tmp_path / "visitors")
     v = tables.visitors
