@@ -113,12 +113,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a folder of token files: doc_id, start (ids of all
     documents before it), n_tokens, and ids (little-endian unsigned 32-bit)."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shards = (
-        spark.read.schema(_MANIFEST)
-        .parquet(f"file://{folder}/manifest")
-        .withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-        .repartition(F.col("part"))
-    )
+    manifest = spark.read.schema(_MANIFEST).parquet(f"file://{folder}/manifest")
+    based = manifest.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
+    # The manifest is tiny, so only a stated number keeps its shards in tasks of their own.
+    shards = based.repartition(max(1, manifest.count()))
     return shards.mapInArrow(
         lambda batches: _read_shards(batches, folder), "doc_id long, start long, n_tokens long, ids binary"
     )
