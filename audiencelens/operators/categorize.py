@@ -7,8 +7,8 @@ both have the same first path segment. All matching candidates are kept, or
 every candidate when none matches, and an event with no candidate keeps one
 row with null labels. No event is lost, and some appear several times.
 
-The taxonomy is grouped into one array of candidates per root. When that
-table is proven small it is broadcast, so events are matched inside one
+The taxonomy is grouped into one array of candidates per root. When the
+taxonomy is proven small it is broadcast, so events are matched inside one
 narrow stage with no shuffle of the fact table; otherwise events are salted
 by event id and joined by (root, salt), which spreads popular roots over
 many tasks.
@@ -92,7 +92,7 @@ def categorize_events(
     brands: Sequence[str] = HCP_BRANDS,
     ambiguous: str = "all",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int | None = None,
+    salt_buckets: int = 16,
 ) -> DataFrame:
     """Attach taxonomy labels to each event (see module docstring).
 
@@ -107,13 +107,11 @@ def categorize_events(
     keyed = with_url_keys(events, "url", brands).withColumn(
         "_e_seg", first_segment("clean_url")
     )
-    if fits_broadcast(cands, max_broadcast_rows):
+    if fits_broadcast(url_categories, max_broadcast_rows):
         joined = keyed.join(F.broadcast(cands), on="stripped_url", how="left")
     else:
-        spark = events.sparkSession
-        n = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted = keyed.withColumn("_salt", F.pmod(F.xxhash64("event_id"), F.lit(n)))
-        spread = cands.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        salted = keyed.withColumn("_salt", F.pmod(F.xxhash64("event_id"), F.lit(salt_buckets)))
+        spread = cands.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         joined = salted.join(spread, on=["stripped_url", "_salt"], how="left").drop("_salt")
 
     e_clean, e_seg = F.col("clean_url"), F.col("_e_seg")

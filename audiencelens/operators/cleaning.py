@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audiencelens.functions.urls import clean_url
-from audiencelens.runtime import bounded_broadcast
+from audiencelens.runtime import DEFAULT_BROADCAST_ROWS, fits_broadcast
 
 
 def bot_ids(visitors: DataFrame) -> DataFrame:
-    """Distinct ``dg_id`` of visitors flagged exactly ``Y`` as suspected bots."""
+    """``dg_id`` of visitors flagged exactly ``Y`` as suspected bots.
+
+    Read straight from the table, not deduplicated: only then can Spark split a
+    busy visitor's views when the list is too long to broadcast.
+    """
+    return visitors.filter((F.col("suspected_bot") == "Y") & F.col("dg_id").isNotNull()).select("dg_id")
+
+
+def drop_bot_views(web_events: DataFrame, visitors: DataFrame,
+                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Page views without those of bots, repeated deliveries kept.
+
+    Products that count distinct things or pick a first row by event id give
+    the same result on repeated exact copies, so they read this table and
+    skip the dedupe shuffle; only products that count rows need
+    :func:`drop_bot_events`. Events of visitors missing from ``visitors`` stay.
+    """
+    bots = bot_ids(visitors)
+    if fits_broadcast(bots, max_rows):
+        return web_events.join(F.broadcast(bots), on="dg_id", how="left_anti").select(web_events.columns)
+    # Views without a visitor get a key each, else one task would take them all.
+    key = F.coalesce(F.col("dg_id"), F.concat(F.lit("no visitor "), F.col("event_id").cast("string")))
     return (
-        visitors.filter(F.col("suspected_bot") == "Y")
-        .select("dg_id")
-        .filter(F.col("dg_id").isNotNull())
-        .distinct()
+        web_events.withColumn("_key", key)
+        .join(bots.select(F.col("dg_id").alias("_key")), on="_key", how="left_anti")
+        .select(web_events.columns)
     )
 
 
@@ -26,23 +46,9 @@ def drop_bot_events(web_events: DataFrame, visitors: DataFrame) -> DataFrame:
     Repeated deliveries of a view are exact copies, so keeping any one of them
     is exact. The dedupe is an aggregation on ``event_id`` combined map-side,
     so even a view delivered a huge number of times reaches the shuffle as
-    one row per task. Events of visitors missing from ``visitors`` stay.
-    """
-    events = web_events.dropDuplicates(["event_id"])
-    bots = bounded_broadcast(bot_ids(visitors))
-    return events.join(bots, on="dg_id", how="left_anti").select(web_events.columns)
-
-
-def drop_bot_views(web_events: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Page views without those of bots, repeated deliveries kept.
-
-    Products that count distinct things or pick a first row by event id give
-    the same result on repeated exact copies, so they read this table and
-    skip the dedupe shuffle; only products that count rows need
-    :func:`drop_bot_events`.
+    one row per task.
     """
-    bots = bounded_broadcast(bot_ids(visitors))
-    return web_events.join(bots, on="dg_id", how="left_anti").select(web_events.columns)
+    return drop_bot_views(web_events.dropDuplicates(["event_id"]), visitors)
 
 
 def flag_excluded_visitors(visitors: DataFrame) -> DataFrame:
@@ -62,108 +68,67 @@ def flag_excluded_visitors(visitors: DataFrame) -> DataFrame:
     return flagged.select(*visitors.columns, exclude.cast("int").alias("exclude"))
 
 
-VALIDATION_CHECKS = (
-    "repeated_event_id",
-    "null_dg_id",
-    "unlisted_dg_id",
-    "null_session_id",
-    "null_timestamp",
-    "late",
-    "null_url",
-    "empty_url",
-    "null_fingerprint",
-    "unknown_fingerprint",
-    "bot_rows",
-)
-
-
 def event_validation_report(
     web_events: DataFrame, visitors: DataFrame, devices: DataFrame
 ) -> DataFrame:
     """Count the data problems of raw page views, one row per check.
 
-    Every raw row counts, repeats included. ``late`` rows have a timestamp
-    earlier than the largest timestamp of any row with a smaller event id;
-    that running maximum uses a range-partitioned window per event-id block
-    plus the maxima of all earlier blocks, so no single task sees the table.
+    Every raw row counts, repeats included. The views are counted per visitor
+    and device first, and only those counts meet the visitors and devices.
     """
-    v = visitors.select(
-        "dg_id",
-        F.lit(1).alias("_listed"),
-        F.when(F.col("suspected_bot") == "Y", 1).alias("_bot"),
-    )
-    d = devices.select("machine_fingerprint", F.lit(1).alias("_device")).dropDuplicates(
-        ["machine_fingerprint"]
-    )
-    ev = web_events.join(v, on="dg_id", how="left").join(
-        d, on="machine_fingerprint", how="left"
-    )
-
-    # Repeats: rows beyond the first per event id.
-    per_id = web_events.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
-    repeats = per_id.agg(F.sum(F.col("n") - 1).alias("repeated_event_id"))
-
-    counts = ev.agg(
-        F.count_if(F.col("dg_id").isNull()).alias("null_dg_id"),
-        F.count_if(F.col("dg_id").isNotNull() & F.col("_listed").isNull()).alias(
-            "unlisted_dg_id"
-        ),
+    pairs = web_events.groupBy("dg_id", "machine_fingerprint").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("session_id").isNull()).alias("null_session_id"),
         F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
         F.count_if(F.col("url").isNull()).alias("null_url"),
         F.count_if(F.col("url").isNotNull() & clean_url("url").isNull()).alias("empty_url"),
-        F.count_if(F.col("machine_fingerprint").isNull()).alias("null_fingerprint"),
-        F.count_if(
-            F.col("machine_fingerprint").isNotNull() & F.col("_device").isNull()
-        ).alias("unknown_fingerprint"),
-        F.count_if(F.col("_bot") == 1).alias("bot_rows"),
-    )
-    late = late_event_count(web_events)
-    stacked = [c for c in VALIDATION_CHECKS if c not in ("repeated_event_id", "late")]
-    stack_args = ", ".join(f"'{c}', `{c}`" for c in stacked)
-    rows = (
-        counts.selectExpr(f"stack({len(stacked)}, {stack_args}) as (check_name, n_rows)")
-        .unionByName(repeats.select(F.lit("repeated_event_id").alias("check_name"),
-                                    F.col("repeated_event_id").alias("n_rows")))
-        .unionByName(late.select(F.lit("late").alias("check_name"), F.col("late").alias("n_rows")))
     )
-    return rows.select(
-        "check_name", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
+    v = visitors.select("dg_id", F.lit(1).alias("_listed"), (F.col("suspected_bot") == "Y").alias("_bot"))
+    d = devices.select("machine_fingerprint", F.lit(1).alias("_device")).distinct()
+    joined = pairs.join(v, on="dg_id", how="left").join(d, on="machine_fingerprint", how="left")
+
+    def views(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")))
+
+    no_visitor, no_device = F.col("dg_id").isNull(), F.col("machine_fingerprint").isNull()
+    counts = joined.agg(
+        views(no_visitor).alias("null_dg_id"),
+        views(~no_visitor & F.col("_listed").isNull()).alias("unlisted_dg_id"),
+        views(no_device).alias("null_fingerprint"),
+        views(~no_device & F.col("_device").isNull()).alias("unknown_fingerprint"),
+        views(F.col("_bot")).alias("bot_rows"),
+        *[F.sum(c).alias(c) for c in ("null_session_id", "null_timestamp", "null_url", "empty_url")],
     )
+    return _as_checks(counts).unionByName(_as_checks(delivery_counts(web_events)))
+
+
+def _as_checks(counts: DataFrame) -> DataFrame:
+    """One row per column of a one-row table of counts."""
+    zero = F.lit(0).cast("long")
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), zero).alias("n_rows")) for c in counts.columns
+    ])).alias("_c")).select("_c.*")
 
 
-def late_event_count(web_events: DataFrame, block_size: int = 1 << 20) -> DataFrame:
-    """One-row count of rows whose timestamp is earlier than the largest
-    timestamp among rows with a smaller event id.
+def delivery_counts(web_events: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """One row: ``repeated_event_id``, the rows beyond the first of each event id,
+    and ``late``, those with a timestamp earlier than the largest one of any row
+    with a smaller event id.
 
-    Event ids are cut into fixed blocks. Within a block a window ordered by
-    event id gives the running maximum of strictly smaller ids; across blocks
-    the maximum of all earlier blocks comes from a small per-block table.
-    Each window partition holds at most one block of ids.
+    Event ids are cut into fixed blocks. A window gives the running maximum
+    within a block, a small table of blocks that of all earlier ones, so no
+    task sees more than a block of ids. Rows of one event id are exact copies.
     """
-    ev = web_events.select(
-        "event_id",
-        "timestamp",
-        F.floor(F.col("event_id") / F.lit(block_size)).alias("_block"),
+    ids = web_events.groupBy(F.floor(F.col("event_id") / F.lit(block_size)).alias("_block"), "event_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_ts")
     )
-    # Largest timestamp per event id, then per block: tiny compared to events.
-    per_id = ev.groupBy("_block", "event_id").agg(F.max("timestamp").alias("_id_max"))
-    per_block = per_id.groupBy("_block").agg(F.max("_id_max").alias("_block_max"))
+    blocks = ids.groupBy("_block").agg(F.max("_ts").alias("_max"), F.sum(F.col("_n") - 1).alias("_repeats"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior_blocks = per_block.select(
-        "_block", F.max("_block_max").over(earlier).alias("_prior_max")
-    )
-    within = Window.partitionBy("_block").orderBy("event_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    running = per_id.select(
-        "_block", "event_id", F.max("_id_max").over(within).alias("_running_max")
-    ).join(bounded_broadcast(prior_blocks), on="_block", how="left")
-    threshold = running.select(
-        "event_id",
-        F.greatest(F.col("_running_max"), F.col("_prior_max")).alias("_before_max"),
-    )
-    return (
-        ev.join(threshold, on="event_id", how="inner")
-        .agg(F.count_if(F.col("timestamp") < F.col("_before_max")).alias("late"))
+    within = Window.partitionBy("_block").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("_block", F.max("_max").over(earlier).alias("_earlier"))
+    late = (
+        ids.withColumn("_running", F.max("_ts").over(within))
+        .join(before, on="_block", how="left")
+        .agg(F.sum(F.when(F.col("_ts") < F.greatest("_running", "_earlier"), F.col("_n"))).alias("late"))
     )
+    return blocks.agg(F.sum("_repeats").alias("repeated_event_id")).crossJoin(late)

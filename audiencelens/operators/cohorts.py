@@ -2,9 +2,8 @@
 
 Frequency metrics come from one visitor-day table (distinct active dates per
 visitor), which partial aggregation keeps small even for the heaviest
-visitor; the overall, quarterly and monthly bands are all derived from it.
-The end date of the data is a scalar subquery, so it is computed once and
-never joined as a table.
+visitor; the span of the data and the overall, quarterly and monthly bands are
+all derived from it.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions import labels as L
-from audiencelens.operators.cleaning import bot_ids
 from audiencelens.runtime import bounded_broadcast
 
 VISITOR_ATTRIBUTES = (
@@ -112,6 +110,13 @@ def sample_event_visitors(clean_events: DataFrame, visitors: DataFrame, n: int,
     ).select("dg_id", "npi_number", "professional_designation", "primary_specialty")
 
 
+def listed_visitors(visitors: DataFrame, target_npis: DataFrame) -> DataFrame:
+    """Each target list with the visitors on it, as ``list_name`` and the
+    visitors' columns; a visitor on several lists has a row for each."""
+    lists = target_npis.filter(F.col("npi_number").isNotNull()).select("list_name", "npi_number").distinct()
+    return visitors.join(lists, on="npi_number", how="inner").select("list_name", *visitors.columns)
+
+
 def flag_activity(visitors: DataFrame, clean_events: DataFrame) -> DataFrame:
     """``has_event`` 1 for visitors with any clean event, else 0."""
     active = clean_events.filter(F.col("dg_id").isNotNull()).select("dg_id").distinct()
@@ -123,25 +128,11 @@ def flag_activity(visitors: DataFrame, clean_events: DataFrame) -> DataFrame:
     )
 
 
-def end_date(web_events: DataFrame, visitors: DataFrame) -> Column:
-    """Last date of all clean events, as a scalar subquery.
-
-    Repeats do not change a maximum, so only bot views are removed here and
-    the dedupe shuffle of clean events is not needed.
-    """
-    bots = bounded_broadcast(bot_ids(visitors))
+def active_days(clean_events: DataFrame) -> DataFrame:
+    """Distinct (visitor, date) pairs of dated clean events. Events without a
+    visitor count too, with a null ``dg_id``: the span of the data includes them."""
     return (
-        web_events.filter(F.col("timestamp").isNotNull())
-        .join(bots, on="dg_id", how="left_anti")
-        .select(F.max(F.to_date("timestamp")))
-        .scalar()
-    )
-
-
-def visitor_days(clean_events: DataFrame) -> DataFrame:
-    """Distinct (visitor, date) pairs of dated clean events."""
-    return (
-        clean_events.filter(F.col("timestamp").isNotNull() & F.col("dg_id").isNotNull())
+        clean_events.filter(F.col("timestamp").isNotNull())
         .select("dg_id", F.to_date("timestamp").alias("dt"))
         .distinct()
     )
@@ -222,20 +213,6 @@ def frequency_by_month(days: DataFrame, months: Sequence[tuple[int, int]]) -> Da
     return wide.select("dg_id", *[L.frequency_band_count(F.col(c)).alias(c) for c in names])
 
 
-def data_months(web_events: DataFrame, visitors: DataFrame) -> list[tuple[int, int]]:
-    """Months spanned by the dated clean events (one small driver-side row)."""
-    bots = bounded_broadcast(bot_ids(visitors))
-    row = (
-        web_events.filter(F.col("timestamp").isNotNull())
-        .join(bots, on="dg_id", how="left_anti")
-        .agg(F.min(F.to_date("timestamp")).alias("lo"), F.max(F.to_date("timestamp")).alias("hi"))
-        .first()
-    )
-    if row is None or row.lo is None:
-        return []
-    return month_span(row.lo, row.hi)
-
-
 def urls_per_session(clean_events: DataFrame) -> DataFrame:
     """Mean number of distinct raw URLs over each visitor's sessions."""
     per_session = (
@@ -290,33 +267,31 @@ def session_depth(events: DataFrame) -> DataFrame:
     )
 
 
-def visitor_summary(cohort: DataFrame, clean_events: DataFrame, end: Column,
+def visitor_summary(cohort: DataFrame, days: DataFrame, clean_events: DataFrame, end: Column,
                     months: Sequence[tuple[int, int]], personas: DataFrame | None,
                     cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER) -> DataFrame:
     """One row per cohort visitor: attributes, activity, frequency overall,
     per quarter and per month, URLs per session and persona.
 
-    Events are restricted to the cohort before any aggregation; the
-    frequency bands come from one aggregation of the visitor-day table and
-    activity and depth from one per-session aggregation. Inactive visitors
-    keep null metrics.
+    ``days`` are the active days of :func:`active_days`. Everything is one row
+    per visitor before it is joined to the cohort. Inactive visitors keep null
+    metrics. A cohort may have a ``list_name``: then it has a row for each
+    list of a visitor, and so do the personas.
     """
-    ids = cohort.select("dg_id")
-    events = clean_events.join(bounded_broadcast(ids), on="dg_id", how="left_semi")
-    bands = visitor_day_bands(visitor_days(events), end, months, cuts, last)
-    depth = session_depth(events)
+    keys = [c for c in ("list_name", "dg_id") if c in cohort.columns]
     out = (
-        cohort.select(*VISITOR_ATTRIBUTES)
-        .join(depth, on="dg_id", how="left")
-        .join(bands, on="dg_id", how="left")
+        cohort.select(*keys[:-1], *VISITOR_ATTRIBUTES)
+        .join(session_depth(clean_events), on="dg_id", how="left")
+        .join(visitor_day_bands(days, end, months, cuts, last), on="dg_id", how="left")
     )
     persona_col = F.lit(None).cast("string")
     if personas is not None:
-        out = out.join(personas.select("dg_id", "persona"), on="dg_id", how="left")
+        out = out.join(personas.select(*keys, "persona"), on=keys, how="left")
         persona_col = F.col("persona")
     qcols = [f"frequency_category_{q}" for q in L.quarter_labels(cuts, last)]
     mcols = month_column_names(months)
     return out.select(
+        *keys[:-1],
         *VISITOR_ATTRIBUTES,
         F.coalesce(F.col("has_event"), F.lit(0)).cast("int").alias("has_event"),
         "sessions_per_month",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from audiencelens.functions import labels as L
 SQRT3_HALF = math.sqrt(3.0) / 2.0
 
 
-def use_case_mix(sessions: DataFrame) -> DataFrame:
+def use_case_mix(sessions: DataFrame, keys: Sequence[str] = ("dg_id",)) -> DataFrame:
     """Per visitor: sessions by use case and the three shares of their sum.
 
     Visitors with no pharma, publication or social session have no row. The
@@ -21,7 +21,7 @@ def use_case_mix(sessions: DataFrame) -> DataFrame:
     sessions is combined map-side before the shuffle on ``dg_id``.
     """
     uc = F.col("use_case")
-    counts = sessions.groupBy("dg_id").agg(
+    counts = sessions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if(uc == L.USE_PHARMA).alias("pharma"),
         F.count_if(uc == L.USE_PUBLICATIONS).alias("publications"),
@@ -32,7 +32,7 @@ def use_case_mix(sessions: DataFrame) -> DataFrame:
         counts.withColumn("total_3d", total)
         .filter(F.col("total_3d") > 0)
         .select(
-            "dg_id",
+            *keys,
             "total_sessions",
             "pharma",
             "publications",
@@ -65,6 +65,12 @@ def assign_personas(mix: DataFrame, visitors: DataFrame) -> DataFrame:
     )
 
 
+def persona_labels(mix: DataFrame) -> DataFrame:
+    """The keys of a use-case mix with the persona of each."""
+    keys = mix.columns[: mix.columns.index("total_sessions")]
+    return mix.select(*keys, L.persona(F.col("pharma"), F.col("publications"), F.col("social")).alias("persona"))
+
+
 def persona_bounds(personas: DataFrame) -> DataFrame:
     """Smallest share of each kind among the visitors of each persona."""
     return personas.groupBy("persona").agg(

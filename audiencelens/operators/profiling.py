@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audiencelens.runtime import dense_ordinal, rank_within
 
@@ -157,7 +158,7 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
     """
     vals = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
     ranked = dense_ordinal(vals, [F.col("x")], "_pos")
-    n = vals.select(F.count(F.lit(1))).scalar()
+    n = ranked.select(F.count(F.lit(1))).scalar()
     picks = []
     for q in (0.25, 0.5, 0.75):
         pos = F.lit(q) * (n - 1)
@@ -172,7 +173,7 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
         lo_v = F.max(F.when(F.col("_pos") == lo_pos, F.col("x")))
         hi_v = F.max(F.when(F.col("_pos") == hi_pos, F.col("x")))
         quart[q] = near.select(lo_v + (hi_v - lo_v) * (pos - lo_pos)).scalar()
-    return _moments(vals).select(
+    return _moments(ranked).select(
         "n", "mean", "std", "min_value",
         quart[0.25].alias("p25"), quart[0.5].alias("p50"), quart[0.75].alias("p75"),
         "max_value",
@@ -220,3 +221,31 @@ def lookup_text(df: DataFrame, column: str, text: str, exact: bool = True) -> Da
     """Rows whose raw ``column`` equals (or contains) ``text``, case-sensitive."""
     cond = F.col(column) == text if exact else F.col(column).contains(text)
     return df.filter(cond)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column of a table: rows, values, the most frequent text (ties to
+    the smallest) and the smallest, mean and largest number."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
+
+    def part(column: str, stat) -> Column:
+        return (stat(column) if column in numbers else F.lit(None)).cast("double")
+
+    stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n_values"), part(c, F.min).alias("min_value"),
+                 part(c, F.avg).alias("mean_value"), part(c, F.max).alias("max_value")).alias(f"_{i}")
+        for i, c in enumerate(df.columns)
+    ])
+    columns = stats.select(F.col("_rows").alias("n_rows"), F.explode(F.array(*stats.columns[1:])).alias("_c"))
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts
+    ])).alias("_v")) if texts else df.sparkSession.createDataFrame([], "_v struct<column_name string, value string>")
+    counted = values.filter(F.col("_v.value").isNotNull()).groupBy("_v.column_name", "_v.value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    top = counted.groupBy("column_name").agg(F.min(F.struct((-F.col("n")).alias("n"), "value")).alias("_t"))
+    return columns.select("n_rows", "_c.*").join(top, on="column_name", how="left").select(
+        "column_name", "n_rows", "n_values", F.col("_t.value").alias("top_value"), (-F.col("_t.n")).alias("top_rows"),
+        "min_value", "mean_value", "max_value",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencelens.runtime import bounded_broadcast, join_null_safe
+from audiencelens.runtime import bounded_broadcast
 
 PHARMA = "Pharma"
 
@@ -63,9 +63,9 @@ def _universe_join(counts: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def site_npis(categorized: DataFrame, visitors: DataFrame, monthly: bool = True) -> DataFrame:
-    """Distinct NPIs per (site url, specialty group, month)."""
-    rows = _with_npis(_pharma_visits(categorized, monthly), visitors)
-    return rows.filter(F.col("npi_number").isNotNull()).groupBy(
+    """Distinct NPIs per (site url, specialty group, month); 0 where no visitor
+    of the group has one."""
+    return _with_npis(_pharma_visits(categorized, monthly), visitors).groupBy(
         "category_url", "primary_specialty_group", "month"
     ).agg(F.count_distinct("npi_number").alias("npis"))
 
@@ -99,7 +99,7 @@ def reach_by_firm(categorized: DataFrame, visitors: DataFrame, universe: DataFra
     rows = _with_npis(
         _pharma_visits(categorized, monthly).filter(F.col("pharma_firm").isNotNull()), visitors
     )
-    counts = rows.filter(F.col("npi_number").isNotNull()).groupBy(
+    counts = rows.groupBy(
         "pharma_firm", "primary_specialty_group", "month"
     ).agg(F.count_distinct("npi_number").alias("npis"))
     out = _universe_join(counts, universe)
@@ -111,27 +111,16 @@ def reach_by_firm(categorized: DataFrame, visitors: DataFrame, universe: DataFra
 
 
 def approx_reach_by_site(categorized: DataFrame, visitors: DataFrame, url_categories: DataFrame,
-                         rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
+                         log_size: int = 15) -> DataFrame:
     """Approximate distinct NPIs per pharma taxonomy row, group and month.
 
-    Each group keeps a HyperLogLog++ sketch merged map-side, so no
-    (group, NPI) pairs cross the network for large groups. Groups whose
-    estimate is below ``exact_below`` are recounted exactly from their own
-    rows, which are few by definition, so small counts carry no sketch error.
+    Each group has a sketch merged map-side, so no (group, NPI) pairs cross the
+    network. Sketches of up to some thousand NPIs list them and are exact; larger
+    ones have ``2 ** log_size`` slots and an error of about half a per cent.
     """
-    keys = ["category_url", "primary_specialty_group", "month"]
-    rows = _with_npis(_pharma_visits(categorized, True), visitors).filter(
-        F.col("npi_number").isNotNull()
-    )
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("npi_number", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        join_null_safe(rows, small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("npi_number").alias("_exact"))
-    )
-    counts = join_null_safe(est, exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).alias("approx_npis")
+    rows = _with_npis(_pharma_visits(categorized, True), visitors).filter(F.col("npi_number").isNotNull())
+    counts = rows.groupBy("category_url", "primary_specialty_group", "month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("npi_number", log_size)).alias("approx_npis")
     )
     tax = bounded_broadcast(
         url_categories.select("url_category_id", F.col("url").alias("category_url"))
@@ -155,3 +144,39 @@ def firm_audience_personas(categorized: DataFrame, personas: DataFrame) -> DataF
     return per.join(sizes, on="pharma_firm", how="inner").select(
         "pharma_firm", "persona", "visitors", (F.col("visitors") / F.col("_size")).alias("share")
     )
+
+
+def firm_overlap(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
+    """For each two pharma firms, the practitioners whom both reach.
+
+    Practitioners who see the same set of firms are counted together before
+    pairs are formed, so pairs grow with the sets of firms, not with people.
+    """
+    seen = (
+        categorized.filter((F.col("site_category") == PHARMA) & F.col("pharma_firm").isNotNull()
+                           & F.col("dg_id").isNotNull())
+        .select("pharma_firm", "dg_id")
+        .distinct()
+    )
+    people = visitors.filter(F.col("npi_number").isNotNull()).select("dg_id", "npi_number")
+    sets = (
+        seen.join(people, on="dg_id", how="inner")
+        .groupBy("npi_number")
+        .agg(F.sort_array(F.collect_set("pharma_firm")).alias("firms"))
+        .groupBy("firms")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    sizes = sets.select(F.explode("firms").alias("firm"), "_n").groupBy("firm").agg(F.sum("_n").alias("npis"))
+    pairs = (
+        sets.select("firms", F.explode("firms").alias("firm_a"), "_n")
+        .select("firm_a", F.explode("firms").alias("firm_b"), "_n")
+        .filter(F.col("firm_a") < F.col("firm_b"))
+        .groupBy("firm_a", "firm_b")
+        .agg(F.sum("_n").alias("npis_both"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("firm").alias(f"firm_{side}"), F.col("npis").alias(f"npis_{side}")), on=f"firm_{side}")
+    return pairs.select(
+        "firm_a", "firm_b", "npis_a", "npis_b", "npis_both",
+        (F.col("npis_both") / F.col("npis_a")).alias("share_a"), (F.col("npis_both") / F.col("npis_b")).alias("share_b"),
+    )

@@ -392,7 +392,8 @@ def peer_benchmark_monthly(monthly: DataFrame, bridges: DataFrame, min_sites: in
     sizes = bridges.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("num_sites")).filter(
         F.col("num_sites") >= min_sites
     )
-    bearing = bridges.select("url_category_id", "kind", "label").distinct().join(
+    # A site listed twice under a label counts twice in the label's sums.
+    bearing = bridges.select("url_category_id", "kind", "label").join(
         sizes.select("kind", "label"), on=["kind", "label"], how="left_semi"
     )
     pooled = rows.select("url_category_id", "month", "authorized_visits", "total_visits").join(
@@ -403,7 +404,7 @@ def peer_benchmark_monthly(monthly: DataFrame, bridges: DataFrame, min_sites: in
     ).join(sizes, on=["kind", "label"], how="inner")
     sites = rows.select("url_category_id", F.col("url").alias("pharma_site"), "pharma_firm").distinct()
     peer_rows = (
-        sites.join(bearing, on="url_category_id", how="inner")
+        sites.join(bearing.distinct(), on="url_category_id", how="inner")
         .join(pooled, on=["kind", "label"], how="inner")
         .select(
             "url_category_id", F.col("kind").alias("level"), "label", "month", "pharma_site",

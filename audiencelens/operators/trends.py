@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audiencelens.functions import labels as L
+from audiencelens.operators.categorize import categorize_events
 from audiencelens.operators.sessions import first_row_order
+from audiencelens.runtime import dense_ordinal
 
 
 def firm_session_credits(categorized: DataFrame) -> DataFrame:
@@ -61,17 +63,19 @@ def sessions_by_time_slot(clean_events: DataFrame) -> DataFrame:
     return slots.groupBy("slot_kind", "slot").agg(F.count_distinct("session_id").alias("sessions"))
 
 
-def _with_device(clean_events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Events joined to their device; a fingerprint listed twice with the
-    same attributes counts once."""
+def _with_device(counts: DataFrame, devices: DataFrame) -> DataFrame:
+    """Aggregated views joined to their device; a fingerprint listed twice with
+    the same attributes counts once."""
     dev = devices.dropDuplicates(["machine_fingerprint"])
-    return clean_events.join(dev, on="machine_fingerprint", how="inner")
+    return counts.join(dev, on="machine_fingerprint", how="inner")
 
 
 def platform_breakdown(clean_events: DataFrame, devices: DataFrame) -> DataFrame:
     """Page views and distinct visitors per device platform."""
-    return _with_device(clean_events, devices).groupBy("platform").agg(
-        F.count(F.lit(1)).alias("page_views"), F.count_distinct("dg_id").alias("visitors")
+    known = clean_events.filter(F.col("machine_fingerprint").isNotNull())
+    per_pair = known.groupBy("machine_fingerprint", "dg_id").agg(F.count(F.lit(1)).alias("_n"))
+    return _with_device(per_pair, devices).groupBy("platform").agg(
+        F.sum("_n").alias("page_views"), F.count_distinct("dg_id").alias("visitors")
     )
 
 
@@ -84,11 +88,15 @@ def device_trend(clean_events: DataFrame, devices: DataFrame, grain: str = "mont
         period = F.weekofyear("timestamp")
     else:
         raise ValueError("grain must be 'month' or 'week'")
-    ev = _with_device(
-        clean_events.filter(F.col("timestamp").isNotNull() & F.col("dg_id").isNotNull()), devices
-    ).filter(F.col("mobile").isNotNull())
-    per_visitor = ev.groupBy("mobile", period.alias("period"), "dg_id").agg(
-        F.count_distinct("session_id").alias("_sessions")
+    dated = clean_events.filter(
+        F.col("timestamp").isNotNull() & F.col("dg_id").isNotNull() & F.col("machine_fingerprint").isNotNull()
+    )
+    sessions = dated.select("machine_fingerprint", period.alias("period"), "dg_id", "session_id").distinct()
+    per_visitor = (
+        _with_device(sessions, devices)
+        .filter(F.col("mobile").isNotNull())
+        .groupBy("mobile", "period", "dg_id")
+        .agg(F.count_distinct("session_id").alias("_sessions"))
     )
     return per_visitor.groupBy("mobile", "period").agg(
         F.count(F.lit(1)).alias("visitors"), F.avg("_sessions").alias("mean_sessions")
@@ -111,16 +119,17 @@ def top_hosts(clean_events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.row_number().over(w).alias("rank"), "host", "sessions")
 
 
-def approx_top_hosts(clean_events: DataFrame, k: int = 10, rsd: float = 0.005) -> DataFrame:
+def approx_top_hosts(clean_events: DataFrame, k: int = 10, log_size: int = 15) -> DataFrame:
     """Top hosts by an approximate distinct count of sessions.
 
-    ``approx_count_distinct`` keeps one HyperLogLog++ sketch per host, merged
+    Each host has a sketch that starts as a short list and grows to
+    ``2 ** log_size`` slots (an error of about half a per cent). Sketches merge
     map-side, so no (host, session) pairs are shuffled.
     """
     est = (
         clean_events.filter(F.col("host").isNotNull() & F.col("session_id").isNotNull())
         .groupBy("host")
-        .agg(F.approx_count_distinct("session_id", rsd).alias("sessions"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", log_size)).alias("sessions"))
     )
     ranked = est.orderBy(F.desc("sessions"), F.asc("host")).limit(k)
     w = Window.orderBy(F.desc("sessions"), F.asc("host"))
@@ -152,9 +161,14 @@ def content_breakdown(tagged: DataFrame, visitors: DataFrame) -> DataFrame:
 
     Each row is exploded into its five (breakdown, label1, label2) keys and
     counted with one distinct aggregation; null labels become empty text.
+    Each visitor's views are reduced to distinct labels before the join.
     """
     spec = visitors.select("dg_id", "primary_specialty")
-    rows = tagged.filter(F.col("session_id").isNotNull()).join(spec, on="dg_id", how="inner")
+    seen = tagged.filter(F.col("session_id").isNotNull() & F.col("dg_id").isNotNull()).select(
+        "dg_id", "session_id", "site_category", "site_sub_category", "disease_category", "use_case"
+    ).distinct()
+    rows = seen.join(spec, on="dg_id", how="inner")
+
     def e(c):
         return F.coalesce(F.col(c), F.lit(""))
 
@@ -178,3 +192,46 @@ def content_breakdown(tagged: DataFrame, visitors: DataFrame) -> DataFrame:
     return exploded.select("_k.*", "session_id").groupBy("breakdown", "label1", "label2").agg(
         F.count_distinct("session_id").alias("sessions")
     )
+
+
+def traffic_sources(clean_views: DataFrame, url_categories: DataFrame) -> DataFrame:
+    """What visitors viewed just before they reached each pharma firm's sites.
+
+    A session's views follow each other by time, then event id. A view of a
+    firm's site is an arrival unless the view before it was of the same firm.
+    One distributed sort numbers all views, and each meets the one before it by
+    its number, so a very long session is spread over many tasks.
+    """
+    views = clean_views.filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "event_id", "dg_id", "session_id", "timestamp", "url"
+    )
+    # One row per event id: repeats are exact copies, and merge here.
+    labeled = categorize_events(views, url_categories, ambiguous="first").select(
+        "session_id", "timestamp", "event_id", "dg_id", "site_category",
+        F.when(F.col("site_category") == "Pharma", F.col("pharma_firm")).alias("firm"),
+    )
+    ordered = dense_ordinal(labeled, [F.col("session_id"), F.col("timestamp"), F.col("event_id")], "_at")
+    before = ordered.select(
+        (F.col("_at") + 1).alias("_at"), F.col("session_id").alias("_session"), F.col("firm").alias("_firm"),
+        F.coalesce("site_category", F.lit("uncategorized")).alias("_category"),
+    )
+    same_session = F.coalesce(F.col("_session") == F.col("session_id"), F.lit(False))
+    arrivals = (
+        ordered.filter(F.col("firm").isNotNull())
+        .join(before, on="_at", how="left")
+        .filter(~same_session | ~F.col("firm").eqNullSafe(F.col("_firm")))
+        .groupBy(
+            F.col("firm").alias("pharma_firm"),
+            F.when(same_session, F.col("_category")).otherwise("session start").alias("source"),
+            "session_id", "dg_id",
+        )
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per = arrivals.groupBy("pharma_firm", "source").agg(
+        F.sum("_n").alias("arrivals"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("dg_id").alias("visitors"),
+    )
+    # A firm has one row per kind of site, so its window is small.
+    total = F.sum("arrivals").over(Window.partitionBy("pharma_firm"))
+    return per.withColumn("share", F.col("arrivals") / total)

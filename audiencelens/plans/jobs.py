@@ -8,11 +8,24 @@ returned rows are those read back from the written files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelens.operators import categorize as cat
-from audiencelens.operators import cleaning, clustering, cohorts, personas, profiling, reach, sessions, share, trends
+from audiencelens.operators import (
+    cleaning,
+    clustering,
+    cohorts,
+    coverage,
+    personas,
+    profiling,
+    reach,
+    sessions,
+    share,
+    trends,
+)
 from audiencelens.plans.workload import Workload
 from audiencelens.runtime import new_run_folder
 from audiencelens.sources import anonymous
@@ -102,6 +115,24 @@ def explode_diseases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workload(spark, tables_dir).bridges
 
 
+def taxonomy_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a taxonomy revision changes, and how much traffic that concerns."""
+    w = Workload(spark, tables_dir)
+    return coverage.taxonomy_changes(w.tables.taxonomy_revision, w.tables.url_categories, w.clean_events)
+
+
+def taxonomy_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visited sites that the taxonomy lacks, with their traffic."""
+    w = Workload(spark, tables_dir)
+    return coverage.unlisted_sites(w.clean_events, w.tables.unknown_traffic, w.tables.url_categories)
+
+
+def site_lookup(spark: SparkSession, tables_dir: str, term: str = "hcp", match: str = "contains") -> DataFrame:
+    """Where a term occurs among listed, visited and anonymous sites."""
+    t = Tables(spark, tables_dir)
+    return coverage.find_sites(term, t.url_categories, t.web_events, t.unknown_traffic, match)
+
+
 # Sessions and personas -----------------------------------------------------
 
 def tag_use_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,11 +190,17 @@ def engagement_segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame
 def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session table with visitor attributes and persona, as CSV."""
     w = Workload(spark, tables_dir)
+    return _export(spark, "sessions", _session_table(w, _personas_of_sessions(w)))
+
+
+def _personas_of_sessions(w: Workload) -> DataFrame:
+    return personas.assign_personas(personas.use_case_mix(w.stored_sessions), w.visitors)
+
+
+def _session_table(w: Workload, visitor_personas: DataFrame) -> DataFrame:
     attrs = w.visitors.select("dg_id", "npi_number", "primary_specialty", "primary_specialty_group")
-    built = w.materialized(w.sessions)
-    persona = personas.assign_personas(personas.use_case_mix(built), w.visitors).select("dg_id", "persona")
-    rows = (
-        built.join(persona, on="dg_id", how="inner")
+    return (
+        w.stored_sessions.join(visitor_personas.select("dg_id", "persona"), on="dg_id", how="inner")
         .join(attrs, on="dg_id", how="inner")
         .select(
             "session_id", "timestamp", "dg_id", "npi_number", "primary_specialty",
@@ -171,7 +208,30 @@ def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
             "disease", "pharma_firm", "use_case", "page_views", "persona",
         )
     )
-    return _export(spark, "sessions", rows)
+
+
+def session_use_case_report(spark: SparkSession, tables_dir: str, scheme: str = "branded") -> DataFrame:
+    """What sessions are for under each scheme, mixed visits shown as such. The
+    session table, with its first row's use case under ``scheme``, is written as CSV."""
+    w = Workload(spark, tables_dir)
+    rows = w.materialized(sessions.sessions_with_use_cases(w.tagged, w.visitors))
+    finer = sessions.tag_use_cases(rows.drop("use_case")).withColumn("use_case", F.col(sessions.SCHEMES[scheme]))
+    _export(spark, "sessions_by_use_case", finer.drop("use_case_four", "use_case_branded", *sessions.SCHEMES))
+    return sessions.use_case_report(rows)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four dashboard extracts in one run, and profile all their columns."""
+    w = Workload(spark, tables_dir)
+    visitor_personas = w.materialized(_personas_of_sessions(w))
+    written = {
+        "visitor_summary_extract": _export(spark, "visitor_summary", w.visitor_summary()),
+        "session_extract": _export(spark, "sessions", _session_table(w, visitor_personas)),
+        "persona_extract": _export(spark, "personas", visitor_personas),
+        "monthly_auth_share_extract": _export(spark, "monthly_auth_share", w.monthly_share),
+    }
+    profiles = [profiling.column_profile(df).select(F.lit(name).alias("extract_name"), "*") for name, df in written.items()]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def use_case_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,20 +239,25 @@ def use_case_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts)
 
 
+def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vectors, computed once for jobs that go over them several times."""
+    w = Workload(spark, tables_dir)
+    return w.materialized(clustering.use_case_vectors(w.session_firsts))
+
+
 def cluster_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three k-means behavior clusters of heavy visitors."""
-    return clustering.cluster_visitors(clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts))
+    return clustering.cluster_visitors(_vectors(spark, tables_dir))
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, mean sessions and example members per behavior cluster."""
-    vectors = clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts)
-    return clustering.cluster_profile(clustering.cluster_visitors(vectors))
+    return clustering.cluster_profile(clustering.cluster_visitors(_vectors(spark, tables_dir)))
 
 
 def project_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First two principal components of the heavy visitors' count vectors."""
-    return clustering.project_pca(clustering.use_case_vectors(Workload(spark, tables_dir).session_firsts))
+    return clustering.project_pca(_vectors(spark, tables_dir))
 
 
 # Cohorts and visitor benchmarks --------------------------------------------
@@ -243,6 +308,11 @@ def visitor_summary_extract(spark: SparkSession, tables_dir: str,
     return _export(spark, "visitor_summary", w.visitor_summary(list_name))
 
 
+def visitor_summary_by_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor summary of every target list at once, written as CSV."""
+    return _export(spark, "visitor_summary_by_list", Workload(spark, tables_dir).visitor_summary_by_list())
+
+
 def cohort_overview(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """One-row summary of a cohort's visitor summary."""
     w = Workload(spark, tables_dir)
@@ -383,6 +453,12 @@ def firm_audience_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.firm_audience_personas(w.categorized_views, w.personas)
 
 
+def firm_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practitioners whom both of two pharma firms reach."""
+    w = Workload(spark, tables_dir)
+    return reach.firm_overlap(w.categorized_views, w.visitors)
+
+
 # Trends and profiling ------------------------------------------------------
 
 def firm_sessions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,6 +472,12 @@ def firm_sessions_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.firm_sessions_quarterly(w.categorized_views, w.cuts, w.last_quarter)
 
 
+def pharma_traffic_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What visitors viewed just before they reached each pharma firm's sites."""
+    w = Workload(spark, tables_dir)
+    return trends.traffic_sources(w.clean_views, w.tables.url_categories)
+
+
 def sessions_by_time_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sessions per hour of day and per weekday."""
     return trends.sessions_by_time_slot(Workload(spark, tables_dir).clean_views)
@@ -467,12 +549,13 @@ def volume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Histogram of sessions per visitor of the persona table."""
-    return profiling.histogram(Workload(spark, tables_dir).personas, "total_sessions", bins)
+    w = Workload(spark, tables_dir)
+    return profiling.histogram(w.materialized(w.use_case_mix.select("total_sessions")), "total_sessions", bins)
 
 
 def describe_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of sessions per visitor of the persona table."""
-    return profiling.describe_column(Workload(spark, tables_dir).personas, "total_sessions")
+    return profiling.describe_column(Workload(spark, tables_dir).use_case_mix, "total_sessions")
 
 
 def describe_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,15 +14,17 @@ table, the most expensive step of a job.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencelens.functions import labels as L
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import cleaning, cohorts, personas, sessions, share
 from audiencelens.operators.reach import specialty_universe_load
-from audiencelens.runtime import bounded_broadcast
+from audiencelens.runtime import bounded_broadcast, fits_broadcast, storage_root
 from audiencelens.sources.anonymous import anonymous_daily
 from audiencelens.sources.tables import Tables
 from audiencelens.sources.taxonomy import explode_diseases
@@ -69,6 +71,11 @@ class Workload:
     def sessions(self) -> DataFrame:
         return sessions.aggregate_sessions(self.tagged, self.visitors, self.cuts, self.last_quarter)
 
+    @cached_property
+    def stored_sessions(self) -> DataFrame:
+        """The sessions, computed once for jobs that go over them several times."""
+        return self.materialized(self.sessions)
+
     @cached_property
     def session_firsts(self) -> DataFrame:
         """Sessions with their first row's labels, from the views with copies
@@ -87,22 +94,33 @@ class Workload:
         return personas.assign_personas(self.use_case_mix, self.visitors)
 
     @cached_property
-    def end_date(self):
-        return cohorts.end_date(self.tables.web_events, self.visitors)
+    def active_days(self) -> DataFrame:
+        """Every visitor's active days, computed once: one narrow read of the
+        page views gives the span of the data and all frequency bands."""
+        return self.materialized(cohorts.active_days(self.clean_views))
 
     @cached_property
+    def span(self) -> tuple[dt.date | None, dt.date | None]:
+        """First and last date of all clean events."""
+        row = self.active_days.agg(F.min("dt"), F.max("dt")).first()
+        return row[0], row[1]
+
+    @property
+    def end_date(self) -> Column:
+        return F.lit(self.span[1]).cast("date")
+
+    @property
     def months(self) -> list[tuple[int, int]]:
-        return cohorts.data_months(self.tables.web_events, self.visitors)
+        return [] if self.span[0] is None else cohorts.month_span(*self.span)
 
-    @cached_property
-    def listed_clean_views(self) -> DataFrame:
-        """Clean views of visitors that have a visitors row."""
-        ids = self.visitors.select("dg_id")
-        return self.clean_views.join(ids, on="dg_id", how="left_semi")
+    def _listed(self, per_visitor: DataFrame) -> DataFrame:
+        """Rows of visitors that have a visitors row. For tables that are
+        aggregated by visitor already, so that a busy one is a few rows."""
+        return per_visitor.join(self.visitors.select("dg_id"), on="dg_id", how="left_semi")
 
     @cached_property
     def visitor_days(self) -> DataFrame:
-        return cohorts.visitor_days(self.listed_clean_views)
+        return self._listed(self.active_days)
 
     @cached_property
     def visit_frequency(self) -> DataFrame:
@@ -110,7 +128,7 @@ class Workload:
 
     @cached_property
     def urls_per_session(self) -> DataFrame:
-        return cohorts.urls_per_session(self.listed_clean_views)
+        return self._listed(cohorts.urls_per_session(self.clean_views))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -150,8 +168,6 @@ class Workload:
     def materialized(self, df: DataFrame) -> DataFrame:
         """A small intermediate read by several branches of one job, computed
         once and checkpointed (reliably, in the storage root)."""
-        from audiencelens.runtime import storage_root
-
         storage_root(self.spark)
         return df.checkpoint(eager=True)
 
@@ -162,22 +178,33 @@ class Workload:
         clean = cleaning.drop_bot_events(own.select(*self.tables.web_events.columns), self.visitors)
         return cat.categorize_events(clean, self.tables.url_categories)
 
-    def personas_of(self, cohort: DataFrame) -> DataFrame:
-        """Personas from the cohort's own sessions: views of a shared session by
-        someone else don't count."""
-        own = self.clean_views.join(bounded_broadcast(cohort.select("dg_id")), on="dg_id", how="left_semi")
-        tagged = sessions.tag_use_cases(cat.categorize_events(own.select(*self.clean_views.columns), self.tables.url_categories))
-        firsts = sessions.aggregate_sessions(tagged, self.visitors, self.cuts, self.last_quarter)
-        return personas.assign_personas(personas.use_case_mix(firsts), self.visitors)
+    def views_of(self, ids: DataFrame) -> DataFrame:
+        """Clean views, narrowed to the given visitors when their ids can be
+        broadcast. For aggregates that are joined to the same visitors later."""
+        if not fits_broadcast(ids):
+            return self.clean_views
+        own = self.clean_views.join(F.broadcast(ids), on="dg_id", how="left_semi")
+        return own.select(self.clean_views.columns)
+
+    def personas_of(self, members: DataFrame, views: DataFrame) -> DataFrame:
+        """Personas from the members' own sessions: views of a shared session by
+        someone else don't count. See :func:`sessions.sessions_of` for groups."""
+        tagged = sessions.tag_use_cases(cat.categorize_events(views, self.tables.url_categories))
+        own = sessions.sessions_of(sessions.first_views(tagged), members)
+        return personas.persona_labels(personas.use_case_mix(own, members.columns))
+
+    def _summary(self, cohort: DataFrame, members: DataFrame, with_personas: bool) -> DataFrame:
+        views = self.views_of(members.select("dg_id").distinct())
+        own = self.personas_of(members, views) if with_personas else None
+        return cohorts.visitor_summary(
+            cohort, self.active_days, views, self.end_date, self.months, own, self.cuts, self.last_quarter
+        )
 
     def visitor_summary(self, list_name: str | None = None, with_personas: bool = True) -> DataFrame:
         cohort = self.cohort(list_name)
-        return cohorts.visitor_summary(
-            cohort,
-            self.clean_views,
-            self.end_date,
-            self.months,
-            self.personas_of(cohort) if with_personas else None,
-            self.cuts,
-            self.last_quarter,
-        )
+        return self._summary(cohort, cohort.select("dg_id"), with_personas)
+
+    def visitor_summary_by_list(self) -> DataFrame:
+        """The summary of every target list's visitors, in one pass."""
+        cohort = cohorts.listed_visitors(self.visitors, self.tables.target_npis)
+        return self._summary(cohort, cohort.select("list_name", "dg_id"), True)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 # Largest number of rows a dimension may have to be shipped to every task.
 # Beyond it the join falls back to a shuffle (salted where keys can be hot).
 DEFAULT_BROADCAST_ROWS = 200_000
+MAX_REMEMBERED_FILES = 100
 
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, stream state and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``. Where the session has none
-    (a local run), one is set below the SQL warehouse folder, so stored
-    tables still never land in a machine-local temporary folder.
+    It is the cluster's ``spark.checkpoint.dir``. A local session without one
+    gets a folder below the SQL warehouse; on a cluster that could be a disk of
+    one machine, so there ValueError is raised.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -25,6 +26,8 @@ def storage_root(spark: SparkSession) -> str:
         current = jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_audiencelens"
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
@@ -42,9 +45,10 @@ _SIZE_CHECKS: dict = {}
 
 def _input_signature(df: DataFrame):
     """Plan hash plus path, length and modification time of every input
-    file; None when the plan reads no files (then nothing is remembered)."""
+    file; None when the plan reads no files or too many to ask for each (then
+    nothing is remembered)."""
     files = df.inputFiles()
-    if not files:
+    if not files or len(files) > MAX_REMEMBERED_FILES:
         return None
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm

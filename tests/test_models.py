@@ -84,7 +84,7 @@ def test_approx_reach_within_bounds(spark, sf001):
     keys = ["url_category_id", "primary_specialty_group", "month"]
     exact = reach.site_npis(w.categorized, w.visitors).join(
         w.tables.url_categories.select("url_category_id", F.col("url").alias("category_url")),
-        "category_url").select(*keys, "npis")
+        "category_url").select(*keys, "npis").filter("npis > 0")
     approx = jobs.approx_reach_by_site(spark, sf001)
     rows = join_null_safe(approx, exact, keys, "left").collect()
     assert approx.count() == exact.count() == len(rows)
