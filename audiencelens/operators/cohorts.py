@@ -374,7 +374,8 @@ def favorite_category(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
         )
         parts.append(best.select("dg_id", F.lit(kind).alias("kind"), "_b.label", "_b.sessions"))
     fav = parts[0].unionByName(parts[1])
-    return fav.join(listed, on="dg_id", how="left_semi")
+    # An inner join, as Spark would move a semi join below the aggregates.
+    return fav.join(listed, on="dg_id", how="inner")
 
 
 def visitor_interest(frequency: DataFrame, depth: DataFrame, favorites: DataFrame,

@@ -249,3 +249,26 @@ def column_profile(df: DataFrame) -> DataFrame:
         "column_name", "n_rows", "n_values", F.col("_t.value").alias("top_value"), (-F.col("_t.n")).alias("top_rows"),
         "min_value", "mean_value", "max_value",
     )
+
+
+def arrivals(df: DataFrame) -> DataFrame:
+    """One row per column of a table: rows, values, distinct values and, for text,
+    the characters of all values together."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    names = F.array(*[F.lit(c) for c in df.columns])
+    values = df.select(F.explode(F.arrays_zip(
+        names.alias("column_name"), F.array(*[F.col(c).cast("string") for c in df.columns]).alias("value")
+    )).alias("_v"))
+    counted = values.groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("_n"))
+    found = F.when(F.col("value").isNotNull(), F.col("_n"))
+    per = counted.groupBy("column_name").agg(
+        F.sum("_n").alias("n_rows"), F.sum(found).alias("n_values"), F.count("value").alias("n_distinct"),
+        F.sum(found * F.length("value")).alias("_length"),
+    )
+    # A table without rows still lists its columns.
+    zero = F.lit(0).cast("long")
+    listed = df.sparkSession.createDataFrame([(c, c in texts) for c in df.columns], "column_name string, is_text boolean")
+    return listed.join(per, on="column_name", how="left").select(
+        "column_name", *[F.coalesce(c, zero).alias(c) for c in ("n_rows", "n_values", "n_distinct")],
+        F.when(F.col("is_text"), F.coalesce("_length", zero)).alias("text_length"),
+    )

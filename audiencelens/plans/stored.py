@@ -9,17 +9,25 @@ run folder below the session's storage root.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelens.operators.categorize import categorize_events
-from audiencelens.schemas import EVENT_COLUMNS
-from audiencelens.operators.cleaning import bot_ids
+from audiencelens.operators.cleaning import bot_ids, drop_bot_views
+from audiencelens.operators.profiling import arrivals
 from audiencelens.runtime import new_run_folder
-from audiencelens.sources.ingest import EventStore, ingest_events, upsert_visitors
+from audiencelens.schemas import TABLES
+from audiencelens.sources.ingest import (
+    EventStore,
+    ingest_events,
+    numbered_from_zero,
+    read_csv_extract,
+    typed_rows,
+    upsert_visitors,
+)
 from audiencelens.sources.store import VersionedTable
 from audiencelens.sources.tables import Tables
 from audiencelens.sources.taxonomy import taxonomy_refresh as refresh_taxonomy
@@ -41,12 +49,11 @@ def upsert_categorized_events(spark: SparkSession, root: str, extracts: Sequence
                               visitors: DataFrame, url_categories: DataFrame) -> DataFrame:
     """Keep the stored categorized clean events current.
 
-    New extracts are loaded into the raw event store (new event ids only).
-    When the taxonomy is unchanged, only the new events are categorized, the
-    events of newly flagged bots are removed and those of visitors no longer
-    flagged are added back; a changed taxonomy recategorizes every stored
-    event. Each run commits one snapshot atomically, so a restart resumes
-    from the last committed one and yields the table of a fresh full run.
+    New extracts are loaded into the raw event store (new event ids only), and
+    only their events are categorized and added. When the taxonomy or the
+    suspected bots have changed, all stored events are categorized anew. Each
+    run commits one snapshot atomically, so a restart resumes from the last
+    committed one and yields the table of a fresh full run.
     """
     root = root.rstrip("/")
     store = EventStore(spark, f"{root}/raw")
@@ -54,35 +61,12 @@ def upsert_categorized_events(spark: SparkSession, root: str, extracts: Sequence
     loaded = store.loaded()
     table = VersionedTable(spark, f"{root}/categorized")
     meta = table.metadata()
-    bots_now = bot_ids(visitors)
-    fingerprint = table_fingerprint(url_categories)
-
-    if not meta or meta.get("taxonomy") != fingerprint:
-        raw = store.read()
-        clean = raw.join(bots_now, on="dg_id", how="left_anti").select(*EVENT_COLUMNS)
-        result = categorize_events(clean, url_categories)
-    else:
-        prev = table.read()
-        prev_bots = spark.read.parquet(meta["bots_path"])
-        absorbed = list(meta.get("extracts", []))
-        fresh_ids = [x for x in loaded if x not in absorbed]
-        newly_flagged = bots_now.join(prev_bots, on="dg_id", how="left_anti")
-        unflagged = prev_bots.join(bots_now, on="dg_id", how="left_anti")
-        result = prev.join(newly_flagged, on="dg_id", how="left_anti").select(prev.columns)
-        if fresh_ids:
-            fresh = store.read(fresh_ids).join(bots_now, on="dg_id", how="left_anti").select(
-                *EVENT_COLUMNS
-            )
-            result = result.unionByName(categorize_events(fresh, url_categories))
-        if absorbed:
-            back = store.read(absorbed).join(unflagged, on="dg_id", how="left_semi").select(
-                *EVENT_COLUMNS
-            )
-            result = result.unionByName(categorize_events(back, url_categories))
-
-    bots_path = f"{root}/bots/{uuid.uuid4().hex[:12]}"
-    bots_now.write.parquet(bots_path)
-    table.commit(result, {"taxonomy": fingerprint, "extracts": loaded, "bots_path": bots_path})
+    rules = {"taxonomy": table_fingerprint(url_categories), "bots": table_fingerprint(bot_ids(visitors))}
+    same = rules.items() <= meta.items()
+    fresh = [x for x in loaded if x not in meta["extracts"]] if same else loaded
+    if fresh or not same:
+        clean = drop_bot_views(store.read(fresh), visitors)
+        table.commit(categorize_events(clean, url_categories), rules | {"extracts": loaded}, add=same)
     return table.read()
 
 
@@ -97,6 +81,38 @@ def replace_taxonomy(spark: SparkSession, root: str, revision: DataFrame,
     return table.read()
 
 
+# Tables that raw CSV extracts are loaded into: the column that an unnamed row
+# index stands for, and the one that is numbered from 0 when it is missing.
+RAW_TABLES = {
+    "visitors": ("visitor_id", None),
+    "web_events": ("event_id", "event_id"),
+    "devices": (None, None),
+    "url_categories": (None, "url_category_id"),
+    "unknown_traffic": (None, None),
+}
+
+
+def load_raw_extracts(spark: SparkSession, root: str, extracts: Mapping[str, str]) -> DataFrame:
+    """Load raw CSV extracts into stored tables, and report what arrived.
+
+    ``extracts`` gives the path for each table's name. Every row is stored once with
+    its declared types, or goes to quarantine with the reason. Returns one row
+    per column of each table; see :func:`profiling.arrivals`.
+    """
+    reports = []
+    for name, path in extracts.items():
+        index, numbered = RAW_TABLES[name]
+        text = read_csv_extract(spark, path, TABLES[name], index or "_row_index", {"suspected_bot": "N"})
+        rows = typed_rows(numbered_from_zero(text, numbered) if numbered else text, TABLES[name])
+        rows.filter("_reason is null").drop("_reason").write.parquet(f"{root}/{name}")
+        rows.filter("_reason is not null").select("_reason", *[f"_raw.{c}" for c in text.columns]).write.parquet(
+            f"{root}/quarantine/{name}"
+        )
+        stored = spark.read.schema(TABLES[name]).parquet(f"{root}/{name}")
+        reports.append(arrivals(stored).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Runnable jobs -------------------------------------------------------------
 
 def _events_file(tables_dir: str) -> str:

@@ -115,8 +115,9 @@ class Workload:
 
     def _listed(self, per_visitor: DataFrame) -> DataFrame:
         """Rows of visitors that have a visitors row. For tables that are
-        aggregated by visitor already, so that a busy one is a few rows."""
-        return per_visitor.join(self.visitors.select("dg_id"), on="dg_id", how="left_semi")
+        aggregated by visitor already, so that a busy one is a few rows. An inner
+        join, as Spark would move a semi join below the aggregate."""
+        return per_visitor.join(self.visitors.select("dg_id").distinct(), on="dg_id", how="inner")
 
     @cached_property
     def visitor_days(self) -> DataFrame:

@@ -58,6 +58,36 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols)
 
 
+def numbered_from_zero(text: DataFrame, column: str) -> DataFrame:
+    """Number the rows in file order where the extract lacks the column."""
+    if text.filter(F.col(column).isNotNull()).limit(1).count():
+        return text
+    placed = text.withColumn("_place", F.monotonically_increasing_id())
+    return dense_ordinal(placed, [F.col("_place")], "_ordinal").withColumn(
+        column, F.col("_ordinal").cast("string")
+    ).select(text.columns)
+
+
+def typed_rows(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns in their declared types, empty text as null. ``_reason`` names
+    the first column whose value doesn't fit, else null; ``_raw`` has the row as received."""
+    typed, misfits = [], []
+    for f in schema.fields:
+        raw = F.nullif(F.col(f.name), F.lit(""))
+        if isinstance(f.dataType, T.StringType):
+            typed.append(raw.alias(f.name))
+            continue
+        if isinstance(f.dataType, T.TimestampNTZType):
+            value = F.when(raw.rlike(TIMESTAMP_TEXT), raw.try_cast(f.dataType))
+        else:
+            # Whole-number columns with gaps are often written as 1960.0.
+            value = F.regexp_replace(F.trim(raw), r"\.0+$", "").try_cast(f.dataType)
+        typed.append(value.alias(f.name))
+        misfits.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"unparseable_{f.name}")))
+    reason = F.coalesce(*misfits) if misfits else F.lit(None).cast("string")
+    return text.select(*typed, reason.alias("_reason"), F.struct(*text.columns).alias("_raw"))
+
+
 def _typed_events(text: DataFrame) -> DataFrame:
     """Cast text columns of an event extract; record why a row fails."""
     ts_text = F.col("timestamp")

@@ -1,6 +1,7 @@
 """Stored tables with atomic commits on any Hadoop-compatible file system.
 
-A stored table is a folder of Parquet snapshots ``v=<n>``. A snapshot becomes
+A stored table is a folder of Parquet snapshots ``v=<n>``, each of which may keep
+the files of the one before and add to them. A snapshot becomes
 visible only when its commit marker ``_commits/<n>`` has been written, so a
 job stopped half-way leaves the previous snapshot current, and a rerun
 rewrites the uncommitted snapshot from scratch. Each marker carries a small
@@ -71,10 +72,6 @@ class VersionedTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
-    def data_path(self, version: int) -> str:
-        """Folder of a committed snapshot, as recorded in its marker."""
-        return self.metadata(version)["_path"]
-
     def versions(self) -> list[int]:
         names = list_names(self.spark, f"{self.root}/_commits")
         return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json") and n[:8].isdigit())
@@ -93,16 +90,18 @@ class VersionedTable:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.data_path(version))
+        return self.spark.read.parquet(*self.metadata(version)["_paths"])
 
-    def commit(self, df: DataFrame, metadata: dict | None = None) -> int:
-        """Write ``df`` as the next snapshot and make it current."""
+    def commit(self, df: DataFrame, metadata: dict | None = None, add: bool = False) -> int:
+        """Write ``df`` as the next snapshot and make it current. With ``add``, its
+        rows come beside those of the snapshot before, which isn't written again."""
         latest = self.latest()
         version = 0 if latest is None else latest + 1
         # Every attempt writes a folder of its own; an attempt stopped before
         # its marker is never read, and nothing is overwritten or removed.
         path = f"{self.root}/v={version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        doc = dict(metadata or {}, _path=path)
+        earlier = self.metadata(latest)["_paths"] if add and latest is not None else []
+        doc = dict(metadata or {}, _paths=[*earlier, path])
         write_text(self.spark, self._commit_path(version), json.dumps(doc))
         return version

@@ -141,28 +141,39 @@ class _KeyedRollup:
 def stream_session_rollup(spark: SparkSession, events_path: str, visitors: DataFrame, root: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """One row per session from the page-view stream: owner, first and last
-    time, page count and distinct pages. Repeated views count once."""
+    time, page count and distinct pages. Repeated views count once.
+
+    State is kept per session and page, so a session of very many pages is many
+    small rows, not one that grows."""
     use_rocksdb_state(spark)
     events = clean_stream(read_event_stream(spark, events_path, files_per_batch), visitors)
-    sessions = (
+    pages = (
         events.filter(F.col("session_id").isNotNull())
         .dropDuplicates(["event_id"])
-        .groupBy("session_id")
+        .groupBy("session_id", "url")
         .agg(
             F.min_by("dg_id", "event_id").alias("dg_id"),
             F.min("event_id").alias("first_event_id"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
             F.count(F.lit(1)).alias("page_views"),
-            F.size(F.collect_set("url")).cast("long").alias("distinct_urls"),
         )
     )
-    sink = _KeyedRollup(spark, root, ["session_id"], lambda t: t)
-    _run(sessions.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
-    out = sink.result("session_id string, dg_id string, first_event_id bigint, "
-                      "first_ts timestamp_ntz, last_ts timestamp_ntz, page_views bigint, distinct_urls bigint")
-    return out.select("session_id", "dg_id", "first_event_id", "first_ts", "last_ts",
-                      "page_views", "distinct_urls")
+
+    def per_session(table: DataFrame) -> DataFrame:
+        return table.groupBy("session_id").agg(
+            F.min_by("dg_id", "first_event_id").alias("dg_id"),
+            F.min("first_event_id").alias("first_event_id"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("page_views").alias("page_views"),
+            F.count("url").alias("distinct_urls"),
+        )
+
+    sink = _KeyedRollup(spark, root, ["session_id", "url"], per_session)
+    _run(pages.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.result("session_id string, dg_id string, first_event_id bigint, first_ts timestamp_ntz, "
+                       "last_ts timestamp_ntz, page_views bigint, distinct_urls bigint")
 
 
 def stream_firm_sessions_daily(spark: SparkSession, events_path: str, visitors: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from audiencelens import schemas
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import cleaning, share, trends
-from audiencelens.plans.stored import table_fingerprint, upsert_categorized_events
+from audiencelens.plans.stored import load_raw_extracts, table_fingerprint, upsert_categorized_events
 from audiencelens.sources.ingest import EventStore, ingest_events, upsert_visitors
 from audiencelens.schemas import TABLES
 from audiencelens.sources.tables import Tables
@@ -257,3 +257,14 @@ def test_key_log_compaction(spark, tmp_path):
     sink(spark.createDataFrame([("a", 99)], "k string, v bigint"), 3)  # a replay changes nothing
     got = sorted(tuple(r) for r in sink.result("k string, v bigint").collect())
     assert got == [("a", 5), ("b", 4), ("c", 3)]
+
+
+def test_raw_extracts_are_loaded_as_received(spark, tmp_path):
+    # Made-up extract: a row index for the id, text to be kept as it is, a number that isn't one.
+    (tmp_path / "v.csv").write_text(', dg_id ,npi_number,gender\n0," NA\\ ",7.0,""\n1,"b ""x""\nc",7,F\n2,c,x,F\n')
+    root = str(tmp_path / "stored")
+    report = {r.column_name: tuple(r)[2:] for r in load_raw_extracts(spark, root, {"visitors": str(tmp_path / "v.csv")}).collect()}
+    assert report["dg_id"] == (2, 2, 2, 12) and report["npi_number"] == (2, 2, 1, None)
+    assert report["gender"] == (2, 1, 1, 1) and report["suspected_bot"] == (2, 2, 1, 2)
+    assert sorted(tuple(r)[:2] for r in spark.read.parquet(root + "/visitors").collect()) == [(0, " NA\\ "), (1, 'b "x"\nc')]
+    assert [(r[0], r.npi_number) for r in spark.read.parquet(root + "/quarantine/visitors").collect()] == [("unparseable_npi_number", "x")]
