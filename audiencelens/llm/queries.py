@@ -79,7 +79,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents repeat, and where."""
     docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     found = decontamination.benchmark_overlaps(F.col("text"), benchmark)
-    return docs.select("doc_id", found.alias("found")).where(F.size("found") > 0).select("doc_id", F.inline("found"))
+    return docs.select("doc_id", F.inline(found))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
