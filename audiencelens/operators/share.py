@@ -393,18 +393,18 @@ def peer_benchmark_monthly(monthly: DataFrame, bridges: DataFrame, min_sites: in
         F.col("num_sites") >= min_sites
     )
     # A site listed twice under a label counts twice in the label's sums.
-    bearing = bridges.select("url_category_id", "kind", "label").join(
+    bearing = bridges.groupBy("url_category_id", "kind", "label").agg(F.count(F.lit(1)).alias("_times")).join(
         sizes.select("kind", "label"), on=["kind", "label"], how="left_semi"
     )
     pooled = rows.select("url_category_id", "month", "authorized_visits", "total_visits").join(
         bearing, on="url_category_id", how="inner"
     ).groupBy("kind", "label", "month").agg(
-        F.sum("authorized_visits").alias("authorized_visits"),
-        F.sum("total_visits").alias("total_visits"),
+        F.sum(F.col("authorized_visits") * F.col("_times")).alias("authorized_visits"),
+        F.sum(F.col("total_visits") * F.col("_times")).alias("total_visits"),
     ).join(sizes, on=["kind", "label"], how="inner")
     sites = rows.select("url_category_id", F.col("url").alias("pharma_site"), "pharma_firm").distinct()
     peer_rows = (
-        sites.join(bearing.distinct(), on="url_category_id", how="inner")
+        sites.join(bearing, on="url_category_id", how="inner")
         .join(pooled, on=["kind", "label"], how="inner")
         .select(
             "url_category_id", F.col("kind").alias("level"), "label", "month", "pharma_site",
