@@ -5,8 +5,12 @@ that may be similar into groups. Groups are compared in tiles of bounded size:
 within a tile, sets are ordered by size, so each meets only those of a band of sizes;
 bit counts of hashed bitmaps bound their overlap from above, and what remains is
 decided by intersecting the sorted sets. A set that is already linked to a part of
-its tile isn't compared with that part again, so a large group of copies costs little
-more than its size.
+its tile isn't compared with that part again.
+
+A group beyond the size of a tile is dealt to several, with a few pivots in all of
+them. That links nearly all of a large group of near copies. Only the sets that are
+still apart from most of their group then meet the whole of it, so such a group costs
+little more than its size.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.llm.components import connected_components
@@ -25,7 +29,10 @@ from audiencelens.runtime import bounded_broadcast
 
 BAND_ROWS = 8
 LOST = 1e-6
-TILE_SETS = 4_096
+TILE_SETS = 1_024
+TILE_SHINGLES = 2_000_000
+PIVOTS = 16  # expected number in each large group
+ALL = 0  # side of the sets of a tile that are all to be compared
 BITMAP_WORDS = 16
 
 
@@ -89,13 +96,12 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
 def tile_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all sets of a tile that similar pairs join.
 
-    Pairs of one side are left to the tile where that side stands alone, unless all
-    sets are of one side.
+    Pairs are compared across sides only, unless the side is ``ALL``.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sets, sizes, sides = [sets[k] for k in order], sizes[order], sides[order]
-    maps, alone = _bitmaps(sets), sides.min() == sides.max()
+    maps, alone = _bitmaps(sets), sides.max() == ALL
     left = np.ones(len(sets), bool)  # not yet reached
     out = []
     for first in range(len(sets)):
@@ -130,18 +136,54 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
 
-def _tiles(groups: DataFrame) -> DataFrame:
-    """Deal the sets of each group to tiles: doc_id, tile, side. A group beyond the
-    size of a tile is cut into blocks, and each two blocks meet in a tile."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / (TILE_SETS // 2)).cast("int").alias("blocks"))
-    dealt = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    own = F.col("block")
-    other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select(F.col("node").alias("doc_id"), "component", "block", other.alias("other")).select(
-        "doc_id",
-        F.xxhash64("component", F.when(F.col("other") >= 0, F.least(own, "other")), F.when(F.col("other") >= 0, F.greatest(own, "other"))).alias("tile"),
-        F.when(F.col("other") >= 0, own).otherwise(0).alias("side"),
-    )
+def _large(groups: DataFrame) -> DataFrame:
+    """The groups that take more than one tile, with that number."""
+    blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
+    return groups.groupBy("component").agg(F.count("*").alias("sets"), blocks.alias("blocks")).where("blocks > 1")
+
+
+def _numbers(end: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), end.cast("int") - 1))
+
+
+def _own(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _tiles(groups: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal each group to tiles: doc_id, tile, side. The pivots of a large group
+    are in each of its tiles, any other set is in one."""
+    dealt = groups.join(bounded_broadcast(large), "component", "left")
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("sets")) < PIVOTS
+    block = F.coalesce(_own(F.col("blocks")), F.lit(0))
+    once = dealt.select("doc_id", "component", block.alias("block"))
+    pivots = dealt.where(pivot).select("doc_id", "component", "blocks", _own(F.col("blocks")).alias("own"), _numbers(F.col("blocks")).alias("block"))
+    every = once.unionByName(pivots.where("block <> own").select("doc_id", "component", "block"))
+    return every.select("doc_id", F.xxhash64("component", "block").alias("tile"), F.lit(ALL).alias("side"))
+
+
+def _rest_tiles(groups: DataFrame, large: DataFrame, classes: DataFrame) -> DataFrame:
+    """Tiles in which the sets that are apart from most of their large group meet
+    the whole of it: doc_id, tile, side."""
+    labels = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+    members = groups.join(bounded_broadcast(large), "component").join(labels, "doc_id", "left")
+    members = written(members.withColumn("label", F.coalesce("label", "doc_id")), "similar")
+    sizes = members.groupBy("component", "label").agg(F.count("*").alias("size"))
+    most = sizes.groupBy("component").agg(F.max_by("label", F.struct("size", "label")).alias("most"), F.max("size").alias("size"))
+    met = members.join(bounded_broadcast(written(most, "similar")), "component").where("size < sets")
+    met = met.withColumn("rests", F.ceil(F.col("blocks") * (1 - F.col("size") / F.col("sets"))).cast("int"))
+    whole = met.select("doc_id", "component", _numbers(F.col("rests")).alias("rest"), _own(F.col("blocks")).alias("block"), F.lit(2).alias("side"))
+    rest = met.where("label <> most").select(
+        "doc_id", "component", _own(F.col("rests")).alias("rest"), _numbers(F.col("blocks")).alias("block"), F.lit(1).alias("side")
+    )
+    return whole.unionByName(rest).select("doc_id", F.xxhash64("component", "rest", "block").alias("tile"), "side")
+
+
+def _links(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links found in the tiles: a, b."""
+    full = texts.join(bounded_broadcast(tiles), "doc_id").select("doc_id", "tile", "side", "text")
+    sets = full.mapInArrow(lambda b: _packed_sets(b, size), "doc_id long, tile long, side int, own binary")
+    return sets.groupBy("tile").applyInArrow(lambda t: _linked(t, percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -163,16 +205,24 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     # From here on, each set goes by the smallest doc_id that has it.
     known = named.where("n_shingles > 0 and doc_id is not null")
-    firsts = written(known.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")), "similar")
+    firsts = known.groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("n_shingles").alias("n_shingles")
+    )
+    firsts = written(firsts, "similar")
 
     banded = firsts.select("first", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a <> last")
-    tiles = written(_tiles(connected_components(banded.join(shared, "band").select("a", F.col("first").alias("b")))), "similar")
-
-    full = texts.join(bounded_broadcast(tiles), "doc_id").select("doc_id", "tile", "side", "text")
-    sets = full.mapInArrow(lambda b: _packed_sets(b, size), "doc_id long, tile long, side int, own binary")
-    links = sets.groupBy("tile").applyInArrow(lambda t: _linked(t, percent), "a long, b long")
-    classes = connected_components(links).withColumnRenamed("node", "first")
+    groups = connected_components(banded.join(shared, "band").select("a", F.col("first").alias("b")))
+    groups = groups.withColumnRenamed("node", "doc_id").join(firsts.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
+    groups = written(groups, "similar")
+    large = written(_large(groups), "similar")
+
+    classes = connected_components(_links(texts, written(_tiles(groups, large), "similar"), size, percent))
+    if not large.isEmpty():
+        rest = written(_rest_tiles(groups, large, classes), "similar")
+        more = _links(texts, rest, size, percent)
+        classes = connected_components(more.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    classes = classes.withColumnRenamed("node", "first")
     by_set = firsts.select("set_id", "first").join(classes, "first", "left")
     by_set = written(by_set.select("set_id", F.coalesce("component", "first").alias("component_id")), "similar")
     lone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))

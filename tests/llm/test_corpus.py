@@ -160,10 +160,14 @@ def test_similar_groups_match_all_pairs(docs, rows, none, size, percent):
         assert similar.similar_groups(none).count() == 0
 
 
-def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(similar, "TILE_SETS", 8)
+    monkeypatch.setattr(similar, "PIVOTS", 2)
     words = [f"w{k}" for k in range(120)]
     texts = [(i, " ".join([*words[:i], f"new{i}", *words[i + 1 :]])) for i in range(40)]
+    # A chain at the edge of the group, and texts that are too far from all others.
+    texts += [(40 + i, " ".join([*words[: 115 - 9 * i], *(f"end{k}" for k in range(5 + 9 * i))])) for i in range(6)]
+    texts += [(50 + i, " ".join([*words[:70], *(f"own{i}x{k}" for k in range(50))])) for i in range(6)]
     found = similar.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == jaccard_classes(texts, 5, 80)
 
