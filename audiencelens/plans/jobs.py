@@ -527,11 +527,11 @@ def column_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.column_completeness(Tables(spark, tables_dir).visitors)
 
 
-def value_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Top specialties per professional designation."""
-    return profiling.value_counts(
-        Tables(spark, tables_dir).visitors, "primary_specialty", "professional_designation", k
-    )
+def value_counts(spark: SparkSession, tables_dir: str, k: int | None = 10, product: str = "visitors",
+                 column: str = "primary_specialty", group: str | None = "professional_designation") -> DataFrame:
+    """Most frequent values of a column of any table or product, by default the
+    top specialties per professional designation."""
+    return profiling.value_counts(Workload(spark, tables_dir).product(product), column, group, k)
 
 
 def activity_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,15 +547,19 @@ def volume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.volume_ranking(Workload(spark, tables_dir).clean_events)
 
 
-def histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
-    """Histogram of sessions per visitor of the persona table."""
+def histogram(spark: SparkSession, tables_dir: str, bins: int = 10, product: str = "use_case_mix",
+              column: str = "total_sessions") -> DataFrame:
+    """Histogram of a numeric column of any table or product, by default of the
+    sessions per visitor."""
     w = Workload(spark, tables_dir)
-    return profiling.histogram(w.materialized(w.use_case_mix.select("total_sessions")), "total_sessions", bins)
+    return profiling.histogram(w.materialized(w.product(product).select(column)), column, bins)
 
 
-def describe_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary statistics of sessions per visitor of the persona table."""
-    return profiling.describe_column(Workload(spark, tables_dir).use_case_mix, "total_sessions")
+def describe_column(spark: SparkSession, tables_dir: str, product: str = "use_case_mix",
+                    column: str = "total_sessions") -> DataFrame:
+    """Summary statistics of a numeric column of any table or product, by default
+    of the sessions per visitor."""
+    return profiling.describe_column(Workload(spark, tables_dir).product(product), column)
 
 
 def describe_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -563,9 +567,11 @@ def describe_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.date_range(Workload(spark, tables_dir).clean_views)
 
 
-def approx_describe_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate summary of page views per session."""
-    return profiling.approx_describe_column(Workload(spark, tables_dir).sessions, "page_views")
+def approx_describe_column(spark: SparkSession, tables_dir: str, product: str = "sessions",
+                           column: str = "page_views") -> DataFrame:
+    """Approximate summary of a numeric column, by default of the page views per
+    session."""
+    return profiling.approx_describe_column(Workload(spark, tables_dir).product(product), column)
 
 
 def lookup_rows(spark: SparkSession, tables_dir: str, dg_id: str | None = None) -> DataFrame:

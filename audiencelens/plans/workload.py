@@ -38,6 +38,10 @@ class Workload:
         self.cuts = cuts
         self.last_quarter = last_quarter
 
+    def product(self, name: str) -> DataFrame:
+        """An input table or a derived product, by its name here."""
+        return getattr(self if hasattr(type(self), name) else self.tables, name)
+
     @cached_property
     def visitors(self) -> DataFrame:
         return self.tables.visitors

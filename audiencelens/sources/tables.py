@@ -71,7 +71,8 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
     """Load raw CSV extracts into the four typed input tables.
 
     Headers are trimmed; an unnamed first column (a written row index) names
-    the visitor ids; events without ids are numbered in file order;
+    the visitor ids; events without ids are numbered in file order, after the
+    largest id received;
     a missing ``suspected_bot`` column means ``N``; taxonomy rows, whose
     disease fields may hold quoted newlines, are numbered in file order.
     Several event extracts are appended, repeats kept (cleaning removes
@@ -90,10 +91,12 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
             "*", F.lit(i).alias("_extract"), F.monotonically_increasing_id().alias("_file_order")
         )
         text = part if text is None else text.unionByName(part)
-    if text.filter(F.col("event_id").isNotNull()).limit(1).count() == 0:
-        # No extract carries ids: number the appended rows in extract, then file, order.
-        text = dense_ordinal(text, [F.col("_extract"), F.col("_file_order")], "_ordinal").withColumn(
-            "event_id", F.col("_ordinal").cast("string")
+    unnumbered = F.col("event_id").isNull()
+    largest, missing = text.agg(F.max(F.col("event_id").try_cast("long")), F.count_if(unnumbered)).first()
+    if missing:
+        first = 0 if largest is None else largest + 1
+        text = dense_ordinal(text, [~unnumbered, F.col("_extract"), F.col("_file_order")], "_ordinal").withColumn(
+            "event_id", F.coalesce("event_id", (F.col("_ordinal") + first).cast("string"))
         )
     events = _typed_events(text.drop("_extract", "_file_order", "_ordinal")).filter(
         F.col("_reason").isNull()

@@ -95,6 +95,16 @@ def test_all_time_reach(spark, duck, folder, name):
     assert _rows(got) == _rows(want)
 
 
+def test_any_column_can_be_profiled(spark, duck, folder):
+    counts = jobs.value_counts(spark, folder, None, "devices", "platform", None)
+    want = duck.execute("SELECT platform, count(*) FROM devices WHERE platform IS NOT NULL GROUP BY 1").fetchall()
+    assert sorted((r["value"], r.n_rows) for r in counts.collect()) == sorted(want)
+    assert jobs.histogram(spark, folder, 4, "sessions", "page_views").count() == 4
+    mean = duck.execute("SELECT count(birth_year), avg(birth_year) FROM visitors").fetchone()
+    found = jobs.describe_column(spark, folder, "visitors", "birth_year").collect()[0]
+    assert mean == pytest.approx((found["n"], found["mean"]))
+
+
 def test_weekly_device_trend(spark, duck, folder):
     sql = SQL["device_trend"]
     assert "month(c.timestamp) AS period" in sql

@@ -34,6 +34,13 @@ def test_load_csv_tables(spark, tmp_path):
     assert v["b"].npi_number is None
     ev = sorted((r.event_id, r.dg_id) for r in t["web_events"].collect())
     assert ev == [(0, "a"), (1, "b"), (2, "a")]
+    (tmp_path / "events3.csv").write_text(
+        "event_id,dg_id,session_id,timestamp,url,host,fragment,machine_fingerprint\n"
+        "7,c,s4,2017-04-02 09:00:00,www.x.com,www.x.com,,fp1\n")
+    mixed = load_csv_tables(spark, str(tmp_path / "visitors.csv"),
+                            [str(tmp_path / "events3.csv"), str(tmp_path / "events.csv")],
+                            str(tmp_path / "devices.csv"), str(tmp_path / "tax.csv"))["web_events"]
+    assert sorted((r.event_id, r.dg_id) for r in mixed.collect()) == [(7, "c"), (8, "a"), (9, "b")]
     tax = sorted((r.url_category_id, r.url, r.disease_category) for r in t["url_categories"].collect())
     assert tax == [(0, "www.x.com", "Oncology,\nhiv/aids"), (1, "www.y.com", None)]
 
