@@ -17,9 +17,10 @@ from pyspark.sql.functions import arrow_udf
 from audiencelens.llm.words import mixed, place_factors, slices, text_bytes, words
 from audiencelens.runtime import dense_ordinal
 
-# 1: the word counts; 0: it may differ.
-MASKS = ("11011011", "11101011", "10110111")
-SPAN = len(MASKS[0])
+# 1: the word counts; 0: it may differ. However the other words of an overlap are
+# spread, one of these masks fits it.
+MASKS = ("110111", "11010011", "11111", "111101", "10001111", "11100101", "10101011")
+LEAST_ITEM = 8
 LEAST_WORDS = 13
 LEAST_SHARE = 0.75
 BLOCK_ITEMS = 20_000
@@ -32,9 +33,9 @@ _ARROW = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_id", "first_word",
 def _seeds(hashes: np.ndarray, first: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """The seed at each word from which a whole mask lies in the word's text."""
     room = np.repeat(first[1:], np.diff(first)) - np.arange(len(hashes))
-    at = np.flatnonzero(room >= SPAN)
+    at = np.flatnonzero(room >= len(mask))
     out = np.full(len(at), int(mask, 2), np.uint64)
-    factors = place_factors(SPAN)
+    factors = place_factors(len(mask))
     for k in (k for k, use in enumerate(mask) if use == "1"):
         out += hashes[at + k] * factors[k]
     return mixed(out), at
@@ -47,6 +48,8 @@ class Benchmark:
         found = words(*text_bytes(pa.array(texts, pa.string())))
         self.ids, self.hashes, self.first = np.array(item_ids, np.int64), found.hash, found.first
         seeds, at = map(np.concatenate, zip(*(_seeds(found.hash, found.first, m) for m in MASKS)))
+        long = np.diff(self.first)[np.searchsorted(self.first, at, side="right") - 1] >= LEAST_ITEM
+        seeds, at = seeds[long], at[long]
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.at = seeds[order], at[order]
         self.slots = np.zeros(_SLOTS, bool)
@@ -77,8 +80,7 @@ class Benchmark:
             same = self.hashes[a:b] == found.hash[a + shift : b + shift]
             start, stop = _best_stretch(same)
             equal, size = int(same[start:stop].sum()), int(self.first[i + 1] - self.first[i])
-            enough = equal >= min(LEAST_WORDS, LEAST_SHARE * size) and equal >= LEAST_SHARE * (stop - start)
-            if enough and equal > best.get((t, i), {"n_equal": 0})["n_equal"]:
+            if equal >= min(LEAST_WORDS, LEAST_SHARE * size) and equal > best.get((t, i), {"n_equal": 0})["n_equal"]:
                 best[t, i] = {"item_id": int(self.ids[i]), "first_word": a + shift + start - int(found.first[t]),
                               "n_words": stop - start, "n_equal": equal}
         for (t, _), overlap in sorted(best.items()):
@@ -87,11 +89,14 @@ class Benchmark:
 
 
 def _best_stretch(same: np.ndarray) -> tuple[int, int]:
-    """The stretch that gains most, at +1 for equal and -2 for other words."""
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -2))])
-    low = np.minimum.accumulate(total)
-    stop = int(np.argmax(total - low))
-    return int(np.argmin(total[: stop + 1])), stop
+    """The stretch with most equal words of those where three quarters are equal: at
+    +1 for equal and -3 for other words, its sum isn't negative."""
+    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -3))])
+    equal = np.concatenate([[0], np.cumsum(same)])
+    start = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first one for each end
+    stop = int(np.argmax(equal - equal[start]))
+    start = int(start[stop])
+    return start + int(np.argmax(same[start:stop])) if stop > start else start, stop
 
 
 def _search(known: Benchmark):

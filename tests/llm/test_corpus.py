@@ -184,6 +184,35 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     assert docs.select(F.size(decontamination.benchmark_overlaps(F.col("text"), items.limit(0))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_every_overlap_of_13_words_fits_a_mask():
+    masks = [int(m, 2) for m in decontamination.MASKS]
+    best = {(0, 0): 0}  # (last 8 words, equal ones up to 13): best sum of +1 and -3 that fits no mask
+    for _ in range(80):
+        longer = {}
+        for (last, equal), total in best.items():
+            for same in (0, 1):
+                now = (last << 1 | same) & 255
+                if not any(now & m == m for m in masks):
+                    key = now, min(equal + same, 13)
+                    longer[key] = max(longer.get(key, -1000), total + (1 if same else -3))
+        best = longer
+        assert all(total < 0 for (_, equal), total in best.items() if equal == 13)
+
+
+@pytest.mark.parametrize("size, share", [(8, 0.2), (16, 0.1), (16, 0.2), (20, 0.2), (30, 0.2), (40, 0.25)])
+def test_benchmark_overlaps_follow_the_rule_wherever_words_differ(size, share):
+    rng = np.random.default_rng(size)
+    for at in range(60):
+        same = np.arange(size) % 4 != 3 if at == 0 else rng.random(size) >= share
+        words = [f"w{i}" for i in range(size)]
+        text = " ".join(["before", *(w if s else f"other{w}" for w, s in zip(words, same)), "after"])
+        total = np.concatenate([[0], np.cumsum(same)])
+        due = [total[b] - total[a] for a in range(size) for b in range(a + 1, size + 1) if total[b] - total[a] >= 0.75 * (b - a)]
+        due = max([n for n in due if n >= min(13, 0.75 * size)], default=None)
+        found = decontamination.Benchmark([1], [" ".join(words)]).overlaps(decontamination.pa.array([text]))[0]
+        assert [o["n_equal"] for o in found] == ([] if due is None else [due])
+
+
 def test_language_model_beats_word_shares(spark, docs, rows, none):
     rng = random.Random(4)
     made = [(i, " ".join(rng.choice((["le", "la", "mot"], ["the", "of", "word"])[i % 2]) for _ in range(50))) for i in range(200)]
