@@ -1,11 +1,11 @@
 """Nearest neighbours of query vectors by multiprobe p-stable hashing.
 
 Each hash table cuts a few random projections into intervals; their combination is
-a vector's bucket. A neighbour's projections differ from the query's by a normal
-deviate whose scale is the distance, so the chance of finding it in a bucket is
-known. Each query visits the buckets of each table in the order of that chance
-until the neighbour is found often enough, and all vectors in them are ranked by
-their exact distance.
+a vector's bucket. A neighbour's projections differ from the query's by normal
+deviates whose scale is the distance, so the chance that they lie within some radius
+is known, whatever the vectors are like. A sample bounds the distance of each query's
+last neighbour. The query visits all buckets within the radius that follows, and all
+vectors in them are ranked by their exact distance.
 """
 
 from __future__ import annotations
@@ -45,20 +45,26 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 class Buckets:
     """Hash tables fitted to a sample of vectors of one length."""
 
-    def __init__(self, sample: np.ndarray, neighbors: int, found: float, seed: int = 7):
+    def __init__(self, ids: np.ndarray, sample: np.ndarray, neighbors: int, found: float, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.planes = rng.standard_normal((TABLES, sample.shape[1], PROJECTIONS))
         shadows = np.einsum("nd,tdp->tpn", sample, self.planes)
         inner = np.linspace(0, 1, INTERVALS + 1)[1:-1]
         self.edges = np.quantile(shadows, inner, axis=2).transpose(1, 2, 0)
-        self.share = 1 - (1 - found) ** (1 / TABLES)  # to be found in each table
-        near = np.argsort(distances(sample[:200], sample), axis=1)[:, 1 : neighbors + 1]
-        self.middle = shadows.mean(axis=2)[:, :, None]
-        centred = shadows - self.middle
-        own = np.repeat(centred[:, :, : len(near)], near.shape[1], axis=2).ravel()
-        other = centred[:, :, near.ravel()].ravel()
-        self.pull = float(own @ other / max(own @ own, 1e-300)) if len(own) else 1.0
-        self.reach = max(float(np.std(other - self.pull * own)) if len(own) else 0.0, 1e-12)
+        self.radius = _radius(1 - (1 - found) ** (1 / TABLES))  # to be found in each table
+        self.ids, self.sample, self.neighbors = ids, sample, neighbors
+
+    def bounds(self, ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """A distance within which each query has all its neighbours: that of as many
+        vectors of the sample, or infinite if the sample has fewer."""
+        out = np.full(len(queries), np.inf)
+        for at in range(0, len(queries), 256):
+            part = slice(at, at + 256)
+            apart = distances(queries[part], self.sample)
+            apart[ids[part, None] == self.ids] = np.inf
+            if self.neighbors <= len(self.sample):
+                out[part] = np.partition(apart, self.neighbors - 1, axis=1)[:, self.neighbors - 1]
+        return out + 1e-6 * np.sqrt((queries * queries).sum(axis=1))  # for rounding
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
@@ -69,32 +75,38 @@ class Buckets:
                 out[t] = out[t] * INTERVALS + np.searchsorted(self.edges[t, p], shadow[:, p])
         return out
 
-    def visits(self, queries: np.ndarray) -> np.ndarray:
+    def visits(self, ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Whether each query visits each bucket of each table."""
-        cdf = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))), otypes=[float])
         out = np.zeros((TABLES, len(queries), INTERVALS**PROJECTIONS), bool)
+        limit = (self.radius * self.bounds(ids, queries)) ** 2
         for t in range(TABLES):
             shadow = queries @ self.planes[t]
-            shadow = self.middle[t, :, 0] + self.pull * (shadow - self.middle[t, :, 0])
-            chance = np.ones((len(queries), 1))
+            apart = np.zeros((len(queries), 1))
             for p in range(PROJECTIONS):
-                below = cdf((self.edges[t, p][None] - shadow[:, p, None]) / self.reach)
-                own = np.diff(below, axis=1, prepend=0, append=1)
-                chance = (chance[:, :, None] * own[:, None]).reshape(len(queries), -1)
-            order = np.argsort(-chance, axis=1)
-            before = np.cumsum(np.take_along_axis(chance, order, 1), axis=1)
-            before = np.concatenate([np.zeros((len(queries), 1)), before[:, :-1]], axis=1)
-            np.put_along_axis(out[t], order, before < self.share, 1)
+                edges = np.concatenate([[-np.inf], self.edges[t, p], [np.inf]])
+                gap = np.maximum(np.maximum(edges[:-1] - shadow[:, p, None], shadow[:, p, None] - edges[1:]), 0)
+                apart = (apart[:, :, None] + (gap**2)[:, None]).reshape(len(queries), -1)
+            out[t] = apart <= limit[:, None]
         return out
 
 
+def _radius(share: float) -> float:
+    """The radius that holds this share of standard normal points of 4 dimensions."""
+    low, high = 0.0, 40.0
+    for _ in range(60):
+        half = (low + high) / 2
+        inside = 1 - math.exp(-half * half / 2) * (1 + half * half / 2)
+        low, high = (half, high) if inside < share else (low, half)
+    return high
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """All Euclidean distances, to rounding error; for choosing, not for results."""
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0))
 
 
 def _nearest(frames: Iterator[pd.DataFrame], ids, queries, buckets: Buckets, k: int) -> Iterator[pd.DataFrame]:
-    visits = buckets.visits(queries)
+    visits = buckets.visits(ids, queries)
     for frame in frames:
         for at in range(0, len(frame), 4096):
             part = frame.iloc[at : at + 4096].sort_values("vec_id")
@@ -124,7 +136,7 @@ def nearest_neighbors(
     no part, and vectors are compared with those of their own length only. Repeated
     rows of ``vectors`` are found repeatedly. Empty tables give no rows.
 
-    ``found`` is the chance aimed at for each neighbour. Queries are taken in blocks
+    ``found`` is the least chance of each neighbour to be found. Queries are taken in blocks
     of ``query_block``, each sent to all tasks; the hash tables are fitted to 2,000
     vectors, while all vectors are hashed and searched.
     """
@@ -137,7 +149,7 @@ def nearest_neighbors(
         sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
         if sample.empty:
             continue
-        buckets = Buckets(np.stack(sample["vector"].to_numpy()), k, found)
+        buckets = Buckets(sample["vec_id"].to_numpy(), np.stack(sample["vector"].to_numpy()), k, found)
         own = asked.where(F.size("vector") == size)
         blocks = max(1, math.ceil(own.count() / query_block * 1.2))
         for b in range(blocks):

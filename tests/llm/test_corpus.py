@@ -255,6 +255,26 @@ def test_neighbors_reach_nearly_all(spark):
     assert neighbors.nearest_neighbors(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbors_are_found_in_dense_groups_alone_and_in_small_tables(spark):
+    rng = np.random.default_rng(8)
+    large = rng.normal(size=(3000, 64))
+    large[:1000] = large[0] + 0.05 * rng.normal(size=(1000, 64))
+    large[1000:1020] *= 8
+    for points, asked in ((large, [*range(0, 1000, 50), *range(1000, 1020)]), (large[1500:1506], range(6)), (large[1500:1511], range(11))):
+        vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+        found = neighbors.nearest_neighbors(vectors, vectors.where(F.col("vec_id").isin(*asked))).collect()
+        for group in (asked[:20], asked[20:]):
+            right, due = 0, 0
+            for q in group:
+                apart = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+                apart[q] = np.inf
+                nearest = set(np.argsort(apart)[: min(10, len(points) - 1)].tolist())
+                own = {r.vec_id for r in found if r.query_id == q}
+                assert len(own) == len(nearest)
+                right, due = right + len(own & nearest), due + len(nearest)
+            assert right >= 0.97 * due
+
+
 def test_licenses_are_found_by_phrase_and_notice(spark, none):
     texts = [
         "Under the MIT License. Under the MIT-License!", "Licensed under the Apache License, Version 2.0.", "cc by nc cc by nc",
