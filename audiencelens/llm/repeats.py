@@ -133,6 +133,7 @@ class SuffixLevels:
 
 def _edges(table: pa.Table) -> pa.Table:
     """Spans at the edges of copied passages that occur earlier."""
+    table = table.group_by(["doc_id", "first", "around"]).aggregate([])  # rows may be repeated
     table = table.sort_by([("doc_id", "ascending"), ("first", "ascending")])
     data, offsets = text_bytes(table["around"].combine_chunks())
     doc, first = table["doc_id"].to_numpy(), table["first"].to_numpy().astype(np.int64)

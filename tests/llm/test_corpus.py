@@ -110,6 +110,17 @@ def test_repeats_match_brute_force(docs, rows, none):
     assert all(r.n_bytes == len(r.kept) for r in twice.collect())
 
 
+def test_repeated_rows_keep_the_first_copy_of_a_passage(spark):
+    rng = random.Random(6)
+    made = lambda: "".join(rng.choice("abcdefgh ") for _ in range(400))
+    shared, before, after, other, last = (made() for _ in range(5))
+    table = [(1, before + shared + after)] * 3 + [(2, other + shared + last)]
+    found = repeats.remove_repeats(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in found)
+    assert kept[:3] == table[:3]
+    assert len(kept[3][1]) <= 800
+
+
 def test_suffix_levels_find_earlier_strings():
     levels, seen = repeats.SuffixLevels(), set()
     rng = np.random.default_rng(1)
