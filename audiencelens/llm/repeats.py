@@ -23,8 +23,10 @@ LENGTH = 100
 GRAM = 32
 BUCKET_BYTES = 1 << 20
 SUFFIX_BATCH = 1 << 16
+HELD_ANCHORS = 1 << 18  # anchors that a task compares before it deals them
 
 _ANCHOR = np.dtype([("gram", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("windows", "<i2")])
+_SPAN = np.dtype([("doc", "<i8"), ("first", "<i4"), ("last", "<i4")])
 _SPANS = "doc_id long, first int, last int"
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -73,37 +75,86 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, text
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it; the first one does."""
+    out = np.ones(len(columns[0]), bool)
+    out[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return out
+
+
+def _ranked(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors in order, whether each is the first with its surroundings, and whether
+    an earlier one has them."""
+    found = found[np.lexsort((found["at"], found["doc"], found["context"], found["gram"]))]
+    new = _changes(found["gram"], found["context"])
+    head = found[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return found, new, (head["doc"] != found["doc"]) | (head["at"] != found["at"])
+
+
+def _joined_spans(found: np.ndarray) -> np.ndarray:
+    """The bytes of these anchors' strings; spans of a text that meet become one."""
+    found = found[np.lexsort((found["at"], found["doc"]))]
+    last = found["at"] + found["windows"] + np.int32(LENGTH - 1)
+    new = np.ones(len(found), bool)
+    new[1:] = (found["doc"][1:] != found["doc"][:-1]) | (found["at"][1:] > last[:-1])
+    at = np.flatnonzero(new)
+    out = np.zeros(len(at), _SPAN)
+    out["doc"], out["first"] = found["doc"][at], found["at"][at]
+    out["last"] = np.maximum.reduceat(last, at) if len(at) else 0
+    return out
+
+
+def _by_bucket(rows: np.ndarray, keys: np.ndarray, buckets: int, copied: bool) -> pa.RecordBatch:
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    rows, bucket = rows[order], bucket[order]
+    cuts = np.append(np.flatnonzero(_changes(bucket)), len(rows))
+    parts = [rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[cuts[:-1]]), pa.array(np.full(len(parts), copied)), pa.array(parts, pa.binary())],
+        names=["bucket", "copied", "rows"],
+    )
+
+
 def _dealt(batches: Iterator[pa.RecordBatch], buckets: int):
+    """Anchors by bucket. Of those with the same surroundings, a task passes on the
+    first; the others are copies already, and their spans go to any bucket."""
+    held, size = [], 0
+
+    def shown():
+        found, new, copied = _ranked(np.concatenate(held))
+        yield _by_bucket(found[new], found["gram"][new], buckets, False)
+        spans = _joined_spans(found[copied])
+        yield _by_bucket(spans, mixed(spans["doc"].view(np.uint64) + mixed(spans["first"].astype(np.uint64))), buckets, True)
+
     for batch in batches:
         for part in slices(batch, "text"):
             found, text = anchors(*text_bytes(part["text"]))
             found["doc"] = part["doc_id"].to_numpy()[text]
-            bucket = (found["gram"] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            found, bucket = found[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[cuts[:-1]]), pa.array([found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                names=["bucket", "anchors"],
-            )
+            held.append(found)
+            size += len(found)
+            if size >= HELD_ANCHORS:
+                yield from shown()
+                held, size = [], 0
+    if held:
+        yield from shown()
 
 
 def _compared(table: pa.Table) -> pa.Table:
     """Spans of anchors whose surroundings occur earlier, and those anchors that
     share their 32 bytes with other surroundings (``edge``)."""
-    found = np.frombuffer(b"".join(b.as_py() for b in table["anchors"]), _ANCHOR)
-    found = found[np.lexsort((found["at"], found["doc"], found["context"], found["gram"]))]
-    new_gram = np.concatenate([[True], found["gram"][1:] != found["gram"][:-1]])
-    new = new_gram | np.concatenate([[True], found["context"][1:] != found["context"][:-1]])
-    head = found[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    copied = (head["doc"] != found["doc"]) | (head["at"] != found["at"])
-    group = np.cumsum(new_gram) - 1
+    read = lambda kind, copied: np.frombuffer(b"".join(r.as_py() for r, c in zip(table["rows"], table["copied"]) if c.as_py() == copied), kind)
+    spans = read(_SPAN, True)
+    found, new, copied = _ranked(read(_ANCHOR, False))
+    group = np.cumsum(_changes(found["gram"])) - 1
     edge = new & (np.bincount(group, new)[group] > 1)
     keep = copied | edge
     found, edge = found[keep], edge[keep]
+    last = found["at"] + found["windows"] + np.int32(LENGTH - 1)
     return pa.table({
-        "bucket": pa.array(np.full(len(found), table["bucket"][0].as_py())), "doc_id": found["doc"], "first": found["at"],
-        "last": found["at"] + found["windows"] + np.int32(LENGTH - 1), "edge": edge,
+        "bucket": np.full(len(found) + len(spans), table["bucket"][0].as_py()), "doc_id": np.concatenate([found["doc"], spans["doc"]]),
+        "first": np.concatenate([found["at"], spans["first"]]), "last": np.concatenate([last, spans["last"]]),
+        "edge": np.concatenate([edge, np.zeros(len(spans), bool)]),
     })
 
 
@@ -193,7 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = texts.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    dealt = known.mapInArrow(lambda b: _dealt(b, buckets), "bucket long, anchors binary")
+    dealt = known.mapInArrow(lambda b: _dealt(b, buckets), "bucket long, copied boolean, rows binary")
     found = written(dealt.groupBy("bucket").applyInArrow(_compared, f"bucket long, {_SPANS}, edge boolean"), "repeats")
 
     around = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first"))

@@ -121,6 +121,12 @@ def test_repeated_rows_keep_the_first_copy_of_a_passage(spark):
     assert len(kept[3][1]) <= 800
 
 
+def test_repeated_bytes_are_compared_before_they_are_dealt():
+    texts = ["-" * 300_000, *(f"{i} {'=' * 5_000}" for i in range(50))]
+    batch = repeats.pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    assert sum(part.nbytes for part in repeats._dealt(iter([batch]), 1)) < 20_000
+
+
 def test_suffix_levels_find_earlier_strings():
     levels, seen = repeats.SuffixLevels(), set()
     rng = np.random.default_rng(1)
