@@ -15,6 +15,7 @@ from audiencelens.llm.personal_data import without_personal_data
 from audiencelens.llm.quality import fit_quality, quality_score
 from audiencelens.llm.similar import similar_groups
 from audiencelens.llm.storage import written
+from audiencelens.runtime import dense_ordinal
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by similar texts, keep the one with the smallest id."""
-    groups = similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents linked by similar texts, keep one row: that with the smallest id.
+
+    Rows that share an id, or have none, are documents of their own; those without
+    one come last.
+    """
+    total, known = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    rows = docs.withColumn("_row", F.col("doc_id"))
+    if total != known:
+        rows = written(dense_ordinal(docs, [F.col("doc_id").asc_nulls_last(), F.col("text")], "_row"), "corpus_pipeline")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from audiencelens.llm import decontamination, language_model, licenses, neighbors, packing, personal_data
 from audiencelens.llm import quality, repeats, similar, token_files, tokens
 
@@ -177,6 +178,14 @@ def test_similar_groups_match_all_pairs(docs, rows, none, size, percent):
         assert similar.similar_groups(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    other = "another text of several words that nothing else in here is like"
+    lone = "this one has no id and neither has its only copy in the table"
+    rows = [(3, PASSAGE), (3, PASSAGE), (5, PASSAGE), (None, PASSAGE), (3, other), (None, lone), (None, lone), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, PASSAGE), (3, other), (None, lone), (None, None)], key=str)
+
+
 def test_large_groups_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(similar, "TILE_SETS", 8)
     monkeypatch.setattr(similar, "PIVOTS", 2)
