@@ -13,9 +13,12 @@ from audiencelens.llm import (
     packing,
     personal_data,
     quality,
+    ranked_search,
     repeats,
     similar,
     token_files,
+    toxicity,
+    vector_codes,
 )
 
 
@@ -103,3 +106,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = language_model.score_texts(docs, docs.where(_remainder(5) != 1))
     return scored.select("doc_id", (_remainder(5) == 1).alias("held_out"), *scored.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity, learning from four fifths of the labels, and
+    list their offending sentences."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(_remainder(5) != 0))
+    found = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
+    score = F.col("found.score")
+    return found.select("doc_id", "held_out", score, (score >= 0.5).cast("int").alias("predicted"), "found.sentences")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents whose terms best match each benchmark item."""
+    return ranked_search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings as codes of four bytes, and what that costs in accuracy."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
