@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from audiencelens.functions.urls import trim_whitespace
+
 # Site categories behind each use case of the three-way scheme.
 PUBLICATION_CATEGORIES = ("Publisher", "Reference Tool", "Medical Education", "Multi-Channel Marketing")
 PHARMA_CATEGORIES = ("Pharma", "Med Device")
@@ -71,7 +73,7 @@ def use_case_four(site_category: Column | str) -> Column:
 def use_case_branded(site_category: Column | str, site_sub_category: Column | str) -> Column:
     """Use case that splits pharma sites into branded and unbranded."""
     c = _col(site_category)
-    sub = F.trim(_col(site_sub_category))
+    sub = trim_whitespace(site_sub_category)
     pharma = F.when(sub.isin("Branded HCP", "Branded Consumer"), F.lit("Branded Pharma")).when(
         sub.isin("Unbranded HCP", "Unbranded Consumer"), F.lit("Unbranded Pharma")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audiencelens.functions.urls import clean_url
-from audiencelens.runtime import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from audiencelens.runtime import DEFAULT_BROADCAST_ROWS, fits_broadcast, materialized
 
 
 def bot_ids(visitors: DataFrame) -> DataFrame:
@@ -119,9 +119,9 @@ def delivery_counts(web_events: DataFrame, block_size: int = 1 << 20) -> DataFra
     within a block, a small table of blocks that of all earlier ones, so no
     task sees more than a block of ids. Rows of one event id are exact copies.
     """
-    ids = web_events.groupBy(F.floor(F.col("event_id") / F.lit(block_size)).alias("_block"), "event_id").agg(
+    ids = materialized(web_events.groupBy(F.floor(F.col("event_id") / F.lit(block_size)).alias("_block"), "event_id").agg(
         F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_ts")
-    )
+    ))
     blocks = ids.groupBy("_block").agg(F.max("_ts").alias("_max"), F.sum(F.col("_n") - 1).alias("_repeats"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("_block").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from audiencelens.functions import labels as L
-from audiencelens.runtime import rank_within
+from audiencelens.runtime import materialized, rank_within
 
 # Vocabulary of the count vectors, in alphabetical order.
 VECTOR_LABELS = tuple(sorted(L.USE_CASES))
@@ -50,6 +53,33 @@ def cluster_visitors(vectors: DataFrame, k: int = 3, max_iter: int = 100, seed:
     )
 
 
+def behavior_groups(segments: DataFrame, columns: Sequence[str], k: int = 3, seed: int = 7, starts: int = 5) -> DataFrame:
+    """The k-means group of each visitor, from 0, by the counts in ``columns``: dg_id, cluster.
+
+    Many visitors have the same few counts, so the model is fitted to the distinct ones,
+    weighted by their visitors. The best of several starts without an empty group is
+    taken. With fewer than ``k`` distinct rows of counts, each is a group.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = materialized(segments.groupBy(*columns).agg(F.count(F.lit(1)).alias("_weight")))
+    distinct = points.count()
+    if distinct <= k:
+        rank = F.row_number().over(Window.orderBy(*columns)) - 1  # at most k rows
+        groups = points.select(*columns, rank.alias("cluster"))
+        return segments.join(F.broadcast(groups), on=list(columns), how="inner").select("dg_id", "cluster")
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="_features")
+    best = None
+    for start in range(starts):
+        model = KMeans(k=k, maxIter=100, tol=0.0, seed=seed + start, initMode="random", featuresCol="_features",
+                       predictionCol="cluster", weightCol="_weight").fit(assembler.transform(points))
+        found = (min(model.summary.clusterSizes) > 0, -model.summary.trainingCost)
+        if best is None or found > best[0]:
+            best = found, model
+    return best[1].transform(assembler.transform(segments)).select("dg_id", "cluster")
+
+
 def cluster_profile(clustered: DataFrame, examples: int = 10, seed: int = 7) -> DataFrame:
     """Per cluster: size, mean sessions and ``examples`` members chosen by a
     seeded hash. Members are ranked by one distributed sort, so a large

@@ -9,13 +9,13 @@ all derived from it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions import labels as L
-from audiencelens.runtime import bounded_broadcast
+from audiencelens.runtime import bounded_broadcast, materialized
 
 VISITOR_ATTRIBUTES = (
     "dg_id",
@@ -110,6 +110,21 @@ def sample_event_visitors(clean_events: DataFrame, visitors: DataFrame, n: int,
     ).select("dg_id", "npi_number", "professional_designation", "primary_specialty")
 
 
+def visitors_of_random_views(clean_events: DataFrame, visitors: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
+    """Visitors whose NPI is that of someone behind one of ``n`` page views drawn at
+    random.
+
+    Each view has a pseudo-random key from a hash of its id and the seed, so the draw is
+    uniform, reproducible and independent of partitioning. Only the ``n`` smallest keys of
+    each task are kept, so ``n`` should be small. Views without a known visitor or NPI add
+    nobody and are not replaced.
+    """
+    key = F.md5(F.concat_ws("|", F.col("event_id").cast("string"), F.lit(str(seed))))
+    drawn = clean_events.select("event_id", "dg_id").orderBy(key, "event_id").limit(n)
+    npis = visitors.join(F.broadcast(drawn.select("dg_id")), on="dg_id", how="left_semi").select("npi_number")
+    return visitors.join(F.broadcast(npis), on="npi_number", how="left_semi").select(visitors.columns)
+
+
 def listed_visitors(visitors: DataFrame, target_npis: DataFrame) -> DataFrame:
     """Each target list with the visitors on it, as ``list_name`` and the
     visitors' columns; a visitor on several lists has a row for each."""
@@ -213,18 +228,41 @@ def frequency_by_month(days: DataFrame, months: Sequence[tuple[int, int]]) -> Da
     return wide.select("dg_id", *[L.frequency_band_count(F.col(c)).alias(c) for c in names])
 
 
-def urls_per_session(clean_events: DataFrame) -> DataFrame:
-    """Mean number of distinct raw URLs over each visitor's sessions."""
-    per_session = (
-        clean_events.filter(F.col("session_id").isNotNull() & F.col("dg_id").isNotNull())
-        .groupBy("dg_id", "session_id")
-        .agg(F.count_distinct("url").alias("_urls"))
+def session_visits(views: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per visitor and session (either may be null): ``days``, the dates of its
+    views, and ``urls``, its number of distinct raw URLs. ``more`` names further
+    aggregates of its views.
+
+    What is known per visitor follows from this table, so a job that needs several such
+    things reads the page views once. Views are combined map-side, and a session has few
+    dates, so neither a busy visitor nor a long session makes a large row.
+    """
+    return views.groupBy("dg_id", "session_id").agg(
+        F.collect_set(F.to_date("timestamp")).alias("days"),
+        F.count_distinct("url").alias("urls"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     )
-    return per_session.groupBy("dg_id").agg(
-        F.count(F.lit(1)).alias("sessions"), F.avg("_urls").alias("urls_per_session")
+
+
+def days_of(visits: DataFrame) -> DataFrame:
+    """The active days (see :func:`active_days`) in a table of visits."""
+    return visits.select("dg_id", F.explode("days").alias("dt")).distinct()
+
+
+def session_depth(visits: DataFrame) -> DataFrame:
+    """Mean number of distinct raw URLs over each visitor's sessions. Visitors whose
+    views have no session have null: they are active all the same."""
+    own = F.col("session_id").isNotNull()
+    return visits.filter(F.col("dg_id").isNotNull()).groupBy("dg_id").agg(
+        F.count_if(own).alias("sessions"), F.avg(F.when(own, F.col("urls"))).alias("urls_per_session")
     )
 
 
+def urls_per_session(clean_events: DataFrame) -> DataFrame:
+    """Number of sessions and mean depth of each visitor who has sessions."""
+    return session_depth(session_visits(clean_events.filter(F.col("session_id").isNotNull())))
+
+
 def visitor_day_bands(days: DataFrame, end: Column, months: Sequence[tuple[int, int]],
                       cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER) -> DataFrame:
     """Overall, quarterly and monthly frequency of each visitor from one
@@ -252,28 +290,13 @@ def visitor_day_bands(days: DataFrame, end: Column, months: Sequence[tuple[int,
     return per.select(*cols)
 
 
-def session_depth(events: DataFrame) -> DataFrame:
-    """Per visitor with any clean event: ``has_event`` and the mean number
-    of distinct URLs over its sessions, from one (visitor, session)
-    aggregation; views without a session mark activity only."""
-    per_session = (
-        events.filter(F.col("dg_id").isNotNull())
-        .groupBy("dg_id", "session_id")
-        .agg(F.count_distinct("url").alias("_urls"))
-    )
-    return per_session.groupBy("dg_id").agg(
-        F.lit(1).alias("has_event"),
-        F.avg(F.when(F.col("session_id").isNotNull(), F.col("_urls"))).alias("urls_per_session"),
-    )
-
-
-def visitor_summary(cohort: DataFrame, days: DataFrame, clean_events: DataFrame, end: Column,
+def visitor_summary(cohort: DataFrame, visits: DataFrame, end: Column,
                     months: Sequence[tuple[int, int]], personas: DataFrame | None,
                     cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER) -> DataFrame:
     """One row per cohort visitor: attributes, activity, frequency overall,
     per quarter and per month, URLs per session and persona.
 
-    ``days`` are the active days of :func:`active_days`. Everything is one row
+    ``visits`` are those of :func:`session_visits`. Everything is one row
     per visitor before it is joined to the cohort. Inactive visitors keep null
     metrics. A cohort may have a ``list_name``: then it has a row for each
     list of a visitor, and so do the personas.
@@ -281,8 +304,8 @@ def visitor_summary(cohort: DataFrame, days: DataFrame, clean_events: DataFrame,
     keys = [c for c in ("list_name", "dg_id") if c in cohort.columns]
     out = (
         cohort.select(*keys[:-1], *VISITOR_ATTRIBUTES)
-        .join(session_depth(clean_events), on="dg_id", how="left")
-        .join(visitor_day_bands(days, end, months, cuts, last), on="dg_id", how="left")
+        .join(session_depth(visits).withColumn("has_event", F.lit(1)), on="dg_id", how="left")
+        .join(visitor_day_bands(days_of(visits), end, months, cuts, last), on="dg_id", how="left")
     )
     persona_col = F.lit(None).cast("string")
     if personas is not None:
@@ -355,27 +378,36 @@ def specialty_frequency(summary: DataFrame, min_active: int = 10) -> DataFrame:
     )
 
 
+# The kinds of favorites: the labels that a visitor's views bear.
+FAVORITES = ("site_category", "disease_category")
+
+
+def session_labels() -> dict[str, Column]:
+    """The labels of each kind that a session's views bear, for :func:`session_visits`."""
+    return {kind: F.collect_set(kind) for kind in FAVORITES}
+
+
+def favorite_labels(visits: DataFrame) -> DataFrame:
+    """Each visitor's label of each kind with the most sessions; ties go to the
+    smallest label."""
+    kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("labels")) for kind in FAVORITES]))
+    per = (
+        visits.filter(F.col("session_id").isNotNull() & F.col("dg_id").isNotNull())
+        .select("dg_id", kinds.alias("_k"))
+        .select("dg_id", "_k.kind", F.explode("_k.labels").alias("label"))
+        .groupBy("dg_id", "kind", "label")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    best = F.min_by(F.struct("label", "sessions"), F.struct(-F.col("sessions"), F.col("label")))
+    return per.groupBy("dg_id", "kind").agg(best.alias("_b")).select("dg_id", "kind", "_b.label", "_b.sessions")
+
+
 def favorite_category(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Each visitor's site category and disease category with the most
-    distinct sessions; ties go to the smallest label."""
-    listed = visitors.select("dg_id").distinct()
-    base = categorized.filter(F.col("session_id").isNotNull() & F.col("dg_id").isNotNull())
-    parts = []
-    for kind in ("site_category", "disease_category"):
-        per = (
-            base.filter(F.col(kind).isNotNull())
-            .groupBy("dg_id", F.col(kind).alias("label"))
-            .agg(F.count_distinct("session_id").alias("sessions"))
-        )
-        best = per.groupBy("dg_id").agg(
-            F.min_by(
-                F.struct("label", "sessions"), F.struct(-F.col("sessions"), F.col("label"))
-            ).alias("_b")
-        )
-        parts.append(best.select("dg_id", F.lit(kind).alias("kind"), "_b.label", "_b.sessions"))
-    fav = parts[0].unionByName(parts[1])
+    """Each listed visitor's site category and disease category with the most
+    distinct sessions."""
+    favorites = favorite_labels(session_visits(categorized, session_labels()))
     # An inner join, as Spark would move a semi join below the aggregates.
-    return fav.join(listed, on="dg_id", how="inner")
+    return favorites.join(visitors.select("dg_id").distinct(), on="dg_id", how="inner")
 
 
 def visitor_interest(frequency: DataFrame, depth: DataFrame, favorites: DataFrame,
@@ -460,3 +492,81 @@ def target_list_engagement(target_npis: DataFrame, visitors: DataFrame, activity
         F.try_divide(F.col("active_visitors").cast("double"), F.col("matched_visitors")).alias("pct_active"),
         "sessions", "pharma_sessions", "unicorn", "bookworm", "butterfly", "cat",
     )
+
+
+def site_labels(url_categories: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The labels of each taxonomy row: url_category_id, kind (``site_category`` or
+    ``disease_category``) and label, each once."""
+    own = url_categories.select("url_category_id", F.lit("site_category").alias("kind"), F.col("site_category").alias("label"))
+    areas = bridges.filter(F.col("kind") == "disease_category").select("url_category_id", "kind", "label")
+    return own.filter(F.col("label").isNotNull()).unionByName(areas).distinct()
+
+
+def content_by_frequency(visits: DataFrame, frequency: DataFrame, labels: DataFrame) -> DataFrame:
+    """Which labels the visitors of each frequency band look at.
+
+    ``visits`` have ``sites``, the taxonomy rows that their views match. Sessions are
+    counted once, also if several visitors share one.
+    """
+    bands = frequency.select("dg_id", "frequency_category")
+    sizes = bands.groupBy("frequency_category").agg(F.count(F.lit(1)).alias("_size"))
+    viewed = (
+        visits.filter(F.col("dg_id").isNotNull())
+        .select("dg_id", "session_id", F.explode("sites").alias("url_category_id"))
+        .join(bounded_broadcast(labels), on="url_category_id", how="inner")
+        .select("dg_id", "session_id", "kind", "label").distinct()
+        .join(bands, on="dg_id", how="inner")
+    )
+    counts = viewed.groupBy("frequency_category", "kind", "label").agg(
+        F.count_distinct("dg_id").alias("visitors"), F.count_distinct("session_id").alias("sessions")
+    )
+    return counts.join(F.broadcast(sizes), on="frequency_category", how="inner").select(
+        "frequency_category", "kind", "label", "visitors", "sessions", (F.col("visitors") / F.col("_size")).alias("share_of_band")
+    )
+
+
+def sessions_by_label(visits: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per visitor and label, the sessions with a view that bears it: dg_id, label,
+    sessions. ``visits`` have ``sites`` as for :func:`content_by_frequency`."""
+    return (
+        visits.filter(F.col("dg_id").isNotNull() & F.col("session_id").isNotNull())
+        .select("dg_id", "session_id", F.explode("sites").alias("url_category_id"))
+        .join(bounded_broadcast(labels), on="url_category_id", how="inner")
+        .select("dg_id", "session_id", "label").distinct()
+        .groupBy("dg_id", "label").agg(F.count(F.lit(1)).alias("sessions"))
+    )
+
+
+def target_lookalikes(interests: DataFrame, flagged_visitors: DataFrame, target_npis: DataFrame) -> DataFrame:
+    """For each target list, how much the reading of every other practitioner is like
+    that of the listed ones.
+
+    ``interests`` has dg_id, label and sessions. Each visitor's counts are scaled to length
+    1, and a list's profile is the mean of its visitors. ``similarity`` is the cosine of
+    the angle to the profile. Excluded visitors count for profiles but are not returned.
+    """
+    lengths = interests.groupBy("dg_id").agg(F.sqrt(F.sum(F.col("sessions").cast("double") ** 2)).alias("_length"))
+    scaled = interests.join(lengths, on="dg_id", how="inner").select("dg_id", "label", (F.col("sessions") / F.col("_length")).alias("weight"))
+    known = flagged_visitors.filter(F.col("npi_number").isNotNull()).select("dg_id", "npi_number", "exclude")
+    scaled = materialized(scaled.join(known, on="dg_id", how="inner"))
+
+    lists = target_npis.filter(F.col("npi_number").isNotNull()).select("list_name", "npi_number").distinct()
+    listed = scaled.join(bounded_broadcast(lists), on="npi_number", how="inner")
+    # The angle doesn't change if the sum stands for the mean.
+    profile = materialized(listed.groupBy("list_name", "label").agg(F.sum("weight").alias("share")))
+    sizes = profile.groupBy("list_name").agg(F.sqrt(F.sum(F.col("share") ** 2)).alias("_size"))
+    profile = profile.join(sizes, on="list_name", how="inner").select("list_name", "label", (F.col("share") / F.col("_size")).alias("share"))
+
+    names = sorted(r.list_name for r in sizes.select("list_name").collect())  # one row per list
+    others = scaled.filter(F.col("exclude") == 0)
+    product = others.join(bounded_broadcast(profile), on="label", how="inner").groupBy("list_name", "dg_id").agg(
+        F.sum(F.col("weight") * F.col("share")).alias("_cosine")
+    )
+    whole = (
+        others.select("dg_id", "npi_number").distinct()
+        .select("dg_id", "npi_number", F.explode(F.lit(names) if names else F.array().cast("array<string>")).alias("list_name"))
+        .join(bounded_broadcast(lists), on=["list_name", "npi_number"], how="left_anti")
+    )
+    return whole.join(product, on=["list_name", "dg_id"], how="left").select(
+        "list_name", "dg_id", "npi_number", F.least(F.coalesce("_cosine", F.lit(0.0)), F.lit(1.0)).alias("similarity")
+    )

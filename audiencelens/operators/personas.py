@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from audiencelens.functions import labels as L
 
@@ -139,3 +140,61 @@ def segment_shares(segments: DataFrame) -> DataFrame:
         F.avg("heavy").alias("heavy_share"),
         F.avg("light").alias("light_share"),
     )
+
+
+# Columns that count a visitor's sessions of each branded use case.
+BRANDED_COUNTS = {
+    "branded_pharma": "Branded Pharma",
+    "unbranded_pharma": "Unbranded Pharma",
+    "publication_research": "Publication Research",
+    "education_tools": "Education/Tools",
+    "professional_social": "Professional/Social Media",
+    "other": "Other",
+}
+
+
+def branded_segments(sessions: DataFrame, heavy_min: int = 5, light_max: int = 3) -> DataFrame:
+    """Per visitor: sessions by branded use case, how many of these they use, and their
+    volume.
+
+    A session's use case is that of its first row. Pharma sites that are neither branded
+    nor unbranded have none, so their sessions count in the total only.
+    """
+    use = L.use_case_branded("site_category", "site_sub_category")
+    per = sessions.select("dg_id", use.alias("_use")).groupBy("dg_id").agg(
+        F.count(F.lit(1)).alias("total_sessions"),
+        *[F.count_if(F.col("_use") == label).alias(name) for name, label in BRANDED_COUNTS.items()],
+    )
+    number = sum((F.col(c) > 0).cast("int") for c in BRANDED_COUNTS)
+    sole = F.coalesce(*[F.when(F.col(c) > 0, F.lit(label)) for c, label in BRANDED_COUNTS.items()])
+    return per.select(
+        "dg_id", "total_sessions", *BRANDED_COUNTS,
+        number.alias("number_use_cases"),
+        F.when(number == 1, sole).alias("sole_use_case"),
+        (F.col("total_sessions") >= heavy_min).cast("int").alias("heavy"),
+        (F.col("total_sessions") <= light_max).cast("int").alias("light"),
+    )
+
+
+def persona_shifts(sessions: DataFrame, quarters: Sequence[str]) -> DataFrame:
+    """How many visitors go from one persona to another between neighbouring quarters.
+
+    A persona follows from the visitor's sessions in that quarter; without any that say
+    something it is ``none``. Visitors with none in both quarters are left out.
+    """
+    labels = persona_labels(use_case_mix(sessions.filter(F.col("quarter").isNotNull()), ("dg_id", "quarter")))
+    wide = labels.groupBy("dg_id").agg(
+        *[F.coalesce(F.max(F.when(F.col("quarter") == q, F.col("persona"))), F.lit("none")).alias(q) for q in quarters]
+    )
+    steps = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("from_quarter"), F.col(a).alias("from_persona"), F.col(b).alias("to_persona"))
+        for a, b in zip(quarters[:-1], quarters[1:])
+    ]))
+    moves = (
+        wide.select(steps.alias("_s")).select("_s.*")
+        .filter((F.col("from_persona") != "none") | (F.col("to_persona") != "none"))
+        .groupBy("from_quarter", "from_persona", "to_persona").agg(F.count(F.lit(1)).alias("visitors"))
+    )
+    # One row per pair of personas and quarter.
+    whole = F.sum("visitors").over(Window.partitionBy("from_quarter", "from_persona"))
+    return moves.withColumn("share", F.col("visitors") / whole)

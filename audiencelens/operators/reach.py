@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.runtime import bounded_broadcast
@@ -130,16 +130,16 @@ def approx_reach_by_site(categorized: DataFrame, visitors: DataFrame, url_catego
     )
 
 
-def firm_audience_personas(categorized: DataFrame, personas: DataFrame) -> DataFrame:
-    """Persona mix of each firm's identified audience."""
-    audience = (
-        categorized.filter((F.col("site_category") == PHARMA) & F.col("pharma_firm").isNotNull()
-                           & F.col("dg_id").isNotNull())
-        .select("pharma_firm", "dg_id")
-        .distinct()
-        .join(personas.select("dg_id", "persona"), on="dg_id", how="inner")
-    )
-    per = audience.groupBy("pharma_firm", "persona").agg(F.count(F.lit(1)).alias("visitors"))
+def pharma_firms() -> Column:
+    """The firms whose pharma sites a group of categorized views reached."""
+    return F.collect_set(F.when(F.col("site_category") == PHARMA, F.col("pharma_firm")))
+
+
+def firm_audience_personas(audience: DataFrame, personas: DataFrame) -> DataFrame:
+    """Persona mix of each firm's identified audience. ``audience`` has one row per
+    pharma_firm and dg_id."""
+    known = audience.join(personas.select("dg_id", "persona"), on="dg_id", how="inner")
+    per = known.groupBy("pharma_firm", "persona").agg(F.count(F.lit(1)).alias("visitors"))
     sizes = per.groupBy("pharma_firm").agg(F.sum("visitors").alias("_size"))
     return per.join(sizes, on="pharma_firm", how="inner").select(
         "pharma_firm", "persona", "visitors", (F.col("visitors") / F.col("_size")).alias("share")
@@ -180,3 +180,28 @@ def firm_overlap(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
         "firm_a", "firm_b", "npis_a", "npis_b", "npis_both",
         (F.col("npis_both") / F.col("npis_a")).alias("share_a"), (F.col("npis_both") / F.col("npis_b")).alias("share_b"),
     )
+
+
+def audience_retention(reached: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Of the practitioners a firm reached in a month, how many it reaches again in each
+    later month of the data.
+
+    ``reached`` has one row per visitor and month with views: dg_id, month and firms, the
+    pharma firms whose sites they viewed (see :func:`pharma_firms`). Visitors who share an
+    NPI are one practitioner.
+    """
+    months = sorted(r.month for r in reached.select("month").distinct().collect())  # one row per month of the data
+    known = visitors.filter(F.col("npi_number").isNotNull()).select("dg_id", "npi_number")
+    per_npi = (
+        reached.filter(F.size("firms") > 0).join(known, on="dg_id", how="inner")
+        .select("npi_number", "month", F.explode("firms").alias("pharma_firm"))
+        .groupBy("pharma_firm", "npi_number").agg(F.collect_set("month").alias("months"))
+    )
+    every = F.lit(months) if months else F.array().cast("array<date>")
+    grid = per_npi.select("pharma_firm", "months", F.explode("months").alias("month")).select(
+        "pharma_firm", "months", "month", F.explode(F.filter(every, lambda m: m > F.col("month"))).alias("later_month")
+    )
+    counts = grid.groupBy("pharma_firm", "month", "later_month").agg(
+        F.count(F.lit(1)).alias("npis"), F.count_if(F.array_contains("months", F.col("later_month"))).alias("npis_again")
+    )
+    return counts.withColumn("share", F.col("npis_again") / F.col("npis"))

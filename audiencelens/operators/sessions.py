@@ -87,30 +87,37 @@ def session_rollup(tagged: DataFrame, cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER,
     )
 
 
-def first_views(tagged: DataFrame) -> DataFrame:
-    """Per (session, visitor), the visitor's first row in delivery order: its
-    place and its use case, as ``first``."""
-    order = F.struct(
+def first_view() -> Column:
+    """The first of a group of tagged rows in delivery order: its place and its use case."""
+    return F.min(F.struct(
         "event_id", F.col("url_category_id").isNull().alias("no_site"), "url_category_id", "use_case"
-    )
+    ))
+
+
+def use_cases_of_sessions(visits: DataFrame) -> DataFrame:
+    """The use case of each session and the visitor who has its first view: session_id,
+    dg_id, use_case. ``visits`` has one row per visitor and session with its
+    :func:`first_view` as ``first``."""
     return (
-        tagged.filter(F.col("session_id").isNotNull() & F.col("dg_id").isNotNull())
-        .groupBy("session_id", "dg_id")
-        .agg(F.min(order).alias("first"))
+        visits.filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.min(F.struct("first", "dg_id")).alias("_f"))
+        .select("session_id", "_f.dg_id", "_f.first.use_case")
     )
 
 
-def sessions_of(firsts: DataFrame, members: DataFrame) -> DataFrame:
+def sessions_of(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Sessions built from the members' own views alone, each belonging to the
     member who has its first one.
 
-    ``members`` has dg_id, and may have columns that name groups; sessions are
+    ``visits`` are as in :func:`use_cases_of_sessions`. ``members`` has dg_id, and may have columns that name groups; sessions are
     then built for each group apart. Sessions are one row per visitor before the
     join, so a busy visitor's page views never meet there.
     """
     groups = [c for c in members.columns if c != "dg_id"]
     return (
-        firsts.join(members, on="dg_id", how="inner")
+        visits.filter(F.col("session_id").isNotNull())
+        .join(members, on="dg_id", how="inner")
         .groupBy(*groups, "session_id")
         .agg(F.min(F.struct("first", "dg_id")).alias("_f"))
         .select(*groups, "session_id", "_f.dg_id", "_f.first.use_case")

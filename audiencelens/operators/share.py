@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from audiencelens.functions.urls import site_root, clean_url
 from audiencelens.runtime import bounded_broadcast
@@ -129,6 +130,27 @@ def monthly_auth_share(daily_share: DataFrame, url_categories: DataFrame,
     )
 
 
+def auth_share_trend(daily_share: DataFrame, url_categories: DataFrame) -> DataFrame:
+    """Authenticated share of each pharma site per calendar month, beside that of the
+    month just before (null if that month has no rows).
+
+    Months of different years stay apart. ``daily_share`` should count missing anonymous
+    days as zero, so that a month's total covers all its days.
+    """
+    counts = ("authorized_visits", "identified_visits", "unk_sessions", "total_visits")
+    monthly = daily_share.groupBy("url_category_id", F.trunc("dt", "month").alias("month")).agg(*[F.sum(c).alias(c) for c in counts])
+    share = _ratio(F.col("authorized_visits"), F.col("total_visits"))
+    monthly = monthly.withColumn("pct_authorized", share)
+    # A site has one row per month.
+    before = Window.partitionBy("url_category_id").orderBy("month")
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    monthly = monthly.withColumn("pct_before", F.when(adjacent, F.lag("pct_authorized").over(before)))
+    sites = bounded_broadcast(url_categories.select("url_category_id", "url", "pharma_firm"))
+    return monthly.join(sites, on="url_category_id", how="inner").select(
+        "url_category_id", "month", "url", "pharma_firm", *counts, "pct_authorized", "pct_before"
+    )
+
+
 def site_auth_share(categorized: DataFrame, visitors: DataFrame) -> DataFrame:
     """All-time authenticated share of identified page views per pharma site.
 
@@ -317,6 +339,16 @@ def _disease_terms(col: F.Column) -> F.Column:
     return F.array_distinct(F.filter(pieces, lambda p: p != ""))
 
 
+GRAM = 3
+
+
+def _grams(text: F.Column) -> F.Column:
+    """The distinct substrings of up to ``GRAM`` characters."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    sizes = F.sequence(F.lit(1), F.lit(GRAM))
+    return F.array_distinct(F.flatten(F.transform(places, lambda at: F.transform(sizes, lambda n: F.substring(text, at, n)))))
+
+
 def peer_benchmark(site_share: DataFrame, min_sites: int = 3, scope: str = "all") -> DataFrame:
     """Per pharma site: its own share, its disease category's pooled share
     and the pooled share of each of its diseases, as percentages.
@@ -326,9 +358,8 @@ def peer_benchmark(site_share: DataFrame, min_sites: int = 3, scope: str = "all"
     term's peers are the sites whose lower-cased disease text contains it
     (``scope='category'`` searches only inside the site's category). Peer
     totals are computed once per category or term and joined back, so no
-    per-site loop and no pairs of sites are formed; the contains-join runs
-    between distinct terms and the per-site table, both bounded by the
-    taxonomy.
+    per-site loop and no pairs of sites are formed. Terms meet only the sites
+    whose text has their first three letters.
     """
     if scope not in ("all", "category"):
         raise ValueError("scope must be 'all' or 'category'")
@@ -354,14 +385,12 @@ def peer_benchmark(site_share: DataFrame, min_sites: int = 3, scope: str = "all"
     site_terms = with_cat.select(
         "pharma_id", "url", "disease_category", F.explode(_disease_terms(F.col("disease"))).alias("term")
     )
-    terms = site_terms.select("term", "disease_category").distinct()
-    peers = bounded_broadcast(
-        sites.select(
-            F.col("disease_category").alias("_peer_cat"), F.lower(F.col("disease")).alias("_peer_disease"),
-            "authorized_visits", "total_visits",
-        )
+    terms = site_terms.select("term", "disease_category", F.substring("term", 1, GRAM).alias("gram")).distinct()
+    peers = sites.select(
+        F.col("disease_category").alias("_peer_cat"), F.lower(F.col("disease")).alias("_peer_disease"),
+        "authorized_visits", "total_visits", F.explode(_grams(F.lower(F.col("disease")))).alias("gram"),
     )
-    cond = F.col("_peer_disease").contains(F.col("term"))
+    cond = (terms["gram"] == peers["gram"]) & F.col("_peer_disease").contains(F.col("term"))
     if scope == "category":
         cond = cond & (F.col("_peer_cat") == F.col("disease_category"))
     term_stats = terms.join(peers, on=cond, how="inner").groupBy("term", "disease_category").agg(

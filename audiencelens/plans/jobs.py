@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelens.functions import labels as L
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import (
     cleaning,
@@ -187,6 +188,26 @@ def engagement_segment_shares(spark: SparkSession, tables_dir: str) -> DataFrame
     return personas.segment_shares(personas.engagement_segments(Workload(spark, tables_dir).session_firsts))
 
 
+def behavior_segments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Use of each branded kind of site per visitor, its breadth and volume, and the
+    behavior group of heavy users. Each group's size and mean sessions are written as CSV."""
+    w = Workload(spark, tables_dir)
+    segments = w.materialized(personas.branded_segments(w.session_firsts))
+    groups = clustering.behavior_groups(segments.filter("heavy = 1"), list(personas.BRANDED_COUNTS))
+    rows = w.materialized(segments.join(groups, on="dg_id", how="left").select(*segments.columns, "cluster"))
+    profile = rows.filter("heavy = 1").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("visitors"), F.avg("total_sessions").alias("mean_sessions")
+    )
+    _export(spark, "behavior_groups", profile)
+    return rows
+
+
+def persona_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How visitors move between personas from one quarter to the next."""
+    w = Workload(spark, tables_dir)
+    return personas.persona_shifts(w.session_firsts, L.quarter_labels(w.cuts, w.last_quarter))
+
+
 def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session table with visitor attributes and persona, as CSV."""
     w = Workload(spark, tables_dir)
@@ -313,6 +334,33 @@ def visitor_summary_by_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export(spark, "visitor_summary_by_list", Workload(spark, tables_dir).visitor_summary_by_list())
 
 
+def random_view_cohort(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 0) -> DataFrame:
+    """Visitor summary of the practitioners behind a few page views drawn at random,
+    written as CSV."""
+    w = Workload(spark, tables_dir)
+    cohort = w.materialized(cohorts.visitors_of_random_views(w.clean_events, w.visitors, n, seed))
+    summary = w.summary_of(cohort)
+    return _export(spark, "random_view_cohort", summary.select(
+        *cohorts.VISITOR_ATTRIBUTES, "has_event", "sessions_per_month", "frequency_category", "urls_per_session"
+    ))
+
+
+def content_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kinds of site and disease areas that each visit-frequency band looks at."""
+    w = Workload(spark, tables_dir)
+    visits = w.visits({"sites": F.collect_set("url_category_id")})
+    labels = cohorts.site_labels(w.tables.url_categories, w.bridges)
+    return cohorts.content_by_frequency(visits, w.materialized(w.frequency_of(visits)), labels)
+
+
+def target_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practitioners whose reading is like that of each target list's members."""
+    w = Workload(spark, tables_dir)
+    visits = w.visits({"sites": F.collect_set("url_category_id")})
+    areas = cohorts.site_labels(w.tables.url_categories, w.bridges).filter("kind = 'disease_category'")
+    return cohorts.target_lookalikes(cohorts.sessions_by_label(visits, areas), w.flagged_visitors, w.tables.target_npis)
+
+
 def cohort_overview(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
     """One-row summary of a cohort's visitor summary."""
     w = Workload(spark, tables_dir)
@@ -334,10 +382,8 @@ def favorite_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_interest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency, depth and favorites per active visitor, as CSV."""
     w = Workload(spark, tables_dir)
-    rows = cohorts.visitor_interest(
-        w.visit_frequency, w.urls_per_session, cohorts.favorite_category(w.categorized_views, w.visitors),
-        w.visitors,
-    )
+    visits = w.visits(cohorts.session_labels())
+    rows = cohorts.visitor_interest(w.frequency_of(visits), cohorts.session_depth(visits), cohorts.favorite_labels(visits), w.visitors)
     return _export(spark, "visitor_interest", rows)
 
 
@@ -351,8 +397,12 @@ def cohort_event_extract(spark: SparkSession, tables_dir: str, list_name: str |
 def target_list_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reach, activity and persona split of each target list."""
     w = Workload(spark, tables_dir)
-    return cohorts.target_list_engagement(w.tables.target_npis, w.visitors, w.activity, w.session_firsts,
-                                          w.personas)
+    visits = w.visits({"first": sessions.first_view()})
+    own = w.listed(sessions.use_cases_of_sessions(visits))
+    return cohorts.target_list_engagement(
+        w.tables.target_npis, w.visitors, cohorts.flag_activity(w.visitors, visits), own,
+        personas.persona_labels(personas.use_case_mix(own)),
+    )
 
 
 # Authenticated share, peers and reach --------------------------------------
@@ -372,6 +422,13 @@ def monthly_auth_share_extract(spark: SparkSession, tables_dir: str) -> DataFram
     return _export(spark, "monthly_auth_share", Workload(spark, tables_dir).monthly_share)
 
 
+def auth_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authenticated share of each pharma site from month to month, written as CSV."""
+    w = Workload(spark, tables_dir)
+    daily = share.daily_auth_share(w.pharma_daily, w.anonymous_daily, missing_unknown="zero")
+    return _export(spark, "auth_share_trend", share.auth_share_trend(daily, w.tables.url_categories))
+
+
 def site_auth_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time authenticated share of page views per pharma site."""
     return Workload(spark, tables_dir).site_share
@@ -450,7 +507,17 @@ def approx_reach_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 def firm_audience_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persona mix of each pharma firm's identified audience."""
     w = Workload(spark, tables_dir)
-    return reach.firm_audience_personas(w.categorized_views, w.personas)
+    visits = w.visits({"first": sessions.first_view(), "firms": reach.pharma_firms()})
+    audience = visits.select(F.explode("firms").alias("pharma_firm"), "dg_id").distinct()
+    own = w.listed(sessions.use_cases_of_sessions(visits))
+    return reach.firm_audience_personas(audience, personas.persona_labels(personas.use_case_mix(own)))
+
+
+def audience_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of a pharma firm's monthly audience that it reaches again later."""
+    w = Workload(spark, tables_dir)
+    months = w.categorized_views.filter(F.col("timestamp").isNotNull()).groupBy("dg_id", F.trunc("timestamp", "month").alias("month"))
+    return reach.audience_retention(w.materialized(months.agg(reach.pharma_firms().alias("firms"))), w.visitors)
 
 
 def firm_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

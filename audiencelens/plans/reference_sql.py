@@ -269,8 +269,8 @@ SELECT *, {_use_case('site_category')} AS use_case,
    WHEN site_category IN ('Professional Social', 'Medical Association', 'Recruiter')
      THEN 'Professional/Social Media'
    WHEN site_category IN ('Pharma', 'Med Device') THEN
-     CASE WHEN trim(site_sub_category) IN ('Branded HCP', 'Branded Consumer') THEN 'Branded Pharma'
-          WHEN trim(site_sub_category) IN ('Unbranded HCP', 'Unbranded Consumer') THEN 'Unbranded Pharma'
+     CASE WHEN {_trim('site_sub_category')} IN ('Branded HCP', 'Branded Consumer') THEN 'Branded Pharma'
+          WHEN {_trim('site_sub_category')} IN ('Unbranded HCP', 'Unbranded Consumer') THEN 'Unbranded Pharma'
      END
    ELSE 'Other' END AS use_case_branded
 FROM categorized""")
@@ -1008,6 +1008,92 @@ SELECT u.scheme, coalesce(u.named, 'other') AS use_cases, CAST(u.n AS INTEGER) A
        count(*) / sum(count(*)) OVER (PARTITION BY u.scheme) AS share
 FROM sets u JOIN sessions s ON s.session_id = u.session_id GROUP BY 1, 2, 3""")
 
+AUTH_SHARE_TREND = _with(PHARMA_DAILY, """,
+trend AS (
+  SELECT url_category_id, CAST(date_trunc('month', dt) AS DATE) AS month, sum(authorized_visits) AS authorized_visits,
+         sum(identified_visits) AS identified_visits, sum(coalesce(unk_sessions, 0)) AS unk_sessions,
+         sum(identified_visits + coalesce(unk_sessions, 0)) AS total_visits
+  FROM daily_share GROUP BY ALL
+),
+shares AS (SELECT *, authorized_visits / nullif(total_visits, 0) AS pct_authorized FROM trend)
+SELECT s.url_category_id, s.month, t.url, t.pharma_firm, s.authorized_visits, s.identified_visits, s.unk_sessions,
+       s.total_visits, s.pct_authorized, b.pct_authorized AS pct_before
+FROM shares s JOIN url_categories t ON t.url_category_id = s.url_category_id
+LEFT JOIN shares b ON b.url_category_id = s.url_category_id AND b.month = s.month - INTERVAL 1 MONTH""")
+
+AUDIENCE_RETENTION = _with(CATEGORIZED, """,
+reached AS (
+  SELECT DISTINCT c.pharma_firm, v.npi_number, CAST(date_trunc('month', c.timestamp) AS DATE) AS month
+  FROM categorized c JOIN visitors v ON v.dg_id = c.dg_id
+  WHERE c.site_category = 'Pharma' AND c.pharma_firm IS NOT NULL AND v.npi_number IS NOT NULL AND c.timestamp IS NOT NULL
+),
+months AS (SELECT DISTINCT CAST(date_trunc('month', timestamp) AS DATE) AS month FROM clean WHERE timestamp IS NOT NULL)
+SELECT r.pharma_firm, r.month, m.month AS later_month, count(*) AS npis, count(a.npi_number) AS npis_again,
+       count(a.npi_number) / count(*) AS share
+FROM reached r JOIN months m ON m.month > r.month
+LEFT JOIN reached a ON a.pharma_firm = r.pharma_firm AND a.npi_number = r.npi_number AND a.month = m.month
+GROUP BY r.pharma_firm, r.month, m.month""")
+
+PERSONA_SHIFT = _with(SESSIONS, """,
+counts AS (
+  SELECT dg_id, quarter, count(*) FILTER (WHERE use_case = 'pharma_device') AS pharma,
+         count(*) FILTER (WHERE use_case = 'publications_ed_tools') AS pubs,
+         count(*) FILTER (WHERE use_case = 'professional_social_media') AS social
+  FROM sessions WHERE quarter IS NOT NULL GROUP BY ALL
+),
+labels AS (
+  SELECT dg_id, quarter, CASE WHEN 2 * social > pharma + pubs + social THEN 'butterfly'
+         WHEN 2 * pharma >= pharma + pubs + social THEN 'unicorn'
+         WHEN 2 * pubs >= pharma + pubs + social THEN 'bookworm' ELSE 'cat?' END AS persona
+  FROM counts WHERE pharma + pubs + social > 0
+),
+people AS (SELECT DISTINCT dg_id FROM labels),
+moves AS (
+  SELECT q.a AS from_quarter, coalesce(f.persona, 'none') AS from_persona, coalesce(t.persona, 'none') AS to_persona
+  FROM people p, (VALUES ('q1', 'q2'), ('q2', 'q3')) q(a, b)
+  LEFT JOIN labels f ON f.dg_id = p.dg_id AND f.quarter = q.a
+  LEFT JOIN labels t ON t.dg_id = p.dg_id AND t.quarter = q.b
+  WHERE f.persona IS NOT NULL OR t.persona IS NOT NULL
+)
+SELECT from_quarter, from_persona, to_persona, count(*) AS visitors,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_quarter, from_persona) AS share
+FROM moves GROUP BY from_quarter, from_persona, to_persona""")
+
+# The labels of each taxonomy row, once each.
+_SITE_LABELS = f""",
+site_labels AS (
+  SELECT DISTINCT url_category_id, kind, label FROM ({EXPLODE_DISEASES}) WHERE kind = 'disease_category'
+  UNION ALL SELECT url_category_id, 'site_category', site_category FROM url_categories WHERE site_category IS NOT NULL
+)"""
+
+CONTENT_BY_FREQUENCY = _with(CATEGORIZED + DAYS.replace(CLEAN, "", 1) + _SITE_LABELS, f""",
+freq AS (
+  SELECT dg_id, {_band('30 * n', span)} AS frequency_category
+  FROM (SELECT dg_id, min(dt) AS first_dt, count(*) AS n FROM days GROUP BY dg_id)
+)
+SELECT frequency_category, kind, label, count(DISTINCT c.dg_id) AS visitors, count(DISTINCT c.session_id) AS sessions,
+       count(DISTINCT c.dg_id) / any_value(b.size) AS share_of_band
+FROM categorized c JOIN freq USING (dg_id) JOIN site_labels l ON l.url_category_id = c.url_category_id
+JOIN (SELECT frequency_category, count(*) AS size FROM freq GROUP BY 1) b USING (frequency_category)
+GROUP BY frequency_category, kind, label""")
+
+TARGET_LOOKALIKES = _with(CATEGORIZED + FLAGGED + _SITE_LABELS, """,
+interests AS (
+  SELECT c.dg_id, l.label, count(DISTINCT c.session_id) AS n FROM categorized c
+  JOIN site_labels l ON l.url_category_id = c.url_category_id AND l.kind = 'disease_category'
+  WHERE c.session_id IS NOT NULL AND c.dg_id IS NOT NULL GROUP BY ALL
+),
+scaled AS (SELECT i.*, n / sqrt(sum(n * n) OVER (PARTITION BY dg_id)) AS w, f.npi_number, f.exclude
+           FROM interests i JOIN flagged f USING (dg_id) WHERE f.npi_number IS NOT NULL),
+lists AS (SELECT DISTINCT list_name, npi_number FROM target_npis WHERE npi_number IS NOT NULL),
+profile AS (SELECT list_name, label, sum(w) AS p FROM scaled JOIN lists USING (npi_number) GROUP BY ALL),
+unit AS (SELECT list_name, label, p / sqrt(sum(p * p) OVER (PARTITION BY list_name)) AS p FROM profile)
+SELECT n.list_name, s.dg_id, s.npi_number, least(coalesce(sum(s.w * u.p), 0), 1) AS similarity
+FROM scaled s, (SELECT DISTINCT list_name FROM profile) n
+LEFT JOIN unit u ON u.list_name = n.list_name AND u.label = s.label
+WHERE s.exclude = 0 AND NOT EXISTS (SELECT 1 FROM lists l WHERE l.list_name = n.list_name AND l.npi_number = s.npi_number)
+GROUP BY ALL""")
+
 
 def reference_sql() -> dict[str, str]:
     """Name of each job with reference SQL, and its statement."""
@@ -1018,7 +1104,9 @@ def reference_sql() -> dict[str, str]:
         "ambiguous_roots": AMBIGUOUS_ROOTS,
         "anonymous_daily": ANONYMOUS_DAILY,
         "anonymous_totals": ANONYMOUS_TOTALS,
+        "audience_retention": AUDIENCE_RETENTION,
         "auth_share_rollup": AUTH_SHARE_ROLLUP,
+        "auth_share_trend": AUTH_SHARE_TREND,
         "categorize_events": CATEGORIZE_EVENTS,
         "categorized_events_upsert": CATEGORIZED_EVENTS_UPSERT,
         "category_match_rate": CATEGORY_MATCH_RATE,
@@ -1026,6 +1114,7 @@ def reference_sql() -> dict[str, str]:
         "cohort_overview": COHORT_OVERVIEW,
         "column_completeness": COLUMN_COMPLETENESS,
         "content_breakdown": CONTENT_BREAKDOWN,
+        "content_by_frequency": CONTENT_BY_FREQUENCY,
         "daily_auth_share": DAILY_AUTH_SHARE,
         "describe_column": DESCRIBE_COLUMN,
         "describe_dates": DESCRIBE_DATES,
@@ -1058,6 +1147,7 @@ def reference_sql() -> dict[str, str]:
         "peer_benchmark_report": PEER_BENCHMARK_REPORT,
         "persona_bounds": PERSONA_BOUNDS,
         "persona_extract": PERSONA_EXTRACT,
+        "persona_shift": PERSONA_SHIFT,
         "pharma_daily_activity": PHARMA_DAILY_ACTIVITY,
         "pharma_traffic_sources": PHARMA_TRAFFIC_SOURCES,
         "platform_breakdown": PLATFORM_BREAKDOWN,
@@ -1081,6 +1171,7 @@ def reference_sql() -> dict[str, str]:
         "stream_session_rollup": STREAM_SESSION_ROLLUP,
         "tag_use_cases": TAG_USE_CASES,
         "target_list_engagement": TARGET_LIST_ENGAGEMENT,
+        "target_lookalikes": TARGET_LOOKALIKES,
         "taxonomy_change_impact": TAXONOMY_CHANGE_IMPACT,
         "taxonomy_gap_report": TAXONOMY_GAP_REPORT,
         "top_hosts": TOP_HOSTS,

@@ -15,6 +15,7 @@ table, the most expensive step of a job.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from audiencelens.functions import labels as L
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import cleaning, cohorts, personas, sessions, share
 from audiencelens.operators.reach import specialty_universe_load
-from audiencelens.runtime import bounded_broadcast, fits_broadcast, storage_root
+from audiencelens.runtime import bounded_broadcast, fits_broadcast, materialized
 from audiencelens.sources.anonymous import anonymous_daily
 from audiencelens.sources.tables import Tables
 from audiencelens.sources.taxonomy import explode_diseases
@@ -117,7 +118,7 @@ class Workload:
     def months(self) -> list[tuple[int, int]]:
         return [] if self.span[0] is None else cohorts.month_span(*self.span)
 
-    def _listed(self, per_visitor: DataFrame) -> DataFrame:
+    def listed(self, per_visitor: DataFrame) -> DataFrame:
         """Rows of visitors that have a visitors row. For tables that are
         aggregated by visitor already, so that a busy one is a few rows. An inner
         join, as Spark would move a semi join below the aggregate."""
@@ -125,7 +126,7 @@ class Workload:
 
     @cached_property
     def visitor_days(self) -> DataFrame:
-        return self._listed(self.active_days)
+        return self.listed(self.active_days)
 
     @cached_property
     def visit_frequency(self) -> DataFrame:
@@ -133,7 +134,7 @@ class Workload:
 
     @cached_property
     def urls_per_session(self) -> DataFrame:
-        return self._listed(cohorts.urls_per_session(self.clean_views))
+        return self.listed(cohorts.urls_per_session(self.clean_views))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -171,10 +172,8 @@ class Workload:
         return cohorts.cohort_visitors(self.flagged_visitors, self.tables.target_npis, list_name)
 
     def materialized(self, df: DataFrame) -> DataFrame:
-        """A small intermediate read by several branches of one job, computed
-        once and checkpointed (reliably, in the storage root)."""
-        storage_root(self.spark)
-        return df.checkpoint(eager=True)
+        """See :func:`audiencelens.runtime.materialized`."""
+        return materialized(df)
 
     def events_of(self, ids: DataFrame) -> DataFrame:
         """Clean categorized events of the given visitors, who are picked out
@@ -183,27 +182,42 @@ class Workload:
         clean = cleaning.drop_bot_events(own.select(*self.tables.web_events.columns), self.visitors)
         return cat.categorize_events(clean, self.tables.url_categories)
 
-    def views_of(self, ids: DataFrame) -> DataFrame:
-        """Clean views, narrowed to the given visitors when their ids can be
-        broadcast. For aggregates that are joined to the same visitors later."""
-        if not fits_broadcast(ids):
-            return self.clean_views
-        own = self.clean_views.join(F.broadcast(ids), on="dg_id", how="left_semi")
-        return own.select(self.clean_views.columns)
-
-    def personas_of(self, members: DataFrame, views: DataFrame) -> DataFrame:
-        """Personas from the members' own sessions: views of a shared session by
-        someone else don't count. See :func:`sessions.sessions_of` for groups."""
-        tagged = sessions.tag_use_cases(cat.categorize_events(views, self.tables.url_categories))
-        own = sessions.sessions_of(sessions.first_views(tagged), members)
-        return personas.persona_labels(personas.use_case_mix(own, members.columns))
+    def visits(self, more: Mapping[str, Column] | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """All visits (see :func:`cohorts.session_visits`), from one read of the page
+        views. ``more`` may use the labels and use cases of the views.
+
+        With ``ids`` that can be broadcast, only those visitors' views are kept apart;
+        all others tell no more than the dates of the data.
+        """
+        views = self.clean_views
+        if ids is not None and fits_broadcast(ids):
+            own = ids.select("dg_id").distinct().withColumn("_own", F.lit(True))
+            marked = views.join(F.broadcast(own), on="dg_id", how="left")
+            views = marked.select([
+                F.when(F.col("_own"), F.col(c)).alias(c) if c in ("dg_id", "session_id", "url") else F.col(c) for c in views.columns
+            ])
+        if more:
+            views = sessions.tag_use_cases(cat.categorize_events(views, self.tables.url_categories))
+        return self.materialized(cohorts.session_visits(views, more))
+
+    def frequency_of(self, visits: DataFrame) -> DataFrame:
+        """Visit frequency of the visitors of all visits, up to the last date of the data."""
+        last = visits.agg(F.max(F.array_max("days"))).first()[0]
+        return self.listed(cohorts.visit_frequency(cohorts.days_of(visits).filter(F.col("dg_id").isNotNull()), F.lit(last).cast("date")))
+
+    def summary_of(self, cohort: DataFrame) -> DataFrame:
+        """The visitor summary of any rows of the visitors table, without personas."""
+        return self._summary(cohort, cohort.select("dg_id"), False)
 
     def _summary(self, cohort: DataFrame, members: DataFrame, with_personas: bool) -> DataFrame:
-        views = self.views_of(members.select("dg_id").distinct())
-        own = self.personas_of(members, views) if with_personas else None
-        return cohorts.visitor_summary(
-            cohort, self.active_days, views, self.end_date, self.months, own, self.cuts, self.last_quarter
-        )
+        visits = self.visits({"first": sessions.first_view()} if with_personas else None, members)
+        own = None
+        if with_personas:
+            # Views of a shared session by someone else don't count.
+            own = personas.persona_labels(personas.use_case_mix(sessions.sessions_of(visits, members), members.columns))
+        first, last = visits.agg(F.min(F.array_min("days")), F.max(F.array_max("days"))).first()
+        months = [] if first is None else cohorts.month_span(first, last)
+        return cohorts.visitor_summary(cohort, visits, F.lit(last).cast("date"), months, own, self.cuts, self.last_quarter)
 
     def visitor_summary(self, list_name: str | None = None, with_personas: bool = True) -> DataFrame:
         cohort = self.cohort(list_name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be shipped to every task.
@@ -83,6 +83,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """An intermediate read by several branches of one job, computed once and
+    checkpointed (reliably, in the storage root)."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def file_place() -> Column:
+    """What orders rows as they lie in the files that a table is read from: by file
+    name, then by place within the file.
+
+    Spark reads large files first, so the order in which rows arrive isn't that of
+    their files. Rows that come from no file are in order of arrival.
+    """
+    return F.struct(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"), F.monotonically_increasing_id().alias("row")
+    )
+
+
 def dense_ordinal(df: DataFrame, order_cols: list, name: str) -> DataFrame:
     """Number rows 0, 1, 2, ... in the order of ``order_cols``.
 

@@ -8,15 +8,17 @@ stopped half-way redoes only the extract it had not committed.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencelens import schemas
-from audiencelens.runtime import dense_ordinal
+from audiencelens.runtime import dense_ordinal, file_place
 from audiencelens.sources.store import VersionedTable, list_names, read_text, write_text
 
 
@@ -62,12 +64,17 @@ def numbered_from_zero(text: DataFrame, column: str) -> DataFrame:
     """Number the rows in file order where the extract lacks the column."""
     if text.filter(F.col(column).isNotNull()).limit(1).count():
         return text
-    placed = text.withColumn("_place", F.monotonically_increasing_id())
+    placed = text.withColumn("_place", file_place())
     return dense_ordinal(placed, [F.col("_place")], "_ordinal").withColumn(
         column, F.col("_ordinal").cast("string")
     ).select(text.columns)
 
 
+def _whole_number(text: Column) -> Column:
+    """Columns of whole numbers with gaps are often written as 1960.0."""
+    return F.regexp_replace(F.trim(text), r"\.0+$", "")
+
+
 def typed_rows(text: DataFrame, schema: T.StructType) -> DataFrame:
     """Text columns in their declared types, empty text as null. ``_reason`` names
     the first column whose value doesn't fit, else null; ``_raw`` has the row as received."""
@@ -80,8 +87,7 @@ def typed_rows(text: DataFrame, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, T.TimestampNTZType):
             value = F.when(raw.rlike(TIMESTAMP_TEXT), raw.try_cast(f.dataType))
         else:
-            # Whole-number columns with gaps are often written as 1960.0.
-            value = F.regexp_replace(F.trim(raw), r"\.0+$", "").try_cast(f.dataType)
+            value = _whole_number(raw).try_cast(f.dataType)
         typed.append(value.alias(f.name))
         misfits.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"unparseable_{f.name}")))
     reason = F.coalesce(*misfits) if misfits else F.lit(None).cast("string")
@@ -93,7 +99,7 @@ def _typed_events(text: DataFrame) -> DataFrame:
     ts_text = F.col("timestamp")
     # Cast without a time zone, so no session zone moves or drops a time.
     ts = F.when(ts_text.rlike(TIMESTAMP_TEXT), ts_text.try_cast("timestamp_ntz"))
-    eid = F.col("event_id").try_cast("long")
+    eid = _whole_number(F.col("event_id")).try_cast("long")
     reason = F.when(eid.isNull(), F.lit("null_event_id")).when(
         ts_text.isNotNull() & ts.isNull(), F.lit("unparseable_timestamp")
     )
@@ -111,43 +117,65 @@ def _typed_events(text: DataFrame) -> DataFrame:
     )
 
 
-def _read_event_extract(spark: SparkSession, path: str, first_id: Callable[[], int]) -> DataFrame:
+def _read_event_extract(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """The rows of an extract, and whether they lack ids. Then they are numbered
+    from 0 in file order."""
     if path.endswith(".csv") or path.endswith(".csv.gz"):
         # A written row index isn't an event id: it starts anew in each extract.
         text = read_csv_extract(spark, path, schemas.WEB_EVENTS, "_row_index")
-        if text.filter(F.col("event_id").isNotNull()).limit(1).count() == 0:
-            # Extract without ids: number rows in file order, after all stored ids.
-            text = dense_ordinal(
-                text.withColumn("_file_order", F.monotonically_increasing_id()),
-                ["_file_order"], "_ordinal",
-            ).withColumn("event_id", (F.col("_ordinal") + first_id()).cast("string")).drop(
-                "_ordinal", "_file_order"
-            )
-        return _typed_events(text)
+        bare = text.filter(F.col("event_id").isNotNull()).isEmpty()
+        return _typed_events(numbered_from_zero(text, "event_id") if bare else text), bare
     typed = spark.read.schema(schemas.WEB_EVENTS).parquet(path)
     return typed.select(
         "*",
         F.when(F.col("event_id").isNull(), F.lit("null_event_id")).alias("_reason"),
         F.col("event_id").cast("string").alias("_raw_event_id"),
         F.col("timestamp").cast("string").alias("_raw_timestamp"),
-    )
+    ), False
+
+
+@dataclass
+class LoadedExtract:
+    """What the commit marker of a loaded extract says.
+
+    ``ids`` are the smallest and largest event id of its stored rows, or None. ``given``
+    lists ranges of ids that were assigned here, not received. ``moved`` maps the first
+    id of such a range to the range that stands for ids received in it since.
+    """
+
+    path: str
+    data: str
+    quarantine: str
+    ids: list[int] | None
+    given: list[list[int]]
+    moved: dict[int, int]
+
+    @classmethod
+    def parse(cls, text: str) -> LoadedExtract:
+        known = json.loads(text)
+        return cls(**known | {"moved": {int(k): v for k, v in known["moved"].items()}})
 
 
 class EventStore:
     """The stored events table: one row per event id, stored per extract and,
-    within it, per date of the view."""
+    within it, per date of the view.
+
+    Extracts without event ids are numbered after the largest id known. A later extract
+    may bring ids of its own from the same range. Those are other page views, so each is
+    moved to a free range, always to the same place: a repeated delivery of it is still
+    known as one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _data(self, xid: str) -> str:
-        """Folder holding an extract's committed rows, as its marker records."""
-        return read_text(self.spark, self._marker(xid)).splitlines()[0]
-
     def _marker(self, xid: str) -> str:
         return f"{self.root}/_loaded/{xid}"
 
+    def _extract(self, xid: str) -> LoadedExtract:
+        return LoadedExtract.parse(read_text(self.spark, self._marker(xid)))
+
     def loaded(self) -> list[str]:
         return [n for n in list_names(self.spark, f"{self.root}/_loaded") if not n.startswith(".")]
 
@@ -155,10 +183,12 @@ class EventStore:
              last_date: str | None = None) -> DataFrame:
         """The stored events (of the given extracts), in one scan. With a first
         or last date, only the folders of those dates are read."""
-        ids = self.loaded() if extract_ids is None else list(extract_ids)
-        if not ids:
+        ids = self.loaded() if extract_ids is None else extract_ids
+        return self._read([self._extract(x).data for x in ids], first_date, last_date)
+
+    def _read(self, paths: list[str], first_date: str | None = None, last_date: str | None = None) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], schemas.WEB_EVENTS)
-        paths = [self._data(x) for x in ids]
         dated = T.StructType(list(schemas.WEB_EVENTS.fields) + [T.StructField("dt", T.DateType())])
         out = self.spark.read.schema(dated).option("basePath", f"{self.root}/data").parquet(*paths)
         if first_date is not None:
@@ -167,26 +197,44 @@ class EventStore:
             out = out.filter(F.col("dt") <= F.lit(last_date).cast("date"))
         return out.select(*schemas.EVENT_COLUMNS)
 
-    def _next_id(self) -> int:
-        """The number after the largest stored event id."""
-        largest = self.read().agg(F.max("event_id")).first()[0]
-        return 0 if largest is None else largest + 1
-
     def quarantine(self) -> DataFrame | None:
         """Rows that the loaded extracts had but the table doesn't take."""
-        markers = [read_text(self.spark, self._marker(x)).splitlines() for x in self.loaded()]
-        return self.spark.read.parquet(*[m[2] for m in markers]) if markers else None
+        paths = [self._extract(x).quarantine for x in self.loaded()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _with_own_ids(self, rows: DataFrame, bare: bool, known: list[LoadedExtract]) -> tuple[DataFrame, list[list[int]], dict[int, int]]:
+        """Give the rows ids that mean them alone. Also returns the ranges that were
+        given and moved for that."""
+        eid = F.col("event_id")
+        free = 1 + max([k.ids[1] for k in known if k.ids] + [r[1] for k in known for r in k.given], default=-1)
+        if bare:
+            count = rows.count()
+            return rows.withColumn("event_id", eid + free), [[free, free + count - 1]] if count else [], {}
+        taken = {first: last for k in known for first, last in k.given}
+        if not taken:
+            return rows, [], {}
+        moved = {first: to for k in known for first, to in k.moved.items()}
+        largest, *hits = rows.agg(F.max(eid), *[F.count_if(eid.between(*r)) for r in taken.items()]).first()
+        place, given, new = eid, [], {}
+        free = max(free, 1 + (largest or 0))
+        for (first, last), hit in zip(taken.items(), hits):
+            if hit and first not in moved:
+                new[first] = free
+                given.append([free, free + last - first])
+                free += last - first + 1
+            if hit:
+                place = F.when(eid.between(first, last), eid - first + (moved | new)[first]).otherwise(place)
+        return rows.withColumn("event_id", place), given, new
 
     def ingest(self, extracts: Sequence[str]) -> list[str]:
         """Load each extract not yet loaded; return the ids loaded now."""
-        done = set(self.loaded())
+        done = {xid: self._extract(xid) for xid in self.loaded()}
         new = []
         for path in extracts:
             xid = extract_id(path)
             if xid in done:
                 continue
-            rows = _read_event_extract(self.spark, path, self._next_id)
-            good = rows.filter(F.col("_reason").isNull()).select(*schemas.EVENT_COLUMNS)
+            rows, bare = _read_event_extract(self.spark, path)
             bad = rows.filter(F.col("_reason").isNotNull()).select(
                 F.col("_raw_event_id").alias("event_id"),
                 "dg_id", "session_id",
@@ -194,10 +242,16 @@ class EventStore:
                 "url", "host", "fragment", "machine_fingerprint",
                 F.col("_reason").alias("reason"),
             )
+            good = rows.filter(F.col("_reason").isNull()).select(*schemas.EVENT_COLUMNS)
+            good, given, moved = self._with_own_ids(good, bare, list(done.values()))
             fresh = good.dropDuplicates(["event_id"])
-            if done:
-                stored_ids = self.read(sorted(done)).select("event_id")
-                fresh = fresh.join(stored_ids, on="event_id", how="left_anti")
+            if done and not bare:
+                # Only extracts that share a range of ids with this one can hold its events.
+                low, high = good.agg(F.min("event_id"), F.max("event_id")).first()
+                near = [k.data for k in done.values() if k.ids and low is not None and k.ids[0] <= high and low <= k.ids[1]]
+                if near:
+                    stored = self._read(near).filter(F.col("event_id").between(low, high)).select("event_id")
+                    fresh = fresh.join(stored, on="event_id", how="left_anti")
             # Each attempt writes folders of its own; only the one named by
             # the marker is ever read, so a stopped attempt leaves no trace.
             attempt = uuid.uuid4().hex[:12]
@@ -208,8 +262,9 @@ class EventStore:
             dated.write.partitionBy("dt").parquet(data)
             refused = f"{self.root}/quarantine/extract={xid}-{attempt}"
             bad.write.parquet(refused)
-            write_text(self.spark, self._marker(xid), f"{data}\n{path}\n{refused}")
-            done.add(xid)
+            low, high = self._read([data]).agg(F.min("event_id"), F.max("event_id")).first()
+            done[xid] = LoadedExtract(path, data, refused, None if low is None else [low, high], given, moved)
+            write_text(self.spark, self._marker(xid), json.dumps(asdict(done[xid])))
             new.append(xid)
         return new
 
@@ -228,8 +283,7 @@ def _read_visitor_extract(spark: SparkSession, path: str) -> DataFrame:
         for f in schemas.VISITORS.fields:
             raw = F.col(f.name)
             if f.dataType != T.StringType():
-                # Whole-number columns with gaps are often written as 1960.0.
-                raw = F.regexp_replace(F.trim(raw), r"\.0+$", "")
+                raw = _whole_number(raw)
             value = raw.try_cast(f.dataType)
             typed.append(value.alias(f.name))
             unread.append(F.when(F.col(f.name).isNotNull() & (raw != "") & value.isNull(),

@@ -81,14 +81,14 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
     """
     from pyspark.sql import functions as F
 
-    from audiencelens.runtime import dense_ordinal
+    from audiencelens.runtime import dense_ordinal, file_place
     from audiencelens.sources.ingest import _read_visitor_extract, _typed_events, read_csv_extract
 
     paths = [events_paths] if isinstance(events_paths, str) else list(events_paths)
     text = None
     for i, p in enumerate(paths):
         part = read_csv_extract(spark, p, schemas.WEB_EVENTS, "_row_index").select(
-            "*", F.lit(i).alias("_extract"), F.monotonically_increasing_id().alias("_file_order")
+            "*", F.lit(i).alias("_extract"), file_place().alias("_file_order")
         )
         text = part if text is None else text.unionByName(part)
     unnumbered = F.col("event_id").isNull()
@@ -105,8 +105,7 @@ def load_csv_tables(spark: SparkSession, visitors_path: str, events_paths, devic
     devices = read_csv_extract(spark, devices_path, schemas.DEVICES, "_row_index")
     tax_text = read_csv_extract(spark, taxonomy_path, schemas.URL_CATEGORIES, "_row_index")
     numbered = dense_ordinal(
-        tax_text.withColumn("_file_order", F.monotonically_increasing_id()), [F.col("_file_order")],
-        "_ordinal",
+        tax_text.withColumn("_file_order", file_place()), [F.col("_file_order")], "_ordinal"
     )
     taxonomy = numbered.select(
         *[

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from audiencelens import schemas
 from audiencelens.functions.labels import title_case
 from audiencelens.functions.urls import trim_whitespace
-from audiencelens.runtime import dense_ordinal
+from audiencelens.runtime import dense_ordinal, file_place
 
 BRIDGE_KINDS = ("disease_category", "disease")
 
@@ -45,7 +45,7 @@ def taxonomy_refresh(revision: DataFrame, url_categories: DataFrame) -> DataFram
         raise ValueError(f"a taxonomy revision has 7 columns or more, not {len(revision.columns)}")
     renamed = revision.select(
         *[F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(revision.columns[:7], names)],
-        F.monotonically_increasing_id().alias("_rev_order"),
+        file_place().alias("_rev_order"),
     ).filter(F.col("url").isNotNull())
     firms = url_categories.select(
         F.col("url").alias("_old_url"), "pharma_firm", F.col("url_category_id").alias("_old_id")

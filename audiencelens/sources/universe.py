@@ -3,40 +3,58 @@ and specialty group, as received in a spreadsheet-style CSV export."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.runtime import dense_ordinal
-
-
-def _snake(name: str) -> str:
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+from audiencelens.operators.reach import specialty_universe_load
+from audiencelens.runtime import file_place, materialized
+from audiencelens.schemas import SPECIALTY_UNIVERSE
+from audiencelens.sources.ingest import typed_rows
+
+# What the report's headings, lower-cased and with spaces as underscores, stand for.
+HEADINGS = {
+    "practitioner_type": "practitioner_type",
+    "type": "primary_specialty_group",
+    "specialty_group": "primary_specialty_group",
+    "total_tagged_individuals": "tagged_individuals",
+    "tagged_individuals": "tagged_individuals",
+    "total_universe": "total_universe",
+}
+
+
+def _report_text(spark: SparkSession, path: str, skip_rows: int, header_line: bool) -> DataFrame:
+    raw = spark.read.options(header=header_line, multiLine=True, escape='"', enforceSchema=False).csv(path)
+    raw = materialized(raw.toDF(*[f"c{k}" for k in range(len(raw.columns))]).withColumn("_place", file_place()))
+    top = raw.orderBy("_place").limit(skip_rows).collect()
+    names = [str(x or "").strip().lower().replace(" ", "_") for x in top[0][:-1]] if top else []
+    columns = {HEADINGS[n]: f"c{k}" for k, n in enumerate(names) if n in HEADINGS}
+    missing = set(SPECIALTY_UNIVERSE.names) - set(columns)
+    if missing:
+        raise ValueError(f"{path} lacks headings for {', '.join(sorted(missing))}")
+    last = top[-1]._place
+    body = raw.filter(F.col("_place") > F.struct(F.lit(last.file).alias("file"), F.lit(last.block).alias("block"), F.lit(last.row).alias("row")))
+    return body.select(*[F.col(columns[n]).alias(n) for n in SPECIALTY_UNIVERSE.names])
+
+
+def read_universe_report(spark: SparkSession, path: str, skip_rows: int = 2, header_line: bool = False) -> DataFrame:
+    """The report's rows with their declared types. Counts that are no whole number are null.
+
+    The first row holds the headings, which decide what a column is, and the first
+    ``skip_rows`` rows are no data. With ``header_line``, the file has a line of its own
+    before them, which means nothing.
+    """
+    return typed_rows(_report_text(spark, path, skip_rows, header_line), SPECIALTY_UNIVERSE).drop("_reason", "_raw")
 
 
-def read_universe_report(spark: SparkSession, path: str, skip_rows: int = 2) -> DataFrame:
-    """Read the report: the first data row holds the real headers (made
-    snake case), the first ``skip_rows`` data rows are dropped, and counts
-    are summed per (practitioner type, specialty group).
+def load_universe_report(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Store the population per practitioner type and specialty group, as ``universe``
+    below ``root``, and return it.
 
-    The report's columns are, in order: practitioner type, specialty group,
-    tagged individuals, total universe.
+    The report is as for :func:`read_universe_report`, with a header line. Rows with a
+    count that is no whole number go to ``quarantine`` with the reason.
     """
-    raw = spark.read.option("header", False).option("multiLine", True).csv(path)
-    ordered = dense_ordinal(
-        raw.withColumn("_file_order", F.monotonically_increasing_id()), [F.col("_file_order")], "_row"
-    )
-    header = ordered.filter(F.col("_row") == 0).first()
-    names = [_snake(str(header[c])) if header[c] is not None else c for c in raw.columns]
-    body = ordered.filter(F.col("_row") >= skip_rows).select(
-        *[F.col(c).alias(n) for c, n in zip(raw.columns, names)]
-    )
-    cols = body.columns
-    rows = body.select(
-        F.col(cols[0]).alias("practitioner_type"),
-        F.col(cols[1]).alias("primary_specialty_group"),
-        F.col(cols[2]).try_cast("long").alias("tagged_individuals"),
-        F.col(cols[3]).try_cast("long").alias("total_universe"),
-    )
-    return rows
+    rows = typed_rows(_report_text(spark, path, 2, True), SPECIALTY_UNIVERSE)
+    rows.filter("_reason is not null").select("_reason", "_raw.*").write.parquet(f"{root}/quarantine")
+    universe = specialty_universe_load(rows.filter("_reason is null").drop("_reason", "_raw"))
+    universe.write.parquet(f"{root}/universe")
+    return spark.read.schema(universe.schema).parquet(f"{root}/universe")

@@ -90,6 +90,62 @@ def test_extracts_without_ids_are_all_kept(spark, tmp_path):
     assert events.read(first_date="2017-03-02", last_date="2017-03-03").count() == 2
 
 
+@pytest.mark.parametrize("order", ["abc", "bac", "cab", "cba"])
+def test_received_ids_do_not_meet_those_given_here(spark, tmp_path, order):
+    # Made-up extracts: two without event ids, one with ids that start from 0 too.
+    head, row = "dg_id,timestamp\n", "{},2017-03-01 10:00:0{}\n"
+    (tmp_path / "a.csv").write_text(head + "".join(row.format("a", i) for i in range(3)))
+    (tmp_path / "b.csv").write_text("event_id," + head + "".join(f"{i}.0," + row.format("b", i) for i in range(5)))
+    (tmp_path / "c.csv").write_text(head + row.format("c", 0))
+    paths = [str(tmp_path / f"{name}.csv") for name in order]
+    store = str(tmp_path / "events")
+    for _ in range(2):
+        got = ingest_events(spark, store, paths).collect()
+        assert len({r.event_id for r in got}) == 9
+        assert sorted(r.dg_id for r in got) == ["a"] * 3 + ["b"] * 5 + ["c"]
+    # The same page views delivered again, and one more in the range of the moved ones.
+    (tmp_path / "again.csv").write_text((tmp_path / "b.csv").read_text() + "".join(f"{i}," + row.format("d", i) for i in (5, 6, 7, 8)))
+    got = ingest_events(spark, store, [*paths, str(tmp_path / "again.csv")]).collect()
+    assert sorted(r.dg_id for r in got) == ["a"] * 3 + ["b"] * 5 + ["c"] + ["d"] * 4
+    assert len({r.event_id for r in got}) == 13
+    assert EventStore(spark, store).quarantine().count() == 0
+
+
+def test_a_delivery_is_compared_with_extracts_of_its_range_only(spark, tables, tmp_path, monkeypatch):
+    paths = []
+    for k, (low, high) in enumerate([(0, 99), (100, 199), (200, 299), (150, 210)]):
+        paths.append(str(tmp_path / f"{k}.parquet"))
+        tables.web_events.filter(F.col("event_id").between(low, high)).write.parquet(paths[-1])
+    store = EventStore(spark, str(tmp_path / "events"))
+    read, seen = EventStore._read, []
+    monkeypatch.setattr(EventStore, "_read", lambda self, folders, *dates: seen.append(folders) or read(self, folders, *dates))
+    ids = store.ingest(paths)
+    compared = [[ids.index(folder.split("extract=")[1].split("/")[0]) for folder in folders] for folders in seen]
+    # One read per extract is that of its own rows.
+    assert compared == [[0], [1], [2], [1, 2], [3]]
+    assert store.read().count() == tables.web_events.filter("event_id < 300").select("event_id").distinct().count()
+
+
+def test_rows_of_several_files_are_numbered_in_file_order(spark, tmp_path):
+    # Made-up revision of the taxonomy in two files, the second one larger.
+    names = ["seen", "page", "kind", "sub", "area", "disease", "detail", "notes"]
+    for k, sites in enumerate([["a.com", "b.com"], [f"site{i}.com" for i in range(500)]]):
+        rows = [("2017-01-01", site, "Pharma", None, None, None, None, "note") for site in sites]
+        made = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).coalesce(1)
+        made.write.parquet(str(tmp_path / f"made{k}"))
+        (tmp_path / "revision").mkdir(exist_ok=True)
+        (tmp_path / "csv").mkdir(exist_ok=True)
+        next((tmp_path / f"made{k}").glob("*.parquet")).rename(tmp_path / "revision" / f"part-{k}.parquet")
+        text = "dt_first_view,url\n" + "".join(f"2017-01-01,{site}\n" for site in sites)
+        (tmp_path / "csv" / f"part-{k}.csv").write_text(text)
+    expected = ["a.com", "b.com", *(f"site{i}.com" for i in range(500))]
+    new = taxonomy_refresh(spark.read.parquet(str(tmp_path / "revision")), spark.createDataFrame([], TABLES["url_categories"]))
+    assert [r.url for r in new.orderBy("url_category_id").collect()] == expected
+    load_raw_extracts(spark, str(tmp_path / "stored"), {"url_categories": str(tmp_path / "csv")})
+    stored = spark.read.parquet(str(tmp_path / "stored" / "url_categories"))
+    assert [(r.url_category_id, r.url) for r in stored.orderBy("url_category_id").collect()] == list(enumerate(expected))
+
+
 def test_timestamps_do_not_depend_on_the_session_zone(spark, tmp_path):
     (tmp_path / "a.csv").write_text("event_id,dg_id,timestamp\n1,a,2017-03-12 02:30:00\n2,a,2017-03-12T02:30:00.5\n3,a,noon\n")
     zone = spark.conf.get("spark.sql.session.timeZone")
