@@ -25,7 +25,10 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGITS = re.compile(r"[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LINK = re.compile(r"[a-z]+://(?:[^\s\"'<>/@]+@[^\s\"'<>]+|[^\s\"'<>/]+\.[^\s\"'<>/]+/[~@][^\s\"'<>]+)", re.I)
+_LINK = re.compile(
+    r"""[a-z]+://(?:[^\s"'<>/@]++@[^\s"'<>]+"""  # a user before the host, or after it: /~user
+    r"""|(?=[^\s"'<>/][^\s"'<>/.]*+\.[^\s"'<>/])[^\s"'<>/]++/[~@][^\s"'<>]+)""", re.I
+)
 _IBAN = re.compile(r"[\s:#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 _SECRET = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{8,})")
 _ACCOUNT = re.compile(r"(?:\s(?:no|number|id))?[.:#]?\s{0,3}#?([0-9][0-9-]{4,}[0-9])", re.I)

@@ -54,6 +54,16 @@ def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+_factors = {"known": np.ones(0, np.uint64)}
+
+
+def random_factors(n: int) -> np.ndarray:
+    """At least ``n`` odd factors, always the same ones, kept between calls."""
+    if len(_factors["known"]) < n:
+        _factors["known"] = place_factors(max(2 * n, 1 << 12))
+    return _factors["known"]
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``limit`` bytes of text, and
     one row at least."""
@@ -107,10 +117,14 @@ def words(data: np.ndarray, offsets: np.ndarray, end_marks: bool = False) -> Wor
         begins[marks] = True
         ends[marks - 1] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = power_tables(n)
+    # Each place in a word has a random factor. With powers of one number, some words of
+    # two letters would have the hash of their mirror image.
+    begun = np.zeros(n, np.int64)
+    begun[start] = np.diff(start, prepend=0)
+    place = np.arange(n) - np.cumsum(begun)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTES[data] * up[:n], out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * down[start])
+    np.cumsum(_BYTES[data] * random_factors(int(place.max(initial=0)) + 1)[place], out=sums[1:])
+    hashes = mixed(sums[end] - sums[start])
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
 

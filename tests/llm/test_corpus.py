@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from math import log10
 
@@ -327,3 +328,38 @@ def test_words_are_split_at_ascii_space_only(rows):
     for (_, text), a, b in zip(rows, found.first[:-1], found.first[1:]):
         own = [data[s:e].tobytes() for s, e in zip(found.start[a:b], found.end[a:b])]
         assert own == re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode())
+
+
+def test_words_of_two_letters_and_their_mirror_images_differ(spark):
+    word = "a"
+    swapped = str.maketrans("ab", "ba")
+    for _ in range(10):
+        word += word.translate(swapped)
+    texts = [(1, word), (2, word.translate(swapped)), (3, f"x {word} {word.translate(swapped)}")]
+    table = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = token_files.read_token_files(spark, token_files.write_token_files(table)).collect()
+    assert {r.doc_id: bytes(r.ids) for r in found} == {i: own.tobytes() for i, own in encoded(texts).items()}
+
+
+def test_links_take_time_in_proportion():
+    began = time.monotonic()
+    assert personal_data.find_spans("http://" + "a." * 500_000) == []
+    assert time.monotonic() - began < 1
+    found = personal_data.find_spans("see http://a.example/~user or ftp://me@host/x, http://a./~no")
+    assert [s for s in found if s[2] == "link"] == [(4, 26, "link"), (30, 46, "link")]
+
+
+def test_large_group_of_near_copies_has_few_links(spark):
+    rng = random.Random(3)
+    base = [str(rng.random()) for _ in range(400)]
+    texts = []
+    for k in range(300):
+        own = list(base)
+        own[rng.randrange(400)] = f"changed{k}"
+        texts.append((k, " ".join(own)))
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    bands = similar.band_count(80)
+    named = table.mapInArrow(lambda b: similar._named(b, 5, bands), "doc_id long, n_shingles long, set_id long, bands array<long>")
+    links = similar._band_links(named.withColumnRenamed("doc_id", "first")).collect()
+    assert len(links) < 3 * len(texts)
+    assert {r.component_id for r in similar.similar_groups(table).collect()} == {0}
