@@ -20,6 +20,7 @@ from audiencelens.operators import (
     clustering,
     cohorts,
     coverage,
+    linking,
     personas,
     profiling,
     reach,
@@ -50,6 +51,12 @@ def flag_excluded_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workload(spark, tables_dir).flagged_visitors
 
 
+def linked_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of visitors with common devices or practitioner numbers."""
+    w = Workload(spark, tables_dir)
+    return linking.linked_visitors(w.visitors, w.clean_views)
+
+
 def event_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the data problems of raw page views, one row per check."""
     t = Tables(spark, tables_dir)
@@ -144,7 +151,7 @@ def tag_use_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def add_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar parts of each distinct dated page view."""
     t = Tables(spark, tables_dir)
-    return sessions.add_calendar(t.web_events.dropDuplicates(["event_id"]))
+    return sessions.add_calendar(t.one_of_each(t.web_events))
 
 
 def aggregate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -652,5 +659,5 @@ def lookup_rows(spark: SparkSession, tables_dir: str, dg_id: str | None = None)
         )
         dg_id = top.dg_id if top else ""
     # Filtered first: the scan then reads one visitor's views.
-    clean = cleaning.drop_bot_events(w.tables.web_events.filter(F.col("dg_id") == dg_id), w.visitors)
+    clean = cleaning.drop_bot_views(w.tables.one_of_each(w.tables.web_events.filter(F.col("dg_id") == dg_id)), w.visitors)
     return profiling.lookup_rows(sessions.tag_use_cases(cat.categorize_events(clean, w.tables.url_categories)), dg_id)

@@ -1095,6 +1095,36 @@ WHERE s.exclude = 0 AND NOT EXISTS (SELECT 1 FROM lists l WHERE l.list_name = n.
 GROUP BY ALL""")
 
 
+VISITOR_ERASURE = """
+WITH asked AS (SELECT DISTINCT npi_number FROM target_npis WHERE list_name = 'oncology_targets' AND npi_number IS NOT NULL),
+gone AS (SELECT DISTINCT dg_id FROM visitors WHERE npi_number IN (SELECT * FROM asked) AND dg_id IS NOT NULL),
+lone AS (
+  SELECT machine_fingerprint FROM web_events WHERE machine_fingerprint IS NOT NULL GROUP BY 1
+  HAVING bool_and(coalesce(dg_id IN (SELECT * FROM gone), false))
+),
+counts AS (
+  SELECT 'visitors' AS table_name, npi_number IN (SELECT * FROM asked) AS hit FROM visitors
+  UNION ALL SELECT 'target_npis', npi_number IN (SELECT * FROM asked) FROM target_npis
+  UNION ALL SELECT 'web_events', dg_id IN (SELECT * FROM gone) FROM web_events
+  UNION ALL SELECT 'devices', machine_fingerprint IN (SELECT * FROM lone) FROM devices
+)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE hit) AS rows_removed,
+       count(*) - count(*) FILTER (WHERE hit) AS rows_left FROM counts GROUP BY 1"""
+
+LINKED_VISITORS = """
+WITH RECURSIVE """ + CLEAN.strip() + """,
+hubs AS (
+  SELECT DISTINCT e.dg_id, 'd' || machine_fingerprint AS hub FROM clean e JOIN visitors USING (dg_id) WHERE trim(machine_fingerprint) <> ''
+  UNION ALL SELECT dg_id, 'n' || npi_number FROM visitors WHERE npi_number IS NOT NULL
+),
+links AS (SELECT DISTINCT a.dg_id AS a, b.dg_id AS b FROM hubs a JOIN hubs b USING (hub) WHERE a.dg_id <> b.dg_id),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+groups AS (SELECT a AS dg_id, least(a, min(b)) AS group_id FROM reached GROUP BY a)
+SELECT g.dg_id, group_id, s.n AS group_size, s.npis AS group_npis
+FROM groups g JOIN (SELECT group_id, count(*) AS n, count(DISTINCT npi_number) AS npis FROM groups JOIN visitors USING (dg_id)
+                    GROUP BY group_id) s USING (group_id)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Name of each job with reference SQL, and its statement."""
     return {
@@ -1138,6 +1168,7 @@ def reference_sql() -> dict[str, str]:
         "frequency_by_quarter": FREQUENCY_BY_QUARTER,
         "histogram": HISTOGRAM,
         "leave_one_out_peers": LEAVE_ONE_OUT_PEERS,
+        "linked_visitors": LINKED_VISITORS,
         "lookup_rows": LOOKUP_ROWS,
         "mix_by_specialty_group": MIX_BY_SPECIALTY_GROUP,
         "monthly_auth_share_extract": MONTHLY_AUTH_SHARE_EXTRACT,
@@ -1181,6 +1212,7 @@ def reference_sql() -> dict[str, str]:
         "use_case_vectors": USE_CASE_VECTORS,
         "value_counts": VALUE_COUNTS,
         "visit_frequency": VISIT_FREQUENCY,
+        "visitor_erasure": VISITOR_ERASURE,
         "visitor_interest_extract": VISITOR_INTEREST_EXTRACT,
         "visitor_summary_by_list": VISITOR_SUMMARY_BY_LIST,
         "visitor_summary_extract": VISITOR_SUMMARY_EXTRACT,

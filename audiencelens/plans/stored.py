@@ -20,6 +20,7 @@ from audiencelens.operators.cleaning import bot_ids, drop_bot_views
 from audiencelens.operators.profiling import arrivals
 from audiencelens.runtime import new_run_folder
 from audiencelens.schemas import TABLES
+from audiencelens.sources import erasure
 from audiencelens.sources.ingest import (
     EventStore,
     ingest_events,
@@ -130,6 +131,13 @@ def visitor_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_visitors(spark, new_run_folder(spark, "visitor_upsert"), [path])
 
 
+def visitor_erasure(spark: SparkSession, tables_dir: str, list_name: str = "oncology_targets") -> DataFrame:
+    """Store the folder's tables, and remove the practitioners of a target list from them."""
+    t, root = Tables(spark, tables_dir), new_run_folder(spark, "visitor_erasure")
+    erasure.store_tables(spark, root, {name: getattr(t, name) for name in erasure.TABLES})
+    return erasure.erase_visitors(spark, root, t.target_npis.filter(F.col("list_name") == list_name))
+
+
 def categorized_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the stored categorized clean events from the folder's extract."""
     t = Tables(spark, tables_dir)

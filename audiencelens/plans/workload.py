@@ -53,7 +53,7 @@ class Workload:
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        return cleaning.drop_bot_events(self.tables.web_events, self.visitors)
+        return cleaning.drop_bot_views(self.tables.one_of_each(self.tables.web_events), self.visitors)
 
     @cached_property
     def clean_views(self) -> DataFrame:
@@ -179,7 +179,7 @@ class Workload:
         """Clean categorized events of the given visitors, who are picked out
         before repeats are removed and URLs are matched."""
         own = self.tables.web_events.join(bounded_broadcast(ids.select("dg_id")), on="dg_id", how="left_semi")
-        clean = cleaning.drop_bot_events(own.select(*self.tables.web_events.columns), self.visitors)
+        clean = cleaning.drop_bot_views(self.tables.one_of_each(own.select(*self.tables.web_events.columns)), self.visitors)
         return cat.categorize_events(clean, self.tables.url_categories)
 
     def visits(self, more: Mapping[str, Column] | None = None, ids: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from audiencelens.runtime import bounded_broadcast
 
 
 def _fs(spark: SparkSession, path: str):
@@ -99,9 +102,36 @@ class VersionedTable:
         version = 0 if latest is None else latest + 1
         # Every attempt writes a folder of its own; an attempt stopped before
         # its marker is never read, and nothing is overwritten or removed.
+        earlier = self.metadata(latest)["_paths"] if add and latest is not None else []
+        return self._commit(version, df, earlier, metadata or {})
+
+    def _commit(self, version: int, df: DataFrame, kept: list[str], metadata: dict) -> int:
         path = f"{self.root}/v={version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        earlier = self.metadata(latest)["_paths"] if add and latest is not None else []
-        doc = dict(metadata or {}, _paths=[*earlier, path])
+        doc = metadata | {"_paths": [*kept, path]}
         write_text(self.spark, self._commit_path(version), json.dumps(doc))
         return version
+
+    def remove(self, keys: DataFrame) -> tuple[int, int]:
+        """Remove the rows that agree with a row of ``keys`` in all its columns, and
+        return how many rows there were and how many went. Null agrees with nothing.
+
+        Only files that hold such rows are written anew. Earlier snapshots keep them
+        until their files are deleted.
+        """
+        rows, latest = self.read(), self.latest()
+        keys = bounded_broadcast(keys.distinct())
+        hits = (
+            rows.select(*keys.columns, F.input_file_name().alias("_file"))
+            .join(keys, on=keys.columns, how="left_semi")
+            .groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+        before = rows.count()
+        if hits:
+            # Spark gives each file a name of its own.
+            names = {r["_file"].rsplit("/", 1)[-1] for r in hits}
+            files = rows.inputFiles()
+            touched = [f for f in files if f.rsplit("/", 1)[-1] in names]
+            rest = self.spark.read.schema(rows.schema).parquet(*touched).join(keys, on=keys.columns, how="left_anti")
+            self._commit(latest + 1, rest.select(rows.columns), [f for f in files if f not in set(touched)], self.metadata(latest))
+        return before, sum(r.n for r in hits)

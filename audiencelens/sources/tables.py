@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelens import schemas
+from audiencelens.sources.ingest import EventStore
+from audiencelens.sources.store import path_exists
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,6 +27,9 @@ class Tables:
     Each attribute is a DataFrame over one Parquet file; nothing is read until
     an action runs, and Catalyst prunes columns and pushes filters into the
     scans.
+
+    Page views may also lie there as the table that the event ingest keeps, in a folder
+    named ``web_events``. Those have been stored once each.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -32,9 +39,20 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    @cached_property
+    def event_store(self) -> EventStore | None:
+        """The stored page views, if the folder has them."""
+        path = f"{self.tables_dir.rstrip('/')}/web_events"
+        return EventStore(self.spark, path) if path_exists(self.spark, f"{path}/_loaded") else None
+
     @property
     def web_events(self) -> DataFrame:
-        return self._read("web_events")
+        return self._read("web_events") if self.event_store is None else self.event_store.read()
+
+    def one_of_each(self, views: DataFrame) -> DataFrame:
+        """The page views without repeated deliveries. Stored ones have none, so they
+        are not shuffled for that."""
+        return views.dropDuplicates(["event_id"]) if self.event_store is None else views
 
     @property
     def visitors(self) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from audiencelens import schemas
 from audiencelens.operators import categorize as cat
-from audiencelens.operators import cleaning, share, trends
+from audiencelens.operators import cleaning, linking, share, trends
+from audiencelens.plans import jobs
 from audiencelens.plans.stored import load_raw_extracts, table_fingerprint, upsert_categorized_events
+from audiencelens.sources import erasure
 from audiencelens.sources.ingest import EventStore, ingest_events, upsert_visitors
+from audiencelens.sources.store import VersionedTable
 from audiencelens.schemas import TABLES
 from audiencelens.sources.tables import Tables
 from audiencelens.sources.taxonomy import taxonomy_refresh
@@ -324,3 +327,70 @@ def test_raw_extracts_are_loaded_as_received(spark, tmp_path):
     assert report["gender"] == (2, 1, 1, 1) and report["suspected_bot"] == (2, 2, 1, 2)
     assert sorted(tuple(r)[:2] for r in spark.read.parquet(root + "/visitors").collect()) == [(0, " NA\\ "), (1, 'b "x"\nc')]
     assert [(r[0], r.npi_number) for r in spark.read.parquet(root + "/quarantine/visitors").collect()] == [("unparseable_npi_number", "x")]
+
+
+def test_jobs_over_stored_views_do_not_remove_repeats_again(spark, tables, event_parts, sf0001, tmp_path):
+    paths, repeat = event_parts
+    folder = str(tmp_path / "tables")
+    for name in ("visitors", "url_categories", "devices"):
+        getattr(tables, name).write.parquet(f"{folder}/{name}.parquet")
+    EventStore(spark, f"{folder}/web_events").ingest([*paths, repeat])
+    for job in (jobs.drop_bot_events, jobs.aggregate_sessions, jobs.platform_breakdown, jobs.volume_ranking, jobs.lookup_rows):
+        assert _rows(job(spark, folder)) == _rows(job(spark, sf0001))
+    plans = [jobs.drop_bot_events(spark, f)._jdf.queryExecution().executedPlan().toString() for f in (folder, sf0001)]
+    assert ["hashpartitioning(event_id" in plan for plan in plans] == [False, True]
+
+
+def _erasure_tables(spark):
+    """Made-up tables: visitors 1 and 2 share a number, 3 has one of its own, 4 none."""
+    view = "event_id long, dg_id string, machine_fingerprint string"
+    return {
+        "visitors": spark.createDataFrame([("v1", 7), ("v2", 7), ("v3", 8), ("v4", None)], "dg_id string, npi_number long").repartition(3),
+        "web_events": spark.createDataFrame(
+            [(1, "v1", "own"), (1, "v1", "own"), (2, "v1", "shared"), (3, "v3", "shared"), (4, None, "other"), (5, "v2", None)], view
+        ).repartition(4),
+        "target_npis": spark.createDataFrame([(7, "a"), (7, "b"), (8, "a"), (None, "a"), (9, "a")], "npi_number long, list_name string"),
+        "devices": spark.createDataFrame([("own",), ("own",), ("shared",), ("unseen",), (None,)], "machine_fingerprint string"),
+    }
+
+
+@pytest.mark.parametrize("stopped_after", [None, 1, 2, 3])
+def test_erasure_can_be_repeated(spark, tmp_path, monkeypatch, stopped_after):
+    root = str(tmp_path / "stored")
+    erasure.store_tables(spark, root, _erasure_tables(spark))
+    asked = spark.createDataFrame([(7,), (7,), (None,), (99,)], "npi_number long")
+    expected = {"devices": (5, 2, 3), "web_events": (6, 4, 2), "target_npis": (5, 2, 3), "visitors": (4, 2, 2)}
+    if stopped_after is not None:
+        remove, calls = VersionedTable.remove, []
+
+        def stopping(table, keys):
+            calls.append(table)
+            if len(calls) > stopped_after:
+                raise RuntimeError("stopped")
+            return remove(table, keys)
+
+        with monkeypatch.context() as m:
+            m.setattr(VersionedTable, "remove", stopping)
+            with pytest.raises(RuntimeError, match="stopped"):
+                erasure.erase_visitors(spark, root, asked)
+    found = {r.table_name: tuple(r)[1:] for r in erasure.erase_visitors(spark, root, asked).collect()}
+    assert {name: left for name, (_, _, left) in found.items()} == {name: left for name, (_, _, left) in expected.items()}
+    assert stopped_after is not None or found == expected
+    again = erasure.erase_visitors(spark, root, asked).collect()
+    assert all(r.rows_removed == 0 and r.rows_before == r.rows_left for r in again)
+    left = {name: VersionedTable(spark, f"{root}/{name}").read() for name in erasure.TABLES}
+    assert sorted(r.event_id for r in left["web_events"].collect()) == [3, 4]
+    assert sorted(r[0] or "" for r in left["devices"].collect()) == ["", "shared", "unseen"]
+    if stopped_after is None:
+        first = sorted((tmp_path / "stored" / "unmatched").iterdir(), key=lambda p: p.stat().st_mtime)[0]
+        assert [r[0] for r in spark.read.parquet(str(first)).collect()] == [99]
+
+
+def test_linked_visitors_follow_long_chains(spark):
+    # Made up: a chain of 40 visitors by devices, a pair by number, and blank devices.
+    visitors = spark.createDataFrame([(f"v{k:02}", 5 if k in (50, 51) else None) for k in range(60)], "dg_id string, npi_number long")
+    views = [(f"v{k:02}", f"d{k + step}") for k in range(40) for step in (0, 1)]
+    views += [(f"v{k}", device) for k in (55, 56) for device in ("", " \t", None)] + [("stranger", "d0"), (None, "d9"), ("v57", "d99")]
+    found = linking.linked_visitors(visitors, spark.createDataFrame(views, "dg_id string, machine_fingerprint string")).collect()
+    expected = [(f"v{k:02}", "v00", 40, 0) for k in range(40)] + [("v50", "v50", 2, 1), ("v51", "v50", 2, 1)]
+    assert sorted(map(tuple, found)) == expected
