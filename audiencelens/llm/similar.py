@@ -186,6 +186,20 @@ def _links(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataF
     return sets.groupBy("tile").applyInArrow(lambda t: _linked(t, percent), "a long, b long")
 
 
+def _band_links(firsts: DataFrame) -> DataFrame:
+    """Links that join the sets which share a band: a, b.
+
+    The smallest set of each band stands for it. A set is linked to the smallest of its
+    bands' smallest sets, and that one to the others, which most of a group of near copies
+    have in common. So such a group has about one link per set, not one per band of each.
+    """
+    banded = firsts.select("first", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("last")).where("low <> last")
+    lows = banded.join(shared, "band").groupBy("first").agg(F.collect_set("low").alias("lows"))
+    near = F.array_min("lows").alias("a")
+    return lows.select(near, F.explode(F.array_union("lows", F.array("first"))).alias("b")).where("a <> b").distinct()
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar texts.
 
@@ -210,9 +224,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     firsts = written(firsts, "similar")
 
-    banded = firsts.select("first", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a <> last")
-    groups = connected_components(banded.join(shared, "band").select("a", F.col("first").alias("b")))
+    groups = connected_components(_band_links(firsts))
     groups = groups.withColumnRenamed("node", "doc_id").join(firsts.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
     groups = written(groups, "similar")
     large = written(_large(groups), "similar")
