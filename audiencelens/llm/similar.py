@@ -7,7 +7,10 @@ bit counts of hashed bitmaps bound their overlap from above, and what remains is
 decided by intersecting the sorted sets. A set that is already linked to a part of
 its tile isn't compared with that part again.
 
-A group beyond the size of a tile is dealt to several, with a few pivots in all of
+A group beyond the size of a tile is first split by rare shingles. Two sets that are
+similar enough share one of the rarest shingles of each, whichever shingles those are,
+so texts that have only common ones alike, such as pages of one template, part here. What
+stays together is dealt to several tiles, with a few pivots in all of
 them. That links nearly all of a large group of near copies. Only the sets that are
 still apart from most of their group then meet the whole of it, so such a group costs
 little more than its size.
@@ -34,6 +37,7 @@ TILE_SHINGLES = 2_000_000
 PIVOTS = 16  # expected number in each large group
 ALL = 0  # side of the sets of a tile that are all to be compared
 BITMAP_WORDS = 16
+SLOTS = 1 << 20  # counters by which shingles of large groups are ordered
 
 
 def band_count(percent: int) -> int:
@@ -186,18 +190,62 @@ def _links(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataF
     return sets.groupBy("tile").applyInArrow(lambda t: _linked(t, percent), "a long, b long")
 
 
-def _band_links(firsts: DataFrame) -> DataFrame:
-    """Links that join the sets which share a band: a, b.
+def _key_links(keyed: DataFrame) -> DataFrame:
+    """Links that join the sets which share a key: a, b. ``keyed`` has doc_id and key.
 
-    The smallest set of each band stands for it. A set is linked to the smallest of its
-    bands' smallest sets, and that one to the others, which most of a group of near copies
-    have in common. So such a group has about one link per set, not one per band of each.
+    The smallest set of each key stands for it. A set is linked to the smallest of its
+    keys' smallest sets, and that one to the others, which most of a group of near copies
+    have in common. So such a group has about one link per set, not one per key of each.
     """
-    banded = firsts.select("first", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("last")).where("low <> last")
-    lows = banded.join(shared, "band").groupBy("first").agg(F.collect_set("low").alias("lows"))
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("last")).where("low <> last")
+    lows = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("low").alias("lows"))
     near = F.array_min("lows").alias("a")
-    return lows.select(near, F.explode(F.array_union("lows", F.array("first"))).alias("b")).where("a <> b").distinct()
+    return lows.select(near, F.explode(F.array_union("lows", F.array("doc_id"))).alias("b")).where("a <> b").distinct()
+
+
+def _slots(component: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return (mixed(own ^ mixed(component.astype(np.uint64))) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _slot_counts(batches, size: int):
+    """How many sets of a group have a shingle, by a slot that few shingles share."""
+    total = np.zeros(SLOTS, np.int64)
+    for part, sets in _sets(batches, size):
+        for component, own in zip(part["component"].to_numpy(), sets):
+            np.add.at(total, _slots(np.array([component]), own), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+
+def _rare_shingles(batches, size: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of each set, so many that a similar set must share one.
+
+    If a set shares ``percent`` per cent of its union with another, it lacks at most the
+    rest of its own shingles there. Both sets order shingles alike, so the first that they
+    share is among the first ones of each.
+    """
+    for part, sets in _sets(batches, size):
+        components = part["component"].to_numpy()
+        keys = []
+        for component, own in zip(components, sets):
+            order = np.lexsort((own, counts[_slots(np.array([component]), own)]))
+            first = len(own) - -(-percent * len(own) // 100) + 1
+            keys.append(mixed(own[order[:first]] ^ mixed(np.array([component]).astype(np.uint64))).view(np.int64))
+        ids = np.repeat(part["doc_id"].to_numpy(), [len(k) for k in keys])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(keys))], names=["doc_id", "key"])
+
+
+def _split_groups(texts: DataFrame, groups: DataFrame, large: DataFrame, size: int, percent: int) -> DataFrame:
+    """The groups, with the large ones split into those that share rare shingles."""
+    members = groups.join(bounded_broadcast(large.select("component")), "component")
+    full = texts.join(bounded_broadcast(members.select("doc_id", "component")), "doc_id").select("doc_id", "component", "text")
+    slots = full.mapInArrow(lambda b: _slot_counts(b, size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    keyed = full.mapInArrow(lambda b: _rare_shingles(b, size, percent, counts), "doc_id long, key long")
+    parts = connected_components(_key_links(written(keyed, "similar"))).withColumnRenamed("node", "doc_id")
+    split = members.drop("component").join(parts, "doc_id").select(groups.columns)
+    return groups.join(bounded_broadcast(large.select("component")), "component", "left_anti").select(groups.columns).unionByName(split)
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -224,10 +272,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     firsts = written(firsts, "similar")
 
-    groups = connected_components(_band_links(firsts))
+    groups = connected_components(_key_links(firsts.select(F.col("first").alias("doc_id"), F.explode("bands").alias("key"))))
     groups = groups.withColumnRenamed("node", "doc_id").join(firsts.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
     groups = written(groups, "similar")
     large = written(_large(groups), "similar")
+    if not large.isEmpty():
+        groups = written(_split_groups(texts, groups, large, size, percent), "similar")
+        large = written(_large(groups), "similar")
 
     classes = connected_components(_links(texts, written(_tiles(groups, large), "similar"), size, percent))
     if not large.isEmpty():

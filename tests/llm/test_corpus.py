@@ -260,6 +260,19 @@ def test_language_model_beats_word_shares(spark, docs, rows, none):
     assert language_model.score_texts(none, none).count() == 0
 
 
+def test_language_model_chances_sum_to_one_and_follow_the_context():
+    rng = np.random.default_rng(2)
+    # Two groups of units, which alternate; the nearest token before tells which comes.
+    unit = rng.integers(0, 2, 20_000) * 4 + rng.integers(0, 4, 20_000)
+    before = rng.integers(0, 8, (20_000, language_model.CONTEXT)).astype(np.int32)
+    before[:, 0] = (unit + 4) % 8
+    model = language_model.fit_log_bilinear(unit, before, 8, np.ones(8))
+    chances = np.exp(model.log_chances(before[:500]))
+    assert chances.sum(axis=1) == pytest.approx(np.ones(500), abs=1e-4)
+    right = chances[np.arange(500)[:, None], unit[:500, None] // 4 * 4 + np.arange(4)].sum(axis=1)
+    assert right.min() > 0.8
+
+
 def test_neighbors_reach_nearly_all(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 16))
@@ -360,6 +373,20 @@ def test_large_group_of_near_copies_has_few_links(spark):
     table = spark.createDataFrame(texts, "doc_id long, text string")
     bands = similar.band_count(80)
     named = table.mapInArrow(lambda b: similar._named(b, 5, bands), "doc_id long, n_shingles long, set_id long, bands array<long>")
-    links = similar._band_links(named.withColumnRenamed("doc_id", "first")).collect()
+    links = similar._key_links(named.select("doc_id", F.explode("bands").alias("key"))).collect()
     assert len(links) < 3 * len(texts)
     assert {r.component_id for r in similar.similar_groups(table).collect()} == {0}
+
+
+@pytest.mark.parametrize("pages", [600, 1200])
+def test_pages_of_one_template_are_dealt_once(spark, monkeypatch, pages):
+    monkeypatch.setattr(similar, "TILE_SETS", 64)
+    rng = random.Random(pages)
+    template = [f"menu{k}" for k in range(60)]
+    texts = [(k, " ".join([*template, *(str(rng.random()) for _ in range(45))])) for k in range(pages)]
+    texts += [(pages + k, texts[k][1].replace("menu59", "menu60")) for k in range(20)]
+    dealt, links = [], similar._links
+    monkeypatch.setattr(similar, "_links", lambda t, tiles, *a: dealt.append(tiles.count()) or links(t, tiles, *a))
+    found = similar.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % pages for k in range(pages + 20)}
+    assert sum(dealt) < 2 * len(texts)
