@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from audiencelens.llm import decontamination, language_model, licenses, neighbors, packing, personal_data
+from audiencelens.llm import components, decontamination, language_model, licenses, neighbors, packing, personal_data
 from audiencelens.llm import quality, repeats, similar, token_files, tokens
 
 SCHEMA = "doc_id long, text string, tile string, count string, label string, ids string"
@@ -390,3 +390,13 @@ def test_pages_of_one_template_are_dealt_once(spark, monkeypatch, pages):
     found = similar.similar_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {k: k % pages for k in range(pages + 20)}
     assert sum(dealt) < 2 * len(texts)
+
+
+def test_long_chains_join_in_few_steps(spark, monkeypatch):
+    nodes = list(range(400))
+    random.Random(1).shuffle(nodes)
+    steps, written = [], components.written
+    monkeypatch.setattr(components, "written", lambda df, job: steps.append(job) or written(df, job))
+    found = components.connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(nodes, 0)
+    assert len(steps) < 25
