@@ -273,6 +273,22 @@ def test_language_model_chances_sum_to_one_and_follow_the_context():
     assert right.min() > 0.8
 
 
+def test_language_model_learns_from_every_token(spark, monkeypatch):
+    # Made-up texts; learning begins with no example at all.
+    monkeypatch.setattr(language_model, "EXAMPLES", 0)
+    texts = [(k, " ".join(["so", "it", "goes", "on"] * 200)) for k in range(50)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    row = language_model.score_texts(table, table).first()
+    assert row.score > 0.97 * row.base_score
+    unit, owner = np.array([3, 1, 0, 0, 2, 0]), np.array([0, 0, 0, 1, 2, 2])
+    before = np.zeros((6, language_model.CONTEXT), np.int32)
+    before[1, 0], before[2, :2], before[5, 0] = 3, (1, 3), 2
+    units, voices = language_model._spans(unit, before, owner)
+    at = np.argwhere(units >= 0)
+    assert units[units >= 0].tolist() == unit.tolist()
+    assert [voices[r, c : c + language_model.CONTEXT][::-1].tolist() for r, c in at] == before.tolist()
+
+
 def test_neighbors_reach_nearly_all(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 16))
