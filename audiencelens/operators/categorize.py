@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions.urls import HCP_BRANDS, first_segment, with_url_keys
@@ -99,7 +99,8 @@ def categorize_events(
     Whether any candidate matches is one ``array_contains`` test per event;
     candidates are then exploded and filtered row by row, so matching stays
     in generated code. ``ambiguous='first'`` keeps only the kept candidate
-    with the lowest ``url_category_id``, so each event yields exactly one row.
+    with the lowest ``url_category_id``, so each row yields exactly one. It is
+    picked in place, without a shuffle.
     """
     if ambiguous not in ("all", "first"):
         raise ValueError("ambiguous must be 'all' or 'first'")
@@ -115,6 +116,8 @@ def categorize_events(
         joined = salted.join(spread, on=["stripped_url", "_salt"], how="left").drop("_salt")
 
     e_clean, e_seg = F.col("clean_url"), F.col("_e_seg")
+    if ambiguous == "first":
+        return _labeled(joined.withColumn("_m", _first_candidate(e_clean, e_seg)), events.columns)
     any_match = F.coalesce(F.array_contains("_cleans", e_clean), F.lit(False)) | (
         e_seg.isNotNull() & F.coalesce(F.array_contains("_segs", e_seg), F.lit(False))
     )
@@ -131,10 +134,12 @@ def categorize_events(
         e_seg.isNotNull() & m["c_seg"].isNotNull() & (m["c_seg"] == e_seg)
     )
     kept = exploded.filter(m.isNull() | ~F.col("_any") | is_match)
-    if ambiguous == "first":
-        kept = _first_candidate(kept, events.columns)
+    return _labeled(kept, events.columns)
+
+
+def _labeled(kept: DataFrame, event_columns: Sequence[str]) -> DataFrame:
     return kept.select(
-        *events.columns,
+        *event_columns,
         "clean_url",
         "stripped_url",
         F.col("_m.url_category_id").alias("url_category_id"),
@@ -143,13 +148,11 @@ def categorize_events(
     )
 
 
-def _first_candidate(kept: DataFrame, event_columns) -> DataFrame:
-    """Keep one row per event: the kept candidate with the lowest id."""
-    first = F.min_by(F.col("_m"), F.col("_m.url_category_id"))
-    return (
-        kept.groupBy(*event_columns, "clean_url", "stripped_url")
-        .agg(first.alias("_m"))
-    )
+def _first_candidate(e_clean: Column, e_seg: Column) -> Column:
+    """The matching candidate with the lowest id, or the first of all when none
+    matches. Candidates are in the order of their ids."""
+    places = [F.nullif(F.array_position(a, v), F.lit(0)) for a, v in (("_cleans", e_clean), ("_segs", e_seg))]
+    return F.get("_cands", (F.coalesce(F.least(*places), F.lit(1)) - 1).cast("int"))
 
 
 def category_match_rate(categorized: DataFrame) -> DataFrame:

@@ -199,13 +199,13 @@ def traffic_sources(clean_views: DataFrame, url_categories: DataFrame) -> DataFr
 
     A session's views follow each other by time, then event id. A view of a
     firm's site is an arrival unless the view before it was of the same firm.
+    Repeated deliveries of a view lie side by side there, so they add no arrival.
     One distributed sort numbers all views, and each meets the one before it by
     its number, so a very long session is spread over many tasks.
     """
     views = clean_views.filter(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "event_id", "dg_id", "session_id", "timestamp", "url"
     )
-    # One row per event id: repeats are exact copies, and merge here.
     labeled = categorize_events(views, url_categories, ambiguous="first").select(
         "session_id", "timestamp", "event_id", "dg_id", "site_category",
         F.when(F.col("site_category") == "Pharma", F.col("pharma_firm")).alias("firm"),

@@ -80,6 +80,17 @@ def test_match_first_keeps_one_row(spark, taxonomy):
     assert got == {1: 1, 2: None}
 
 
+def test_match_first_moves_no_events(spark, taxonomy):
+    urls = ["multi.com/a/y", "multi.com/z", "multi.com", "solo.com/any", "other.com", None]
+    ev = _events(spark, [dict(event_id=i, url=u) for i, u in enumerate(urls)])
+    lowest = {}
+    for r in cat.categorize_events(ev, taxonomy).collect():
+        lowest[r.event_id] = min(lowest.get(r.event_id, r.url_category_id), r.url_category_id) if r.url_category_id is not None else None
+    first = cat.categorize_events(ev, taxonomy, ambiguous="first")
+    assert sorted((r.event_id, r.url_category_id) for r in first.collect()) == sorted(lowest.items())
+    assert "hashpartitioning(event_id" not in first._jdf.queryExecution().executedPlan().toString()
+
+
 def test_salted_match_equals_broadcast_match(spark, taxonomy):
     urls = ["solo.com/any", "multi.com/a/y", "multi.com", "other.com", None, "multi.org/b"]
     ev = _events(spark, [dict(event_id=i, url=u) for i, u in enumerate(urls)])
