@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audiencelens.functions.urls import clean_url
-from audiencelens.runtime import DEFAULT_BROADCAST_ROWS, fits_broadcast, materialized
+from audiencelens.runtime import ID_BROADCAST_ROWS, fits_broadcast, materialized, one_of_each
 
 
 def bot_ids(visitors: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def bot_ids(visitors: DataFrame) -> DataFrame:
 
 
 def drop_bot_views(web_events: DataFrame, visitors: DataFrame,
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_rows: int = ID_BROADCAST_ROWS) -> DataFrame:
     """Page views without those of bots, repeated deliveries kept.
 
     Products that count distinct things or pick a first row by event id give
@@ -44,11 +44,10 @@ def drop_bot_events(web_events: DataFrame, visitors: DataFrame) -> DataFrame:
     """Clean events: one row per ``event_id``, without the views of bots.
 
     Repeated deliveries of a view are exact copies, so keeping any one of them
-    is exact. The dedupe is an aggregation on ``event_id`` combined map-side,
-    so even a view delivered a huge number of times reaches the shuffle as
-    one row per task.
+    is exact. Copies are combined map-side, so even a view delivered a huge
+    number of times reaches the shuffle as one row per task.
     """
-    return drop_bot_views(web_events.dropDuplicates(["event_id"]), visitors)
+    return drop_bot_views(one_of_each(web_events, "event_id"), visitors)
 
 
 def flag_excluded_visitors(visitors: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audiencelens import schemas
-from audiencelens.runtime import dense_ordinal, file_place
+from audiencelens.runtime import dense_ordinal, file_place, one_of_each
 from audiencelens.sources.store import VersionedTable, list_names, read_text, write_text
 
 
@@ -244,7 +244,7 @@ class EventStore:
             )
             good = rows.filter(F.col("_reason").isNull()).select(*schemas.EVENT_COLUMNS)
             good, given, moved = self._with_own_ids(good, bare, list(done.values()))
-            fresh = good.dropDuplicates(["event_id"])
+            fresh = one_of_each(good, "event_id")
             if done and not bare:
                 # Only extracts that share a range of ids with this one can hold its events.
                 low, high = good.agg(F.min("event_id"), F.max("event_id")).first()

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelens import schemas
+from audiencelens.runtime import one_of_each
 from audiencelens.sources.ingest import EventStore
 from audiencelens.sources.store import path_exists
 
@@ -52,7 +53,7 @@ class Tables:
     def one_of_each(self, views: DataFrame) -> DataFrame:
         """The page views without repeated deliveries. Stored ones have none, so they
         are not shuffled for that."""
-        return views.dropDuplicates(["event_id"]) if self.event_store is None else views
+        return one_of_each(views, "event_id") if self.event_store is None else views
 
     @property
     def visitors(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from audiencelens import schemas
 from audiencelens.operators import categorize as cat
 from audiencelens.operators import cleaning, cohorts, personas, sessions, share
+from audiencelens.runtime import one_of_each
 from audiencelens.sources.taxonomy import explode_diseases
 
 
@@ -91,6 +92,16 @@ def test_match_first_moves_no_events(spark, taxonomy):
     assert "hashpartitioning(event_id" not in first._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_repeated_events_are_moved(spark):
+    ev = _events(spark, [dict(event_id=i, url=str(i)) for i in (1, 2, 2, 2, 3, None, None)])
+    for limit in (0, 10):
+        assert sorted((r.event_id or 0, r.url) for r in one_of_each(ev, "event_id", limit).collect()) == [
+            (0, "None"), (1, "1"), (2, "2"), (3, "3")]
+    distinct = one_of_each(ev.filter("event_id in (1, 3)"), "event_id")
+    assert distinct.count() == 2
+    assert "Exchange" not in distinct._jdf.queryExecution().executedPlan().toString()
+
+
 def test_salted_match_equals_broadcast_match(spark, taxonomy):
     urls = ["solo.com/any", "multi.com/a/y", "multi.com", "other.com", None, "multi.org/b"]
     ev = _events(spark, [dict(event_id=i, url=u) for i, u in enumerate(urls)])
