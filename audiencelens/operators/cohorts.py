@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions import labels as L
+from audiencelens.operators.categorize import categorize_events
 from audiencelens.runtime import bounded_broadcast, materialized
 
 VISITOR_ATTRIBUTES = (
@@ -434,14 +435,19 @@ def visitor_interest(frequency: DataFrame, depth: DataFrame, favorites: DataFram
     )
 
 
-def cohort_event_extract(categorized: DataFrame, cohort: DataFrame) -> DataFrame:
+def cohort_event_extract(views: DataFrame, cohort: DataFrame, url_categories: DataFrame) -> DataFrame:
     """Categorized views of cohort visitors with their attributes and the
-    ``authorized`` flag (identity exactly ``AUT``)."""
+    ``authorized`` flag (identity exactly ``AUT``).
+
+    Views meet their visitors before they are categorized, as a view may then
+    become several wide rows.
+    """
     attrs = cohort.select(
         "dg_id", "npi_number", "primary_specialty", "professional_designation",
         (F.col("identity_type") == "AUT").cast("int").alias("_aut"),
     )
-    return categorized.join(attrs, on="dg_id", how="inner").select(
+    own = views.select("event_id", "dg_id", "session_id", "timestamp", "url").join(bounded_broadcast(attrs), on="dg_id", how="inner")
+    return categorize_events(own, url_categories).select(
         "event_id", "url_category_id", "dg_id", "session_id", "timestamp", "url",
         "npi_number", "primary_specialty", "professional_designation",
         "site_category", "site_sub_category", "disease_category", "disease", "pharma_firm",

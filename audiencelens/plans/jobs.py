@@ -35,8 +35,8 @@ from audiencelens.sources.sinks import export_extract
 from audiencelens.sources.tables import Tables
 
 
-def _export(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return export_extract(df, f"{new_run_folder(spark, 'extracts')}/{name}")
+def _export(spark: SparkSession, name: str, df: DataFrame, compression: str = "none") -> DataFrame:
+    return export_extract(df, f"{new_run_folder(spark, 'extracts')}/{name}", compression)
 
 
 # Sources and cleaning ------------------------------------------------------
@@ -395,10 +395,12 @@ def visitor_interest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_event_extract(spark: SparkSession, tables_dir: str, list_name: str | None = None) -> DataFrame:
-    """Categorized page views of a cohort with visitor attributes, as CSV."""
+    """Categorized page views of a cohort with visitor attributes, as compressed CSV."""
     w = Workload(spark, tables_dir)
-    cohort = w.cohort(list_name)
-    return _export(spark, "cohort_events", cohorts.cohort_event_extract(w.events_of(cohort), cohort))
+    # A bot's views don't count, so bots leave the cohort, which is shorter.
+    cohort = w.cohort(list_name).join(cleaning.bot_ids(w.visitors), on="dg_id", how="left_anti")
+    rows = cohorts.cohort_event_extract(w.events_of(cohort), cohort, w.tables.url_categories)
+    return _export(spark, "cohort_events", rows, compression="gzip")
 
 
 def target_list_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:

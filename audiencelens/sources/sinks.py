@@ -26,11 +26,12 @@ def _csv_safe(schema: T.StructType) -> bool:
     return all(not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in schema.fields)
 
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header under ``path``."""
+def write_extract(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as CSV files with a header under ``path``. Extracts with a row
+    for each page view are large, and shrink to a fraction with ``gzip``."""
     if not _csv_safe(df.schema):
         raise ValueError("CSV extracts hold flat columns only")
-    df.write.options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 # Placeholder the reader gives a quoted empty field, so that empty text and
@@ -51,8 +52,8 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return raw.select(*cols)
 
 
-def export_extract(df: DataFrame, path: str) -> DataFrame:
+def export_extract(df: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write the extract and return it as read back from the written files,
     so the rows a caller sees are exactly the rows delivered."""
-    write_extract(df, path)
+    write_extract(df, path, compression)
     return read_extract(df.sparkSession, path, df.schema)
