@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from audiencelens.functions import labels as L
+from audiencelens.runtime import bounded_broadcast
 
 
 def tag_use_cases(categorized: DataFrame) -> DataFrame:
@@ -63,27 +64,33 @@ SESSION_COLUMNS = (
 
 
 def session_rollup(tagged: DataFrame, cuts=L.QUARTER_CUTS, last=L.LAST_QUARTER,
-                   more: Mapping[str, Column] | None = None) -> DataFrame:
+                   more: Mapping[str, Column] | None = None, url_categories: DataFrame | None = None) -> DataFrame:
     """One row per ``session_id`` with its first row's columns and its row
     count, before any visitor filter. ``more`` names further aggregates.
 
     ``min_by`` over a narrow struct is a declarative aggregate, so Spark
     combines map-side and only one row per session and task crosses the
     shuffle; long sessions cannot skew it.
+
+    With the taxonomy in ``url_categories``, the sessions get their labels from it by
+    ``url_category_id``, so that page views are sorted and shuffled without them.
     """
-    first = F.min_by(F.struct(*[F.col(c) for c in SESSION_COLUMNS]), first_row_order())
-    return (
+    kept = SESSION_COLUMNS if url_categories is None else SESSION_COLUMNS[:4]
+    first = F.min_by(F.struct(*[F.col(c) for c in kept]), first_row_order())
+    rolled = (
         tagged.filter(F.col("session_id").isNotNull())
         .groupBy("session_id")
         .agg(first.alias("_first"), F.count(F.lit(1)).alias("page_views"),
              *[c.alias(name) for name, c in (more or {}).items()])
-        .select(
-            "session_id",
-            *[F.col(f"_first.{c}").alias(c) for c in SESSION_COLUMNS],
-            L.quarter(F.col("_first.timestamp"), cuts, last).alias("quarter"),
-            "page_views",
-            *(more or {}),
+        .select("session_id", "_first.*", "page_views", *(more or {}))
+    )
+    if url_categories is not None:
+        labels = url_categories.select("url_category_id", *SESSION_COLUMNS[4:-1])
+        rolled = rolled.join(bounded_broadcast(labels), on="url_category_id", how="left").withColumn(
+            "use_case", L.use_case("site_category")
         )
+    return rolled.select(
+        "session_id", *SESSION_COLUMNS, L.quarter(F.col("timestamp"), cuts, last).alias("quarter"), "page_views", *(more or {})
     )
 
 
@@ -125,14 +132,15 @@ def sessions_of(visits: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def aggregate_sessions(tagged: DataFrame, visitors: DataFrame, cuts=L.QUARTER_CUTS,
-                       last=L.LAST_QUARTER, more: Mapping[str, Column] | None = None) -> DataFrame:
+                       last=L.LAST_QUARTER, more: Mapping[str, Column] | None = None,
+                       url_categories: DataFrame | None = None) -> DataFrame:
     """Sessions whose first row belongs to a listed visitor.
 
     Sessions are aggregated before the join, so the join sees one row per
     session rather than one per page view.
     """
     listed = visitors.select("dg_id").filter(F.col("dg_id").isNotNull()).distinct()
-    return session_rollup(tagged, cuts, last, more).join(listed, on="dg_id", how="left_semi").select(
+    return session_rollup(tagged, cuts, last, more, url_categories).join(listed, on="dg_id", how="left_semi").select(
         "session_id", *SESSION_COLUMNS[:-1], "use_case", "quarter", "page_views", *(more or {})
     )
 

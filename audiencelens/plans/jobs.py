@@ -216,9 +216,9 @@ def persona_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The session table with visitor attributes and persona, as CSV."""
+    """The session table with visitor attributes and persona, as compressed CSV."""
     w = Workload(spark, tables_dir)
-    return _export(spark, "sessions", _session_table(w, _personas_of_sessions(w)))
+    return _export(spark, "sessions", _session_table(w, _personas_of_sessions(w)), compression="gzip")
 
 
 def _personas_of_sessions(w: Workload) -> DataFrame:
@@ -254,7 +254,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     visitor_personas = w.materialized(_personas_of_sessions(w))
     written = {
         "visitor_summary_extract": _export(spark, "visitor_summary", w.visitor_summary()),
-        "session_extract": _export(spark, "sessions", _session_table(w, visitor_personas)),
+        "session_extract": _export(spark, "sessions", _session_table(w, visitor_personas), compression="gzip"),
         "persona_extract": _export(spark, "personas", visitor_personas),
         "monthly_auth_share_extract": _export(spark, "monthly_auth_share", w.monthly_share),
     }
@@ -406,7 +406,7 @@ def cohort_event_extract(spark: SparkSession, tables_dir: str, list_name: str |
 def target_list_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reach, activity and persona split of each target list."""
     w = Workload(spark, tables_dir)
-    visits = w.visits({"first": sessions.first_view()})
+    visits = w.visits({"first": sessions.first_view()}, ambiguous="first")
     own = w.listed(sessions.use_cases_of_sessions(visits))
     return cohorts.target_list_engagement(
         w.tables.target_npis, w.visitors, cohorts.flag_activity(w.visitors, visits), own,

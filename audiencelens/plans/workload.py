@@ -74,7 +74,9 @@ class Workload:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.aggregate_sessions(self.tagged, self.visitors, self.cuts, self.last_quarter)
+        return sessions.aggregate_sessions(
+            self.tagged, self.visitors, self.cuts, self.last_quarter, url_categories=self.tables.url_categories
+        )
 
     @cached_property
     def stored_sessions(self) -> DataFrame:
@@ -86,9 +88,9 @@ class Workload:
         """Sessions with their first row's labels, from the views with copies
         kept: right for everything but the page count."""
         tagged = sessions.tag_use_cases(self.categorized_views)
-        return sessions.aggregate_sessions(tagged, self.visitors, self.cuts, self.last_quarter).drop(
-            "page_views"
-        )
+        return sessions.aggregate_sessions(
+            tagged, self.visitors, self.cuts, self.last_quarter, url_categories=self.tables.url_categories
+        ).drop("page_views")
 
     @cached_property
     def use_case_mix(self) -> DataFrame:
@@ -183,9 +185,11 @@ class Workload:
             views = views.join(F.broadcast(ids.select("dg_id")), on="dg_id", how="left_semi").select(views.columns)
         return self.tables.one_of_each(views)
 
-    def visits(self, more: Mapping[str, Column] | None = None, ids: DataFrame | None = None) -> DataFrame:
+    def visits(self, more: Mapping[str, Column] | None = None, ids: DataFrame | None = None,
+               ambiguous: str = "all") -> DataFrame:
         """All visits (see :func:`cohorts.session_visits`), from one read of the page
-        views. ``more`` may use the labels and use cases of the views.
+        views. ``more`` may use the labels and use cases of the views; with ``ambiguous``
+        as "first", those of one site for each view, which is enough for their first view.
 
         With ``ids`` that can be broadcast, only those visitors' views are kept apart;
         all others tell no more than the dates of the data.
@@ -198,7 +202,7 @@ class Workload:
                 F.when(F.col("_own"), F.col(c)).alias(c) if c in ("dg_id", "session_id", "url") else F.col(c) for c in views.columns
             ])
         if more:
-            views = sessions.tag_use_cases(cat.categorize_events(views, self.tables.url_categories))
+            views = sessions.tag_use_cases(cat.categorize_events(views, self.tables.url_categories, ambiguous=ambiguous))
         return self.materialized(cohorts.session_visits(views, more))
 
     def frequency_of(self, visits: DataFrame) -> DataFrame:
@@ -211,7 +215,7 @@ class Workload:
         return self._summary(cohort, cohort.select("dg_id"), False)
 
     def _summary(self, cohort: DataFrame, members: DataFrame, with_personas: bool) -> DataFrame:
-        visits = self.visits({"first": sessions.first_view()} if with_personas else None, members)
+        visits = self.visits({"first": sessions.first_view()} if with_personas else None, members, "first")
         own = None
         if with_personas:
             # Views of a shared session by someone else don't count.

@@ -28,7 +28,7 @@ def _csv_safe(schema: T.StructType) -> bool:
 
 def write_extract(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``df`` as CSV files with a header under ``path``. Extracts with a row
-    for each page view are large, and shrink to a fraction with ``gzip``."""
+    for each page view or session are large, and shrink to a fraction with ``gzip``."""
     if not _csv_safe(df.schema):
         raise ValueError("CSV extracts hold flat columns only")
     df.write.options(**CSV_OPTIONS).csv(path, compression=compression)

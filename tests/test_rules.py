@@ -141,6 +141,9 @@ def test_session_first_row_is_lowest_event_id(spark):
     r = rows[0]
     assert r.timestamp == dt.datetime(2017, 3, 1, 10, 5)
     assert (r.use_case, r.page_views, r.quarter) == ("publications_ed_tools", 2, "q1")
+    # With the taxonomy, labels are added to sessions, not carried by page views.
+    late = sessions.aggregate_sessions(tagged, visitors, url_categories=tax)
+    assert late.collect() == rows and late.columns == list(r.asDict())
 
 
 @pytest.mark.parametrize("counts,x,y,persona", [
