@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from audiencelens import schemas
 from audiencelens.runtime import dense_ordinal, file_place, one_of_each
+from audiencelens.sources.csv_records import read_csv_text
 from audiencelens.sources.store import VersionedTable, list_names, read_text, write_text
 
 
@@ -38,9 +39,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType,
     default (or null). Values stay text so the caller decides what fails to
     parse.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).option(
-        "escape", '"'
-    ).csv(path)
+    raw = read_csv_text(spark, path)
     trimmed = [name.strip() for name in raw.columns]
     renamed = []
     for i, clean in enumerate(trimmed):

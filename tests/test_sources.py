@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiencelens.operators.reach import specialty_universe_load
+from audiencelens.sources import csv_records
+from audiencelens.runtime import file_place
 from audiencelens.sources.tables import load_csv_tables, read_table
 from audiencelens.sources.universe import read_universe_report
 
@@ -45,6 +47,38 @@ def test_load_csv_tables(spark, tmp_path):
     assert tax == [(0, "www.x.com", "Oncology,\nhiv/aids"), (1, "www.y.com", None)]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [True, False])
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path, monkeypatch, end, breaks):
+    # Made-up fields, some with quotes that open or close nothing.
+    values = ["1", "", '5" pipe', '"a ""b"""', '""', '" x, y "', "é", '"x"y"', ' "z']
+    if breaks:
+        values += [f'"two{end}lines"', '"\n\n"', f'"{end}"",""{end}"', '"' + "long\n" * 40 + '"', '"a\rb"', f'"{end}"" "']
+    for k in range(2):
+        rows = [f"{i},{values[i * (k + 3) % len(values)]},{values[i * 7 % len(values)]}" for i in range(200)]
+        rows += ["", "  ", "last,1"] if breaks else ["", "last,1"]
+        (tmp_path / f"part-{k}.csv").write_text(end.join(["id, a ,b", *rows]), newline="")
+
+    def read():
+        df = csv_records.read_csv_text(spark, str(tmp_path))
+        placed = df.withColumn("_place", file_place()).orderBy("_place").drop("_place")
+        return df.columns, list(map(tuple, placed.collect())), df.rdd.getNumPartitions()
+
+    columns, rows, _ = read()
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 100)
+    piece = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    settings.set("mapreduce.input.fileinputformat.split.maxsize", "400")
+    try:
+        got = read()
+    finally:
+        settings.unset("mapreduce.input.fileinputformat.split.maxsize")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    assert got[:2] == (columns, rows) and len(rows) == (404 if breaks else 402)
+    assert got[2] > 4
+
+
 def test_universe_report(spark, tmp_path):
     (tmp_path / "u.csv").write_text(
         "Practitioner Type,Specialty Group,Tagged Individuals,Total Universe\n"
